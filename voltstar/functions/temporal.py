@@ -43,7 +43,8 @@ def weekday_name(c: Column | str) -> Column:
     session zone nor the JVM locale can change it.
     """
     names = F.array(*[F.lit(n) for n in domain.WEEKDAY_NAMES])
-    return F.element_at(names, F.weekday(F.to_date(_col(c))) + 1)
+    day = F.weekday(F.to_date(_col(c)))
+    return F.when(day.isNotNull(), F.element_at(names, day + 1))
 
 
 def month_name(month: Column | str) -> Column:
