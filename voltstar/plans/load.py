@@ -168,7 +168,12 @@ def outage_violations(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFr
 # --- fact loads -----------------------------------------------------------
 
 
-def _write_fact(warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str) -> int:
+def append_fact_rows(warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str = "append") -> int:
+    """Write typed fact rows with fresh surrogate keys; returns rows written.
+
+    ``append`` matches columns by name and keeps stored rows, with keys after
+    the stored maximum; ``overwrite`` replaces the table, keys from 1.
+    """
     start = max_key(warehouse.read(table), key_col) if mode == "append" and warehouse.exists(table) else 0
     keyed = assign_surrogate_keys(rows, key_col, start, materialize=False, order_by=[])
     if mode == "append":
@@ -190,7 +195,7 @@ def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensio
     nulls = _null_violations(rows, CONSUMPTION_NOT_NULL)
     if nulls:
         raise LoadRejected(f"fact_consumption: null NOT NULL measures {nulls}")
-    return _write_fact(warehouse, "fact_consumption", "consumption_key", rows, mode)
+    return append_fact_rows(warehouse, "fact_consumption", "consumption_key", rows, mode)
 
 
 def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> int:
@@ -208,7 +213,7 @@ def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions |
         raise LoadRejected(
             f"fact_outages: {n_broken} rule violations and {n_repeated} repeated or stored outage ids; nothing written"
         )
-    return _write_fact(warehouse, "fact_outages", "outage_key", rows, mode)
+    return append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode)
 
 
 def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> int:
@@ -219,7 +224,7 @@ def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions
     """
     dims = dims or Dimensions.stored(warehouse)
     rows = renewable_fact_rows(clean, dims).checkpoint(eager=True)
-    return _write_fact(warehouse, "fact_renewable", "renewable_key", rows, mode)
+    return append_fact_rows(warehouse, "fact_renewable", "renewable_key", rows, mode)
 
 
 # --- outage refresh: latest report per incident, with a quarantine --------
@@ -344,15 +349,22 @@ _NATURAL_KEYS = {
 }
 
 
-def merge_dimension(spark: SparkSession, warehouse: Warehouse, table: str, incoming: DataFrame) -> int:
+def merge_dimension(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    table: str,
+    incoming: DataFrame,
+    order_by: list[str] | None = None,
+) -> int:
     """Insert the rows of ``incoming`` whose natural key is not stored; returns rows added.
 
-    Incoming rows are ordered by their own key column, so a fresh warehouse
-    gets the standard keys and a rerun adds nothing.
+    New rows get keys after the stored maximum in ``order_by`` order (default:
+    the incoming key column, so a fresh warehouse gets the standard keys).
+    Stored rows never change, and a rerun adds nothing.
     """
     natural, key = _NATURAL_KEYS[table]
     stored = warehouse.read(table)
-    fresh = insert_if_absent(stored, incoming, natural, key, order_by=[key])
+    fresh = insert_if_absent(stored, incoming, natural, key, order_by=order_by or [key])
     fresh = fresh.checkpoint(eager=True)
     added = fresh.count()
     if added:
@@ -406,6 +418,16 @@ def run_load(
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT, status STRING")
 
 
+def reload_warehouse(spark: SparkSession, warehouse: Warehouse, clean: dict[str, DataFrame]) -> DataFrame:
+    """Re-run the load stage on a warehouse loaded before or stopped midway.
+
+    Dimensions insert only unseen natural keys, so stored keys never change;
+    facts replace their contents.  The warehouse ends as one clean run into an
+    empty target would leave it, and a second reload changes nothing.
+    """
+    return run_load(spark, warehouse, clean, mode="overwrite")
+
+
 def _is_load_failure(err: Exception) -> bool:
     # Constraint gates raise LoadRejected; overflow and raise_error surface as
     # Spark errors from the executors.

@@ -105,8 +105,13 @@ class Warehouse:
             return False
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows of ``table``, with its declared schema."""
-        return self.spark.read.schema(schemas.struct(schemas.WAREHOUSE_TABLES[table])).parquet(self.path(table))
+        """The stored rows of ``table``, with its declared schema.
+
+        Tables kept in partition folders (such as a streamed fact) show only
+        their declared columns.
+        """
+        schema = schemas.struct(schemas.WAREHOUSE_TABLES[table])
+        return self.spark.read.schema(schema).parquet(self.path(table)).select(schema.fieldNames())
 
     def table_scan(self, table: str, columns: list[str]) -> DataFrame:
         """Only the listed columns of ``table`` (the scan reads no others)."""
