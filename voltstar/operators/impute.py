@@ -5,7 +5,11 @@ task.  Spark's ``median`` aggregate merges every distinct value of a column in
 a single buffer; on a very large table that buffer is the whole column.
 Instead this runs a distributed selection by histogram refinement:
 
-1. one aggregate gives each column's count, minimum and maximum;
+1. one aggregate gives each column's count, minimum, maximum and two
+   quantiles from Spark's mergeable sketch just below and above the middle;
+   a second aggregate counts the values below and between those quantiles,
+   which proves (or, should the sketch be off, disproves) that the middle
+   ranks lie between them; otherwise the search starts from the full range;
 2. each round splits the interval known to hold a middle rank into equal-width
    buckets and counts values per bucket with a partial (map-side) aggregate,
    so only ``columns x buckets`` rows are shuffled; the bucket holding the rank
@@ -52,6 +56,8 @@ def exact_medians(
     columns: list[str],
     buckets: int = 1024,
     collect_limit: int = 10_000,
+    sketch_accuracy: int = 10_000,
+    sketch_margin: float = 0.002,
 ) -> dict[str, float | None]:
     """Exact median of each column's non-missing values (NaN is missing).
 
@@ -61,18 +67,35 @@ def exact_medians(
     if not columns:
         return {}
     vals = _values(df, columns)
+    probes = [0.5 - sketch_margin, 0.5 + sketch_margin]
     aggs = []
     for i, c in enumerate(columns):
-        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [
+            F.count(c).alias(f"n{i}"),
+            F.min(c).alias(f"lo{i}"),
+            F.max(c).alias(f"hi{i}"),
+            F.percentile_approx(c, probes, sketch_accuracy).alias(f"q{i}"),
+        ]
     stats = vals.agg(*aggs).first()
 
-    searches: list[_Search] = []
     counts: dict[str, int] = {}
+    seeds: dict[str, tuple[float, float]] = {}
+    for i, c in enumerate(columns):
+        counts[c] = stats[f"n{i}"]
+        if counts[c] and stats[f"q{i}"] is not None:
+            seeds[c] = (stats[f"q{i}"][0], stats[f"q{i}"][1])
+    checked = _check_seeds(vals, seeds)
+
+    searches: list[_Search] = []
     for i, c in enumerate(columns):
-        n = stats[f"n{i}"]
-        counts[c] = n
-        if n:
-            for rank in sorted({(n - 1) // 2, n // 2}):
+        n = counts[c]
+        if not n:
+            continue
+        for rank in sorted({(n - 1) // 2, n // 2}):
+            seed = checked.get(c)
+            if seed is not None and seed[2] <= rank < seed[2] + seed[3]:
+                searches.append(_Search(c, rank, seed[0], seed[1], seed[2], seed[3]))
+            else:
                 searches.append(_Search(c, rank, stats[f"lo{i}"], stats[f"hi{i}"], 0, n))
 
     found: dict[tuple[str, int], float] = {}
@@ -100,6 +123,18 @@ def exact_medians(
     return result
 
 
+def _check_seeds(vals: DataFrame, seeds: dict[str, tuple[float, float]]) -> dict[str, tuple[float, float, int, int]]:
+    """(lo, hi, values below lo, values within [lo, hi]) of each sketch interval, counted exactly."""
+    if not seeds:
+        return {}
+    aggs = []
+    for i, (c, (lo, hi)) in enumerate(seeds.items()):
+        v = F.col(c)
+        aggs += [F.count_if(v < F.lit(lo)).alias(f"b{i}"), F.count_if(v.between(lo, hi)).alias(f"w{i}")]
+    row = vals.agg(*aggs).first()
+    return {c: (lo, hi, row[f"b{i}"], row[f"w{i}"]) for i, (c, (lo, hi)) in enumerate(seeds.items())}
+
+
 def _interval_groups(searches: list[_Search]) -> dict[tuple[str, float, float], list[_Search]]:
     groups: dict[tuple[str, float, float], list[_Search]] = {}
     for s in searches:
@@ -112,11 +147,14 @@ def _finish_small(vals: DataFrame, small: list[_Search], found: dict) -> None:
     # counted exactly beforehand, so the fetch is bounded.
     groups = _interval_groups(small)
     picks = []
+    inside = F.lit(False)
     for gid, (column, lo, hi) in enumerate(groups):
         v = F.col(column)
+        inside = inside | v.between(lo, hi)
         picks.append(F.when(v.between(lo, hi), F.struct(F.lit(gid).alias("g"), v.alias("v"))))
     rows = (
-        vals.select(F.explode(F.array(*picks)).alias("p"))
+        vals.where(inside)
+        .select(F.explode(F.array(*picks)).alias("p"))
         .where(F.col("p").isNotNull())
         .select("p.g", "p.v")
         .collect()
@@ -133,6 +171,7 @@ def _finish_small(vals: DataFrame, small: list[_Search], found: dict) -> None:
 def _refine(vals: DataFrame, large: list[_Search], buckets: int) -> list[_Search]:
     groups = _interval_groups(large)
     tagged = []
+    inside = F.lit(False)
     for gid, (column, lo, hi) in enumerate(groups):
         v = F.col(column)
         # Halves keep hi - lo finite for values near the double range limits.
@@ -141,9 +180,11 @@ def _refine(vals: DataFrame, large: list[_Search], buckets: int) -> list[_Search
             F.floor((v * 0.5 - F.lit(half_lo)) / F.lit(half_width) * F.lit(float(buckets))),
             F.lit(buckets - 1),
         ).cast("int")
+        inside = inside | v.between(lo, hi)
         tagged.append(F.when(v.between(lo, hi), F.struct(F.lit(gid).alias("g"), bucket.alias("b"), v.alias("v"))))
     hist = (
-        vals.select(F.explode(F.array(*tagged)).alias("t"))
+        vals.where(inside)
+        .select(F.explode(F.array(*tagged)).alias("t"))
         .where(F.col("t").isNotNull())
         .groupBy(F.col("t.g").alias("g"), F.col("t.b").alias("b"))
         .agg(F.count("*").alias("n"), F.min("t.v").alias("lo"), F.max("t.v").alias("hi"))

@@ -108,21 +108,38 @@ def insert_if_absent(
     key_col: str,
     order_by: list[str],
     max_stored_rows: int = 10_000_000,
+    small_batch_rows: int = 100_000,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``incoming`` to append to a dimension: only unseen natural keys.
 
     Stored rows never change.  Within the batch the first row by ``order_by``
     wins; new rows get keys after the stored maximum, in batch order.  The
     result has the stored table's columns and holds only the new rows.
+
+    A batch of at most ``small_batch_rows`` unseen keys (checked, or known
+    from ``batch_rows``) is numbered with one ordered window; a larger one with
+    the distributed key assignment.  The stored table is broadcast for the
+    anti-join only when it holds at most ``max_stored_rows`` rows.
     """
     fresh = first_per_key(incoming, natural_key, order_by)
-    stored_keys = broadcast_if_small(stored.select(natural_key), max_stored_rows)
+    summary = stored.agg(F.count("*").alias("n"), F.max(key_col).alias("top")).first()
+    stored_keys = stored.select(natural_key)
+    if summary["n"] <= max_stored_rows:
+        stored_keys = F.broadcast(stored_keys)
     unseen = fresh.join(stored_keys, natural_key, "left_anti")
-    start = max_key(stored, key_col)
+    start = int(summary["top"] or 0)
     # The batch order may use the incoming key column itself, so it is packed
     # before the key is replaced.
-    ordered = unseen.withColumn("_batch_order", F.struct(*[F.col(c) for c in order_by + [natural_key]]))
-    keyed = assign_surrogate_keys(ordered, key_col, start, order_by=["_batch_order"], global_order=True)
+    ordered = unseen.withColumn(
+        "_batch_order", F.struct(*[F.col(c) for c in order_by + [natural_key]])
+    ).drop(key_col)
+    bounded = batch_rows is not None and batch_rows <= small_batch_rows
+    if bounded or ordered.limit(small_batch_rows + 1).count() <= small_batch_rows:
+        position = F.row_number().over(Window.orderBy("_batch_order"))
+        keyed = ordered.withColumn(key_col, (F.lit(start) + position).cast("bigint"))
+    else:
+        keyed = assign_surrogate_keys(ordered, key_col, start, order_by=["_batch_order"], global_order=True)
     present = set(keyed.columns)
     return keyed.select(
         [

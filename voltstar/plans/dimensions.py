@@ -58,13 +58,26 @@ def date_key_of(date_col, start: str = domain.CALENDAR_START, end: str = domain.
     return F.when(d.between(lo, hi), (F.datediff(d, lo) + 1).cast("int"))
 
 
+def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small table of constant rows, planned in the JVM as literals.
+
+    Unlike ``createDataFrame`` over Python objects, this needs no Python
+    worker to read, and Spark knows its size, so joins broadcast it.
+    """
+    types = schemas.column_types(ddl)
+    structs = [
+        F.struct(*[F.lit(v).cast(t).alias(name) for v, (name, t) in zip(row, types.items())]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def dim_disco(spark: SparkSession) -> DataFrame:
     """The eleven DisCos, keys 1..11 in roster order; all active, no licence number."""
     rows = [
         (i, name, region, hq, states, domain.PRIVATISED_YEAR, None, True)
         for i, (name, region, hq, states) in enumerate(domain.DISCOS, start=1)
     ]
-    return spark.createDataFrame(rows, schemas.struct(schemas.DIM_DISCO))
+    return literal_table(spark, rows, schemas.DIM_DISCO)
 
 
 def dim_customer_class(spark: SparkSession) -> DataFrame:
@@ -73,7 +86,7 @@ def dim_customer_class(spark: SparkSession) -> DataFrame:
         (i, name, volt, desc, Decimal(str(load)))
         for i, (name, volt, desc, load) in enumerate(domain.CUSTOMER_CLASSES, start=1)
     ]
-    return spark.createDataFrame(rows, schemas.struct(schemas.DIM_CUSTOMER_CLASS))
+    return literal_table(spark, rows, schemas.DIM_CUSTOMER_CLASS)
 
 
 def dim_tariff_band(spark: SparkSession) -> DataFrame:
@@ -82,7 +95,7 @@ def dim_tariff_band(spark: SparkSession) -> DataFrame:
         (i, name, Decimal(str(lo)), Decimal(str(hi)), desc)
         for i, (name, lo, hi, desc) in enumerate(domain.TARIFF_BANDS, start=1)
     ]
-    return spark.createDataFrame(rows, schemas.struct(schemas.DIM_TARIFF_BAND))
+    return literal_table(spark, rows, schemas.DIM_TARIFF_BAND)
 
 
 def dim_renewable_type(spark: SparkSession) -> DataFrame:
@@ -91,7 +104,7 @@ def dim_renewable_type(spark: SparkSession) -> DataFrame:
         (i, name, category, Decimal(str(factor)))
         for i, (name, category, factor) in enumerate(domain.RENEWABLE_TYPES, start=1)
     ]
-    return spark.createDataFrame(rows, schemas.struct(schemas.DIM_RENEWABLE_TYPE))
+    return literal_table(spark, rows, schemas.DIM_RENEWABLE_TYPE)
 
 
 SEED_MEMBERS = (

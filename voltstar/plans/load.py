@@ -93,8 +93,14 @@ class Dimensions:
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> "Dimensions":
-        """The dimensions as stored in ``warehouse`` (sizes checked before broadcast)."""
-        return cls({t: warehouse.read(t) for t in D.DIMENSIONS}, None)
+        """The dimensions as stored in ``warehouse``, with their row counts (one small job)."""
+        tables = {t: warehouse.read(t) for t in D.DIMENSIONS}
+        counted = None
+        for t, df in tables.items():
+            part = df.agg(F.count("*").alias("n")).select(F.lit(t).alias("t"), "n")
+            counted = part if counted is None else counted.unionByName(part)
+        sizes = {r["t"]: r["n"] for r in counted.collect()}
+        return cls(tables, sizes)
 
     def key(self, df: DataFrame, table: str, left: str, natural: str, key: str) -> DataFrame:
         known = self.sizes.get(table) if self.sizes else None
@@ -168,8 +174,8 @@ def outage_violations(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFr
 # --- fact loads -----------------------------------------------------------
 
 
-def append_fact_rows(warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str = "append") -> int:
-    """Write typed fact rows with fresh surrogate keys; returns rows written.
+def append_fact_rows(warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str = "append") -> None:
+    """Write typed fact rows with fresh surrogate keys.
 
     ``append`` matches columns by name and keeps stored rows, with keys after
     the stored maximum; ``overwrite`` replaces the table, keys from 1.
@@ -180,11 +186,10 @@ def append_fact_rows(warehouse: Warehouse, table: str, key_col: str, rows: DataF
         warehouse.append(table, keyed)
     else:
         warehouse.overwrite(table, keyed)
-    return rows.count()
 
 
-def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> int:
-    """Load cleaned energy returns into ``fact_consumption``; returns rows written.
+def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
+    """Load cleaned energy returns into ``fact_consumption``.
 
     Rows without a date or DisCo key are dropped; null class or band keys load.
     On an overflowing value or a null NOT NULL measure nothing is written and
@@ -198,7 +203,7 @@ def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensio
     return append_fact_rows(warehouse, "fact_consumption", "consumption_key", rows, mode)
 
 
-def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> int:
+def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
     """Load cleaned outages into ``fact_outages``; the whole load is rejected on any violation.
 
     Violations: a NOT NULL or length rule, an outage_id repeated among the
@@ -216,8 +221,8 @@ def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions |
     return append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode)
 
 
-def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> int:
-    """Load cleaned renewable returns into ``fact_renewable``; returns rows written.
+def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
+    """Load cleaned renewable returns into ``fact_renewable``.
 
     Rows without a date or technology key are dropped.  On an overflowing
     value nothing is written and the load fails.
@@ -332,11 +337,11 @@ def create_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """
     for table in schemas.WAREHOUSE_TABLES:
         warehouse.create_table(table)
-    for table in ("dim_customer_class", "dim_tariff_band", "dim_renewable_type"):
-        merge_dimension(spark, warehouse, table, D.DIMENSIONS[table](spark))
-    warehouse.register_views()
+    for table in SEEDED:
+        merge_dimension(spark, warehouse, table, D.DIMENSIONS[table](spark), incoming_rows=D.dimension_rows(table))
+    views = warehouse.register_views()
     objects = [(t, "table", len(schemas.column_names(ddl))) for t, ddl in schemas.WAREHOUSE_TABLES.items()]
-    objects += [(v, "view", len(spark.table(v).columns)) for v in VIEW_SQL]
+    objects += [(v, "view", n) for v, n in views.items()]
     return spark.createDataFrame(objects, "object_name STRING, kind STRING, column_count INT")
 
 
@@ -355,8 +360,9 @@ def merge_dimension(
     table: str,
     incoming: DataFrame,
     order_by: list[str] | None = None,
-) -> int:
-    """Insert the rows of ``incoming`` whose natural key is not stored; returns rows added.
+    incoming_rows: int | None = None,
+) -> None:
+    """Insert the rows of ``incoming`` whose natural key is not stored.
 
     New rows get keys after the stored maximum in ``order_by`` order (default:
     the incoming key column, so a fresh warehouse gets the standard keys).
@@ -364,18 +370,22 @@ def merge_dimension(
     """
     natural, key = _NATURAL_KEYS[table]
     stored = warehouse.read(table)
-    fresh = insert_if_absent(stored, incoming, natural, key, order_by=order_by or [key])
-    fresh = fresh.checkpoint(eager=True)
-    added = fresh.count()
-    if added:
-        warehouse.append(table, fresh)
-    return added
+    fresh = insert_if_absent(stored, incoming, natural, key, order_by=order_by or [key], batch_rows=incoming_rows)
+    # Dimensions are small, so the new rows go out in one file.
+    warehouse.append(table, fresh.coalesce(1))
 
 
-def load_dimensions(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Insert the standard rows of all five dimensions that are not yet stored."""
-    for table, build in D.DIMENSIONS.items():
-        merge_dimension(spark, warehouse, table, build(spark))
+SEEDED = ("dim_customer_class", "dim_tariff_band", "dim_renewable_type")
+
+
+def load_dimensions(spark: SparkSession, warehouse: Warehouse, tables: tuple[str, ...] = ("dim_disco", "dim_date")) -> None:
+    """Insert the standard rows of the listed dimensions that are not yet stored.
+
+    The seeded dimensions (classes, bands, technologies) are loaded by
+    ``create_warehouse``.
+    """
+    for table in tables:
+        merge_dimension(spark, warehouse, table, D.DIMENSIONS[table](spark), incoming_rows=D.dimension_rows(table))
 
 
 def run_load(
@@ -411,10 +421,8 @@ def run_load(
             status[table] = "failed"
             if mode == "overwrite":
                 warehouse.overwrite(table, spark.createDataFrame([], schemas.struct(schemas.WAREHOUSE_TABLES[table])))
-    counts = []
-    for table in schemas.WAREHOUSE_TABLES:
-        n = warehouse.row_count(table) if status[table] == "loaded" else 0
-        counts.append((table, n, status[table]))
+    stored = warehouse.row_counts(list(schemas.WAREHOUSE_TABLES))
+    counts = [(t, stored[t] if status[t] == "loaded" else 0, status[t]) for t in schemas.WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT, status STRING")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar import schemas
+from voltstar.operators.joins import broadcast_if_small
 
 # Analytical views, as SQL over the warehouse tables.  ``{table}`` names are
 # replaced by the table folders when the views are registered.
@@ -84,7 +85,9 @@ def view_over(spark: SparkSession, view: str, tables: dict[str, DataFrame]) -> D
     Sums are of decimals (exact, independent of row order) returned as double;
     means are the sum over the count of non-null values.
     """
-    return spark.sql(VIEW_SQL[view], **{t: tables[t] for t in VIEW_TABLES[view]})
+    fact, *dims = VIEW_TABLES[view]
+    frames = {fact: tables[fact], **{d: broadcast_if_small(tables[d]) for d in dims}}
+    return spark.sql(VIEW_SQL[view], **frames)
 
 
 class Warehouse:
@@ -99,7 +102,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self.read(table)
             return True
         except AnalysisException:
             return False
@@ -144,15 +147,28 @@ class Warehouse:
     def row_count(self, table: str) -> int:
         return self.read(table).count() if self.exists(table) else 0
 
+    def row_counts(self, tables: list[str]) -> dict[str, int]:
+        """Row counts of existing tables, in one job (Parquet footers answer most of it)."""
+        counted = None
+        for t in tables:
+            if not self.exists(t):
+                continue
+            part = self.read(t).agg(F.count("*").alias("n")).select(F.lit(t).alias("t"), "n")
+            counted = part if counted is None else counted.unionByName(part)
+        found = {r["t"]: r["n"] for r in counted.collect()} if counted is not None else {}
+        return {t: found.get(t, 0) for t in tables}
+
     def view_sql(self, view: str) -> str:
         refs = {t: f"parquet.`{self.path(t)}`" for t in schemas.WAREHOUSE_TABLES}
         return VIEW_SQL[view].format(**refs)
 
-    def register_views(self) -> list[str]:
-        """Create or replace the three analytical views in this session."""
+    def register_views(self) -> dict[str, int]:
+        """Create or replace the three analytical views in this session; their column counts."""
+        counts = {}
         for view in VIEW_SQL:
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {self.view_sql(view)}")
-        return list(VIEW_SQL)
+            counts[view] = len(self.spark.table(view).columns)
+        return counts
 
     def view(self, view: str) -> DataFrame:
         return self.spark.sql(self.view_sql(view))
