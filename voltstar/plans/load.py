@@ -3,9 +3,12 @@
 Every fact load is: broadcast key lookups against the (small, bounded)
 dimensions, fact column selection, a filter on the required keys, typing to
 the warehouse's decimals, constraint gates, surrogate keys, and one write.
-The typed rows are materialised once with ``checkpoint()`` in the shared
-checkpoint folder, so the gates, the key offsets and the write all read the
-same rows and the cleaned feed is not recomputed for each of them.
+Surrogate keys need two passes (row counts per partition, then the write).
+When every lookup is a broadcast join the fact's plan is narrow (a scan,
+projections and map-side joins), so each pass recomputes exactly the same
+partitions in the same order and nothing is materialised.  Otherwise, and
+for the outage refresh whose deduplication shuffles, the rows are first
+materialised with ``checkpoint()`` in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar import domain, schemas
-from voltstar.operators.joins import broadcast_if_small, lookup_key
+from voltstar.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_key
 from voltstar.operators.keys import assign_surrogate_keys, insert_if_absent, latest_per_key, max_key
 from voltstar.operators.quality import (
     check_row_constraints,
@@ -102,6 +105,11 @@ class Dimensions:
         sizes = {r["t"]: r["n"] for r in counted.collect()}
         return cls(tables, sizes)
 
+    @property
+    def all_broadcast(self) -> bool:
+        """True when every dimension is small enough to broadcast, so key lookups never shuffle."""
+        return bool(self.sizes) and all(self.sizes.get(t, DEFAULT_BROADCAST_ROWS + 1) <= DEFAULT_BROADCAST_ROWS for t in self.tables)
+
     def key(self, df: DataFrame, table: str, left: str, natural: str, key: str) -> DataFrame:
         known = self.sizes.get(table) if self.sizes else None
         return lookup_key(df, self.tables[table], left, natural, key, known_rows=known)
@@ -174,14 +182,18 @@ def outage_violations(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFr
 # --- fact loads -----------------------------------------------------------
 
 
-def append_fact_rows(warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str = "append") -> None:
+def append_fact_rows(
+    warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str = "append", stable: bool = True
+) -> None:
     """Write typed fact rows with fresh surrogate keys.
 
     ``append`` matches columns by name and keeps stored rows, with keys after
     the stored maximum; ``overwrite`` replaces the table, keys from 1.
+    ``stable`` says that recomputing ``rows`` gives the same partitions in the
+    same order (a materialised or narrow plan); otherwise they are checkpointed.
     """
     start = max_key(warehouse.read(table), key_col) if mode == "append" and warehouse.exists(table) else 0
-    keyed = assign_surrogate_keys(rows, key_col, start, materialize=False, order_by=[])
+    keyed = assign_surrogate_keys(rows, key_col, start, materialize=not stable, order_by=[])
     if mode == "append":
         warehouse.append(table, keyed)
     else:
@@ -196,11 +208,13 @@ def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensio
     the load fails.
     """
     dims = dims or Dimensions.stored(warehouse)
-    rows = consumption_fact_rows(clean, dims).checkpoint(eager=True)
+    rows = consumption_fact_rows(clean, dims)
+    # This pass also evaluates every typed value, so an overflow fails here,
+    # before anything is written.
     nulls = _null_violations(rows, CONSUMPTION_NOT_NULL)
     if nulls:
         raise LoadRejected(f"fact_consumption: null NOT NULL measures {nulls}")
-    return append_fact_rows(warehouse, "fact_consumption", "consumption_key", rows, mode)
+    append_fact_rows(warehouse, "fact_consumption", "consumption_key", rows, mode, stable=dims.all_broadcast)
 
 
 def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
@@ -210,7 +224,7 @@ def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions |
     kept rows, or (when appending) one already stored.
     """
     dims = dims or Dimensions.stored(warehouse)
-    rows = outage_fact_rows(clean, dims).checkpoint(eager=True)
+    rows = outage_fact_rows(clean, dims)
     stored = warehouse.read("fact_outages") if mode == "append" and warehouse.exists("fact_outages") else None
     broken, repeated = outage_violations(rows, stored)
     n_broken, n_repeated = broken.count(), repeated.count()
@@ -218,7 +232,7 @@ def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions |
         raise LoadRejected(
             f"fact_outages: {n_broken} rule violations and {n_repeated} repeated or stored outage ids; nothing written"
         )
-    return append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode)
+    append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode, stable=dims.all_broadcast)
 
 
 def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
@@ -228,8 +242,10 @@ def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions
     value nothing is written and the load fails.
     """
     dims = dims or Dimensions.stored(warehouse)
-    rows = renewable_fact_rows(clean, dims).checkpoint(eager=True)
-    return append_fact_rows(warehouse, "fact_renewable", "renewable_key", rows, mode)
+    rows = renewable_fact_rows(clean, dims)
+    # Evaluate every typed value once, so an overflow fails before the write.
+    rows.write.format("noop").mode("overwrite").save()
+    append_fact_rows(warehouse, "fact_renewable", "renewable_key", rows, mode, stable=dims.all_broadcast)
 
 
 # --- outage refresh: latest report per incident, with a quarantine --------
