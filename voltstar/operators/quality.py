@@ -108,6 +108,9 @@ def conform_types(
     ``defaults`` or null.
     """
     defaults = defaults or {}
+    # Under ANSI mode the cast itself fails on overflow; otherwise each value
+    # is probed with try_cast and the job is failed explicitly.
+    ansi = df.sparkSession.conf.get("spark.sql.ansi.enabled", "false").lower() == "true"
     out = []
     for name, dtype in target.items():
         if name not in df.columns:
@@ -131,6 +134,9 @@ def conform_types(
         else:
             out.append(src.cast(dtype).alias(name))
             continue
+        if ansi:
+            out.append(cast.alias(name))
+            continue
         checked = F.when(
             src.isNotNull() & probe.isNull(),
             F.raise_error(F.concat(F.lit(f"value out of range for {name} {dtype.simpleString()}: "), src.cast("string"))),

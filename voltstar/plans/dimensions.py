@@ -58,17 +58,29 @@ def date_key_of(date_col, start: str = domain.CALENDAR_START, end: str = domain.
     return F.when(d.between(lo, hi), (F.datediff(d, lo) + 1).cast("int"))
 
 
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float, Decimal)):
+        return repr(value) if not isinstance(value, Decimal) else str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_table(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
-    """A small table of constant rows, planned in the JVM as literals.
+    """A small table of constant rows, as a SQL ``VALUES`` relation.
 
-    Unlike ``createDataFrame`` over Python objects, this needs no Python
-    worker to read, and Spark knows its size, so joins broadcast it.
+    Unlike ``createDataFrame`` over Python objects, it is planned in the JVM
+    as a local relation: no Python worker reads it and Spark knows its size,
+    so joins broadcast it.
     """
     types = schemas.column_types(ddl)
-    structs = [
-        F.struct(*[F.lit(v).cast(t).alias(name) for v, (name, t) in zip(row, types.items())]) for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    names = list(types)
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    cols = ", ".join(f"CAST(c{i} AS {t.simpleString()}) AS {n}" for i, (n, t) in enumerate(types.items()))
+    aliases = ", ".join(f"c{i}" for i in range(len(names)))
+    return spark.sql(f"SELECT {cols} FROM VALUES {values} AS t({aliases})")
 
 
 def dim_disco(spark: SparkSession) -> DataFrame:
