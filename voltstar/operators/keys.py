@@ -13,7 +13,7 @@ and for any skew: a partition's size changes its offset, never the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltstar.operators.joins import broadcast_if_small
@@ -36,7 +36,28 @@ def assign_surrogate_keys(
     a range-partitioned sort when ``global_order`` is set (keys then follow
     that order).  An empty ``order_by`` skips sorting, for loads whose key
     assignment is free.  ``materialize`` checkpoints the ordered rows first;
-    leave it on unless ``df`` is already materialised.
+    leave it on unless recomputing ``df`` gives the same partitions in the
+    same order (a materialised or narrow plan).
+    """
+    keyed, _ = keys_with_audit(df, key_col, start_after, order_by, global_order, materialize)
+    return keyed
+
+
+def keys_with_audit(
+    df: DataFrame,
+    key_col: str,
+    start_after: int = 0,
+    order_by: list[str] | None = None,
+    global_order: bool = False,
+    materialize: bool = True,
+    audit: dict[str, Column] | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """``assign_surrogate_keys`` plus aggregate checks computed in the same pass.
+
+    ``audit`` maps names to aggregate expressions (such as counts of nulls);
+    they are evaluated per partition together with the row counts, so the
+    checks cost no extra pass over the data.  Returns the keyed frame and the
+    audit totals.
     """
     data_cols = [c for c in df.columns if c != key_col]
     df = df.select(data_cols)
@@ -49,24 +70,33 @@ def assign_surrogate_keys(
         ordered = df.sortWithinPartitions(*order)
     if materialize:
         ordered = ordered.checkpoint(eager=True)
-    mid = F.monotonically_increasing_id()
-    positioned = ordered.withColumn("_mid", mid).withColumns(
+    positioned = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
         {
             "_pid": F.shiftright(F.col("_mid"), _POSITION_BITS),
             "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
         }
     )
-    per_partition = positioned.groupBy("_pid").agg(F.count("*").alias("_n"))
+    audit = audit or {}
+    per_partition = positioned.groupBy("_pid").agg(
+        F.count("*").alias("_n"), *[expr.alias(f"_audit_{name}") for name, expr in audit.items()]
+    )
+    # One small row per input partition, kept so that the audit and the
+    # offsets read the same counts.
+    per_partition = per_partition.checkpoint(eager=True)
+    totals = {}
+    if audit:
+        row = per_partition.agg(*[F.sum(f"_audit_{name}").alias(name) for name in audit]).first()
+        totals = {name: int(row[name] or 0) for name in audit}
     offsets = per_partition.withColumn(
         "_offset",
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_pid", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    # One row per input partition: bounded by the partition count, not the data.
+    # Bounded by the partition count, not the data.
     offsets = F.broadcast(offsets)
     keyed = positioned.join(offsets, "_pid").withColumn(
         key_col, (F.lit(start_after) + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
     )
-    return keyed.select(key_col, *data_cols)
+    return keyed.select(key_col, *data_cols), totals
 
 
 def max_key(table: DataFrame | None, key_col: str) -> int:

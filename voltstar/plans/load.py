@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from voltstar import domain, schemas
 from voltstar.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_key
-from voltstar.operators.keys import assign_surrogate_keys, insert_if_absent, latest_per_key, max_key
+from voltstar.operators.keys import assign_surrogate_keys, insert_if_absent, keys_with_audit, latest_per_key, max_key
 from voltstar.operators.quality import (
     check_row_constraints,
     check_unique,
@@ -183,7 +183,14 @@ def outage_violations(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFr
 
 
 def append_fact_rows(
-    warehouse: Warehouse, table: str, key_col: str, rows: DataFrame, mode: str = "append", stable: bool = True
+    warehouse: Warehouse,
+    table: str,
+    key_col: str,
+    rows: DataFrame,
+    mode: str = "append",
+    stable: bool = True,
+    not_null: list[str] = (),
+    rule_breaks=None,
 ) -> None:
     """Write typed fact rows with fresh surrogate keys.
 
@@ -191,9 +198,23 @@ def append_fact_rows(
     the stored maximum; ``overwrite`` replaces the table, keys from 1.
     ``stable`` says that recomputing ``rows`` gives the same partitions in the
     same order (a materialised or narrow plan); otherwise they are checkpointed.
+
+    The pass that counts rows per partition also counts nulls in ``not_null``
+    and evaluates every typed column, so an overflowing value or a null
+    required measure fails the load before anything is written.
     """
     start = max_key(warehouse.read(table), key_col) if mode == "append" and warehouse.exists(table) else 0
-    keyed = assign_surrogate_keys(rows, key_col, start, materialize=not stable, order_by=[])
+    audit = {f"null_{c}": F.count_if(F.col(c).isNull()) for c in not_null}
+    # A hash reads every column, so typing errors surface in the audit pass.
+    audit["typed"] = F.count_if(F.xxhash64(*[F.col(c) for c in rows.columns]) == F.lit(0))
+    if rule_breaks is not None:
+        audit["rule_breaks"] = F.count_if(rule_breaks)
+    keyed, totals = keys_with_audit(rows, key_col, start, order_by=[], materialize=not stable, audit=audit)
+    nulls = {k[5:]: v for k, v in totals.items() if k.startswith("null_") and v}
+    if nulls:
+        raise LoadRejected(f"{table}: null NOT NULL measures {nulls}; nothing written")
+    if totals.get("rule_breaks"):
+        raise LoadRejected(f"{table}: {totals['rule_breaks']} rows break a NOT NULL or length rule; nothing written")
     if mode == "append":
         warehouse.append(table, keyed)
     else:
@@ -209,12 +230,9 @@ def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensio
     """
     dims = dims or Dimensions.stored(warehouse)
     rows = consumption_fact_rows(clean, dims)
-    # This pass also evaluates every typed value, so an overflow fails here,
-    # before anything is written.
-    nulls = _null_violations(rows, CONSUMPTION_NOT_NULL)
-    if nulls:
-        raise LoadRejected(f"fact_consumption: null NOT NULL measures {nulls}")
-    append_fact_rows(warehouse, "fact_consumption", "consumption_key", rows, mode, stable=dims.all_broadcast)
+    append_fact_rows(
+        warehouse, "fact_consumption", "consumption_key", rows, mode, stable=dims.all_broadcast, not_null=CONSUMPTION_NOT_NULL
+    )
 
 
 def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
@@ -226,13 +244,13 @@ def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions |
     dims = dims or Dimensions.stored(warehouse)
     rows = outage_fact_rows(clean, dims)
     stored = warehouse.read("fact_outages") if mode == "append" and warehouse.exists("fact_outages") else None
-    broken, repeated = outage_violations(rows, stored)
-    n_broken, n_repeated = broken.count(), repeated.count()
-    if n_broken or n_repeated:
-        raise LoadRejected(
-            f"fact_outages: {n_broken} rule violations and {n_repeated} repeated or stored outage ids; nothing written"
-        )
-    append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode, stable=dims.all_broadcast)
+    n_repeated = check_unique(rows, "outage_id", stored).count()
+    if n_repeated:
+        raise LoadRejected(f"fact_outages: {n_repeated} repeated or already stored outage ids; nothing written")
+    breaks = length_violation(domain.OUTAGE_LENGTH_LIMITS, rows.columns).isNotNull()
+    for c in domain.OUTAGE_NOT_NULL:
+        breaks = breaks | F.col(c).isNull()
+    append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode, stable=dims.all_broadcast, rule_breaks=breaks)
 
 
 def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
@@ -243,8 +261,6 @@ def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions
     """
     dims = dims or Dimensions.stored(warehouse)
     rows = renewable_fact_rows(clean, dims)
-    # Evaluate every typed value once, so an overflow fails before the write.
-    rows.write.format("noop").mode("overwrite").save()
     append_fact_rows(warehouse, "fact_renewable", "renewable_key", rows, mode, stable=dims.all_broadcast)
 
 
