@@ -13,6 +13,7 @@ materialised with ``checkpoint()`` in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -167,11 +168,6 @@ def renewable_fact_rows(clean: DataFrame, dims: Dimensions) -> DataFrame:
 # --- constraint gates -----------------------------------------------------
 
 
-def _null_violations(rows: DataFrame, columns: list[str]) -> dict[str, int]:
-    counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
-    return {c: counts[c] for c in columns if counts[c]}
-
-
 def outage_violations(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(rule violations, repeated or already stored ids) of typed outage rows."""
     broken = check_row_constraints(rows, "outage_id", domain.OUTAGE_NOT_NULL, domain.OUTAGE_LENGTH_LIMITS)
@@ -367,10 +363,14 @@ def create_warehouse(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Create missing tables, seed the class, band and technology dimensions if absent,
     and replace the three views.  Returns (object_name, kind, column_count).
     """
-    for table in schemas.WAREHOUSE_TABLES:
-        warehouse.create_table(table)
-    for table in SEEDED:
-        merge_dimension(spark, warehouse, table, D.DIMENSIONS[table](spark), incoming_rows=D.dimension_rows(table))
+    # The tables are independent, so their small jobs run side by side.
+    _run_together([lambda t=t: warehouse.create_table(t) for t in schemas.WAREHOUSE_TABLES])
+    _run_together(
+        [
+            lambda t=t: merge_dimension(spark, warehouse, t, D.DIMENSIONS[t](spark), incoming_rows=D.dimension_rows(t))
+            for t in SEEDED
+        ]
+    )
     views = warehouse.register_views()
     objects = [(t, "table", len(schemas.column_names(ddl))) for t, ddl in schemas.WAREHOUSE_TABLES.items()]
     objects += [(v, "view", n) for v, n in views.items()]
@@ -410,14 +410,25 @@ def merge_dimension(
 SEEDED = ("dim_customer_class", "dim_tariff_band", "dim_renewable_type")
 
 
+def _run_together(steps: list) -> None:
+    """Run independent steps, each submitting its own Spark jobs, from parallel threads."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def load_dimensions(spark: SparkSession, warehouse: Warehouse, tables: tuple[str, ...] = ("dim_disco", "dim_date")) -> None:
     """Insert the standard rows of the listed dimensions that are not yet stored.
 
     The seeded dimensions (classes, bands, technologies) are loaded by
     ``create_warehouse``.
     """
-    for table in tables:
-        merge_dimension(spark, warehouse, table, D.DIMENSIONS[table](spark), incoming_rows=D.dimension_rows(table))
+    _run_together(
+        [
+            lambda t=t: merge_dimension(spark, warehouse, t, D.DIMENSIONS[t](spark), incoming_rows=D.dimension_rows(t))
+            for t in tables
+        ]
+    )
 
 
 def run_load(

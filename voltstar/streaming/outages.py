@@ -182,6 +182,9 @@ class OutageMerge:
     def _apply(self, staged: DataFrame) -> None:
         wh = self.warehouse
         dynamic = {"partitionOverwriteMode": "dynamic"}
+        # One task per touched bucket writes that bucket's files; ``buckets``
+        # should be sized so that a bucket of the state fits one task.
+        staged = staged.repartition("bucket")
         staged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(self.current_path)
         fact = staged.where(F.col("status") == "loaded").withColumn("created_at", F.localtimestamp())
         fact.select(*FACT_COLUMNS, "bucket").write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(
