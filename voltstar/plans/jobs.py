@@ -528,6 +528,17 @@ def outage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outage_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and customer-minutes per cause group, DisCo and year, from the latest report per incident.
+
+    Uses the same rows as the outage fact (latest report per ``outage_id``,
+    keyed, over-long rows quarantined), so the groups add up to the
+    reliability totals of ``reliability_indices``.
+    """
+    dims = _dims(spark)
+    return R.outage_cause_mix(_outage_fact(spark, data_dir, dims), dims.tables["dim_date"], dims.tables["dim_disco"])
+
+
 def current_energy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current line per reporting unit, month and class: re-sent copies removed, restatements win.
 

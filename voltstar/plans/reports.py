@@ -150,6 +150,34 @@ def reliability_indices(
     )
 
 
+def outage_cause_mix(outage_fact: DataFrame, dim_date: DataFrame, dim_disco: DataFrame) -> DataFrame:
+    """Per DisCo, year and cause group: incidents, customer-minutes and their share.
+
+    ``share_customer_minutes_pct`` is the group's part of the DisCo's
+    customer-minutes that year (null when the year's total is zero or
+    missing).  Fact rows are aggregated first; the share window runs over the
+    aggregated rows only, at most a few per DisCo and year.
+    """
+    dates = broadcast_if_small(dim_date.select("date_key", "year"))
+    discos = broadcast_if_small(dim_disco.select("disco_key", "disco_name"))
+    groups = (
+        outage_fact.join(dates, "date_key")
+        .join(discos, "disco_key")
+        .groupBy("disco_name", "year", F.col("cause_grouped").alias("cause_group"))
+        .agg(
+            F.count(F.lit(1)).alias("outages"),
+            F.sum("saidi_minutes").cast("double").alias("total_customer_minutes"),
+            F.sum("customers_affected").cast("bigint").alias("total_customers_affected"),
+            F.avg("duration_hours").cast("double").alias("avg_duration_hours"),
+        )
+    )
+    year_total = F.sum("total_customer_minutes").over(Window.partitionBy("disco_name", "year"))
+    divisor = F.when(year_total != 0, year_total)
+    return groups.select(
+        "*", (F.try_divide(F.col("total_customer_minutes"), divisor) * 100).alias("share_customer_minutes_pct")
+    )
+
+
 def renewable_mix(fact: DataFrame, dim_date: DataFrame, dim_renewable_type: DataFrame) -> DataFrame:
     """Each technology's generation and share of its year's total renewable generation."""
     dates = broadcast_if_small(dim_date.select("date_key", "year"))
