@@ -572,19 +572,18 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     (null when either total is null).  ``restated_lines`` counts the current
     lines that replaced an earlier filing.
 
-    One aggregate per key picks both versions (partial aggregation, so a
-    heavily restated key combines map-side), and one more per DisCo and month
-    sums them side by side; no join.
+    Re-sent copies repeat every column of their line, so they cannot change
+    which line is earliest or latest and need no separate pass: one aggregate
+    per key picks both versions (partial aggregation, so a heavily restated
+    or re-sent key combines map-side), and one more per DisCo and month sums
+    them side by side; no join.  Only the eight columns used are read.
     """
-    raw = _energy(spark, data_dir)
     grain = ["reporting_unit", "record_date", "customer_class"]
     measures = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
-    copies_removed = latest_per_key(raw, "return_id", "submitted_at")
-    complete = copies_removed.where(F.col("reporting_unit").isNotNull() & F.col("record_date").isNotNull() & F.col("customer_class").isNotNull())
+    raw = _energy(spark, data_dir).select(*grain, "submitted_at", "return_id", "disco", *measures)
+    complete = raw.where(F.col("reporting_unit").isNotNull() & F.col("record_date").isNotNull() & F.col("customer_class").isNotNull())
     line = F.struct("submitted_at", "return_id", "disco", *measures)
-    versions = complete.groupBy(*grain).agg(
-        F.count(F.lit(1)).alias("filings"), F.min(line).alias("original"), F.max(line).alias("current")
-    )
+    versions = complete.groupBy(*grain).agg(F.min(line).alias("original"), F.max(line).alias("current"))
     stacked = versions.select(
         "record_date",
         F.explode(
@@ -592,7 +591,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.struct(F.lit(False).alias("is_current"), F.lit(0).alias("restated"), F.col("original").alias("line")),
                 F.struct(
                     F.lit(True).alias("is_current"),
-                    (F.col("filings") > 1).cast("int").alias("restated"),
+                    (F.col("current.return_id") != F.col("original.return_id")).cast("int").alias("restated"),
                     F.col("current").alias("line"),
                 ),
             )
