@@ -136,3 +136,48 @@ def test_view_plan_broadcasts_dimensions_and_runs_no_python(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.revenue_collected(spark, sf001))
     assert "ReadSchema: struct<return_id:bigint,revenue_ngn_millions:double,collection_efficiency_pct:double>" in plan
+
+
+def _return_line(return_id, unit, disco, injected, submitted, cls="Residential_LV", date="2023-01-01"):
+    return (return_id, date, 2023, 1, "January", disco, "Lagos", cls, "LV", injected, injected / 2, None, None, None,
+            injected / 10, 5, None, None, unit, submitted)
+
+
+def test_restatement_impact_picks_first_and_last_filing(spark):
+    t1, t2 = dt.datetime(2023, 2, 1), dt.datetime(2023, 3, 1)
+    rows = [
+        # Made-up filings for the test.
+        _return_line(1, "U1", "Ikeja DisCo", 100.0, t1),
+        _return_line(1, "U1", "Ikeja DisCo", 100.0, t1),  # re-sent copy
+        _return_line(2, "U1", "Ikeja DisCo", 120.0, t2),  # restatement
+        _return_line(3, "U2", "Ikeja DisCo", 50.0, t1, cls="Commercial_LV"),
+        _return_line(5, "U3", "Ikeja DisCo", 9.0, t1),  # same time: greater id is current
+        _return_line(4, "U3", "Ikeja DisCo", 7.0, t1),
+        _return_line(6, "U4", "Eko DisCo", 30.0, t1),  # restated under another DisCo
+        _return_line(7, "U4", "Ikeja DisCo", 35.0, t2),
+        _return_line(8, None, "Ikeja DisCo", 1000.0, t2),  # no reporting unit: left out
+    ]
+    raw = spark.createDataFrame(rows, schemas.struct(schemas.ENERGY_RETURNS))
+    got = {r.disco: r for r in R.restatement_impact(raw).collect()}
+    assert set(got) == {"Ikeja DisCo", "Eko DisCo"}
+    ikeja, eko = got["Ikeja DisCo"], got["Eko DisCo"]
+    assert ikeja.restated_lines == 3 and eko.restated_lines == 0
+    assert ikeja.original_energy_injected_mwh == 100.0 + 50.0 + 7.0
+    assert ikeja.current_energy_injected_mwh == 120.0 + 50.0 + 9.0 + 35.0
+    assert ikeja.change_energy_injected_mwh == ikeja.current_energy_injected_mwh - ikeja.original_energy_injected_mwh
+    assert eko.original_energy_injected_mwh == 30.0 and eko.current_energy_injected_mwh is None
+    assert eko.change_energy_injected_mwh is None
+
+
+def test_cause_mix_adds_up_to_reliability_totals(spark, sf001):
+    dims = L.Dimensions.standard(spark)
+    rows = L.refresh_outage_rows(read_outage_log(spark, sf001), dims)
+    fact = rows.where(F.col("broken_rule").isNull()).drop("broken_rule")
+    mix = R.outage_cause_mix(fact, dims.tables["dim_date"], dims.tables["dim_disco"])
+    per_year = mix.groupBy("disco_name", "year").agg(
+        F.sum("outages").alias("n"), F.sum("total_customer_minutes").alias("m"), F.sum("share_customer_minutes_pct").alias("s")
+    )
+    assert per_year.where(F.abs(F.col("s") - 100) > 1e-6).count() == 0
+    assert per_year.agg(F.sum("n")).first()[0] == fact.count()
+    expected = fact.agg(F.sum("saidi_minutes").cast("double")).first()[0]
+    assert abs(per_year.agg(F.sum("m")).first()[0] - expected) < 1e-6

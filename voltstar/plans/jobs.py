@@ -560,55 +560,5 @@ def current_energy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change in monthly DisCo totals when restated energy returns replace the originals.
-
-    For each reporting unit, month and class with a complete key, the
-    original line is the earliest filed (re-sent copies removed) and the
-    current line the latest, as in ``current_energy_returns``; ties on
-    ``submitted_at`` go to the smaller ``return_id`` for the original and the
-    greater for the current line.  Each version's energy injected, energy
-    billed and revenue are summed per DisCo and month (each line counted
-    under its own ``disco``), and ``change_*`` is current minus original
-    (null when either total is null).  ``restated_lines`` counts the current
-    lines that replaced an earlier filing.
-
-    Re-sent copies repeat every column of their line, so they cannot change
-    which line is earliest or latest and need no separate pass: one aggregate
-    per key picks both versions (partial aggregation, so a heavily restated
-    or re-sent key combines map-side), and one more per DisCo and month sums
-    them side by side; no join.  Only the eight columns used are read.
-    """
-    grain = ["reporting_unit", "record_date", "customer_class"]
-    measures = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
-    raw = _energy(spark, data_dir).select(*grain, "submitted_at", "return_id", "disco", *measures)
-    complete = raw.where(F.col("reporting_unit").isNotNull() & F.col("record_date").isNotNull() & F.col("customer_class").isNotNull())
-    line = F.struct("submitted_at", "return_id", "disco", *measures)
-    versions = complete.groupBy(*grain).agg(F.min(line).alias("original"), F.max(line).alias("current"))
-    stacked = versions.select(
-        "record_date",
-        F.explode(
-            F.array(
-                F.struct(F.lit(False).alias("is_current"), F.lit(0).alias("restated"), F.col("original").alias("line")),
-                F.struct(
-                    F.lit(True).alias("is_current"),
-                    (F.col("current.return_id") != F.col("original.return_id")).cast("int").alias("restated"),
-                    F.col("current").alias("line"),
-                ),
-            )
-        ).alias("v"),
-    ).select(
-        F.col("v.line.disco").alias("disco"),
-        "record_date",
-        F.col("v.is_current").alias("is_current"),
-        F.col("v.restated").alias("restated"),
-        *[F.col(f"v.line.{m}").alias(m) for m in measures],
-    )
-    sums = []
-    for m in measures:
-        sums.append(F.sum(F.when(~F.col("is_current"), F.col(m))).alias(f"original_{m}"))
-        sums.append(F.sum(F.when(F.col("is_current"), F.col(m))).alias(f"current_{m}"))
-    totals = stacked.groupBy("disco", "record_date").agg(F.sum("restated").cast("bigint").alias("restated_lines"), *sums)
-    out = [F.col("disco"), F.col("record_date"), F.col("restated_lines")]
-    for m in measures:
-        out += [F.col(f"original_{m}"), F.col(f"current_{m}"), (F.col(f"current_{m}") - F.col(f"original_{m}")).alias(f"change_{m}")]
-    return totals.select(*out)
+    """Change in monthly DisCo totals when restated energy returns replace the originals."""
+    return R.restatement_impact(_energy(spark, data_dir))
