@@ -454,7 +454,8 @@ def run_load(
         ("fact_outages", load_fact_outages, clean["outages"]),
         ("fact_renewable", load_fact_renewable, clean["renewable"]),
     ]
-    for table, load, rows in loads:
+
+    def load_one(table, load, rows) -> None:
         try:
             load(warehouse, rows, dims, mode=mode)
             status[table] = "loaded"
@@ -464,6 +465,10 @@ def run_load(
             status[table] = "failed"
             if mode == "overwrite":
                 warehouse.overwrite(table, spark.createDataFrame([], schemas.struct(schemas.WAREHOUSE_TABLES[table])))
+
+    # The facts share only the (stored, read-only) dimensions, so their loads
+    # run side by side and their small jobs overlap.
+    _run_together([lambda spec=spec: load_one(*spec) for spec in loads])
     stored = warehouse.row_counts(list(schemas.WAREHOUSE_TABLES))
     counts = [(t, stored[t] if status[t] == "loaded" else 0, status[t]) for t in schemas.WAREHOUSE_TABLES]
     return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT, status STRING")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,12 +141,16 @@ def run_transform_stage(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     """Clean the three feeds and write each as headed CSV under ``out_dir``, replacing earlier output.
 
     Returns (feed, rows_read, rows_written), the written count read back from
-    the files.
+    the files.  The feeds are independent, so each is cleaned, written and
+    counted from its own thread and their Spark jobs overlap.
     """
-    rows = []
-    for feed, transform in TRANSFORMS.items():
-        csv_sink(transform(raw[feed]), cleaned_path(out_dir, feed))
-        rows.append((feed, raw[feed].count()))
-    written = read_cleaned(spark, out_dir)
-    counts = [(feed, n, written[feed].count()) for feed, n in rows]
+    ddl = CLEANED_SCHEMAS
+
+    def one(feed: str) -> tuple[str, int, int]:
+        path = cleaned_path(out_dir, feed)
+        csv_sink(TRANSFORMS[feed](raw[feed]), path)
+        return feed, raw[feed].count(), csv_scan(spark, path, schemas.struct(ddl[feed])).count()
+
+    with ThreadPoolExecutor(max_workers=len(TRANSFORMS)) as pool:
+        counts = list(pool.map(one, TRANSFORMS))
     return spark.createDataFrame(counts, "feed STRING, rows_read BIGINT, rows_written BIGINT")
