@@ -25,6 +25,7 @@ State lives in tables, not in the streaming state store:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -148,6 +149,8 @@ class OutageMerge:
             )
             merged = self._keep_keys(merged, stored).checkpoint(eager=True)
             changed = incoming.select("outage_id")
+            # The change must be saved before the merged rows (their presence
+            # marks the epoch as staged), so these two stay in order.
             self._delta(stored, merged, changed).write.mode("overwrite").parquet(delta_path)
             merged.write.mode("overwrite").parquet(staged_path)
         self._apply(spark.read.parquet(staged_path))
@@ -185,13 +188,22 @@ class OutageMerge:
         # One task per touched bucket writes that bucket's files; ``buckets``
         # should be sized so that a bucket of the state fits one task.
         staged = staged.repartition("bucket")
-        staged.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(self.current_path)
         fact = staged.where(F.col("status") == "loaded").withColumn("created_at", F.localtimestamp())
-        fact.select(*FACT_COLUMNS, "bucket").write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(
-            wh.path("fact_outages")
-        )
         quarantine = staged.where(F.col("status") == "quarantined")
-        quarantine.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(wh.path("outage_quarantine"))
+        targets = [
+            (staged, self.current_path),
+            (fact.select(*FACT_COLUMNS, "bucket"), wh.path("fact_outages")),
+            (quarantine, wh.path("outage_quarantine")),
+        ]
+        # The three tables are independent replacements of the same buckets,
+        # each repeatable on replay, so they are written side by side.
+        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+            writes = [
+                pool.submit(lambda df=df, path=path: df.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(path))
+                for df, path in targets
+            ]
+            for w in writes:
+                w.result()
 
     # --- monthly index -------------------------------------------------
 
