@@ -293,9 +293,14 @@ def refresh_outage_warehouse(warehouse: Warehouse, log: DataFrame, dims: Dimensi
     rows = refresh_outage_rows(log, dims).checkpoint(eager=True)
     good = rows.where(F.col("broken_rule").isNull()).drop("broken_rule")
     bad = rows.where(F.col("broken_rule").isNotNull())
-    bad.write.mode("overwrite").parquet(warehouse.path("outage_quarantine"))
     keyed = assign_surrogate_keys(good, "outage_key", 0, materialize=False, order_by=["outage_id"])
-    warehouse.overwrite("fact_outages", keyed)
+    # Both tables come from the same checkpointed rows, so they are written side by side.
+    _run_together(
+        [
+            lambda: bad.write.mode("overwrite").parquet(warehouse.path("outage_quarantine")),
+            lambda: warehouse.overwrite("fact_outages", keyed),
+        ]
+    )
     return warehouse.read("fact_outages")
 
 
