@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,24 +64,24 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.
 class ChunkEncoder:
     """Ids of whole texts, equal to those of the tokenizer's own call on each text.
 
-    ``encode`` maps a list of strings to their id lists. With ``pieces`` the chunks suit a
-    SentencePiece model: they start only at blanks, and a chunk's first blank is left to the
-    model, which puts one before every text. ``stops`` also cuts between an ASCII letter and
-    a following stop or comma.
+    ``encode`` takes a list of strings and returns how many tokens each has and, all strings'
+    tokens in a row, one or more arrays about them, the ids first. With ``pieces`` the chunks
+    suit a SentencePiece model: they start only at blanks, and a chunk's first blank is left
+    to the model, which puts one before every text. ``stops`` also cuts between an ASCII
+    letter and a following stop or comma. ``whole`` cuts nowhere.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], *, stops: bool = False, pieces: bool = False, whole: bool = False, max_entries: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, ...]], *, stops: bool = False, pieces: bool = False, whole: bool = False, max_entries: int = 400_000):
         self._encode, self._stops, self._pieces, self._whole, self._max = encode, stops, pieces, whole, max_entries
         self._reset()
 
     def _reset(self) -> None:
         self._index: dict[str, int] = {}
-        self._ids = np.zeros(0, np.int32)
+        self._columns: list[np.ndarray] = []
         self._starts = np.zeros(1, np.int64)
 
-    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The chunks of the texts, and the number of the first chunk of each text (and the end)."""
-        raw, starts = text_bytes(texts)
+    def _edges(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where chunks start in the bytes of all texts, with the end as last item."""
         cuts = np.zeros(len(raw) + 1, bool)
         if len(raw) > 1 and not self._whole:
             gap = (_BLANK if self._pieces else _SPACE)[raw[1:]] & _VISIBLE[raw[:-1]]
@@ -92,9 +93,7 @@ class ChunkEncoder:
                 cuts[starts[1:] - 1] = False
         cuts[starts] = True
         cuts[-1] = True
-        edges = np.flatnonzero(cuts).astype(np.int32)
-        chunks = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(raw)))
-        return chunks, np.searchsorted(edges, starts)
+        return np.flatnonzero(cuts).astype(np.int32)
 
     def _look_up(self, chunks: pa.Array) -> np.ndarray:
         """The table's entry for each chunk, new ones encoded first."""
@@ -104,42 +103,56 @@ class ChunkEncoder:
             self._reset()
         index = self._index
         new = [c for c in distinct if c not in index]
-        if new:
+        if new or not self._columns:
             collects = gc.isenabled()
             gc.disable()  # many short lists at once, none in a cycle
-            found = self._encode([c.removeprefix(" ") for c in new] if self._pieces else new)
+            sizes, *columns = self._encode([c.removeprefix(" ") for c in new] if self._pieces else new)
             index.update(zip(new, range(len(index), len(index) + len(new))))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
             if collects:
                 gc.enable()
-            self._ids = np.concatenate([self._ids, flat])
+            self._columns = [np.concatenate(pair) for pair in zip(self._columns, columns)] or columns
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
         entries = np.fromiter(map(index.__getitem__, distinct), np.int64, len(distinct))
         return entries[coded.indices.to_numpy(zero_copy_only=False)]
 
-    def _entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._pieces:  # the model's own blank would otherwise replace the text's first one
-            led = pc.starts_with(texts, " ")
-            if pc.any(led).as_py():
-                texts = pc.if_else(led, pc.binary_join_element_wise(" ", texts, ""), texts)
-        chunks, firsts = self.cut(texts)
-        return (self._look_up(chunks) if len(chunks) else np.zeros(0, np.int64)), firsts
+    def _entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each chunk's entry and first byte in its text, and the first chunk of each text (and the end)."""
+        led = pc.starts_with(texts, " ").to_numpy(zero_copy_only=False) if self._pieces else np.zeros(0, bool)
+        if led.any():  # the model's own blank would otherwise replace the text's first one
+            texts = pc.if_else(pa.array(led), pc.binary_join_element_wise(" ", texts, ""), texts)
+        raw, starts = text_bytes(texts)
+        edges = self._edges(raw, starts)
+        chunks = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(raw)))
+        firsts = np.searchsorted(edges, starts)
+        begins = edges[:-1] - np.repeat(starts[:-1] + (led if led.any() else 0), np.diff(firsts))
+        return self._look_up(chunks), begins, firsts
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         out = np.zeros(len(texts), np.int64)
         for at, block in blocks(texts):
-            entries, firsts = self._entries(block)
+            entries, _, firsts = self._entries(block)
             sizes = np.concatenate([[0], np.cumsum(self._starts[entries + 1] - self._starts[entries])])
             out[at : at + len(block)] = np.diff(sizes[firsts])
         return out
 
+    def columns(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Where each text's tokens start (and the end), each token's chunk's first byte in its
+        text, and the token arrays that ``encode`` gives, ids first."""
+        entries, begins, firsts = self._entries(texts)
+        froms = self._starts[entries]
+        sizes = self._starts[entries + 1] - froms
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(froms - ends[:-1], sizes) + np.arange(ends[-1])
+        return ends[firsts], np.repeat(begins, sizes), [c[at] for c in self._columns]
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (with the end as last item)."""
-        entries, firsts = self._entries(texts)
-        begins = self._starts[entries]
-        sizes = self._starts[entries + 1] - begins
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        flat = self._ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
-        return flat, ends[firsts]
+        starts, _, columns = self.columns(texts)
+        return columns[0], starts
+
+
+def id_lists(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of the lists and all their items in a row."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return sizes, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))

@@ -7,9 +7,14 @@ operator's full output (ids, spans, files) to counts and checksums per row where
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voltstar.llm.packing import pack_documents
+from voltstar.llm.piece_spans import decode_pieces, encode_pieces
 from voltstar.llm.token_counts import count_tokens
+from voltstar.llm.token_files import read_token_files, write_token_files
 from voltstar.llm.vocabularies import tokenizer_path
+from voltstar.session import fresh_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +24,27 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document against a context of 1,024."""
     return count_tokens(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), limit=1024)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded to pieces with source spans and decoded again, as checksums."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(_table(spark, data_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' ids written to Arrow files in the shared folder, then read back."""
+    folder = fresh_dir(spark, "token-files")
+    write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, folder)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into windows of at most 2,048 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, context=2048)

@@ -10,7 +10,7 @@ import functools
 import os
 import re
 
-from voltstar.llm.chunks import ChunkEncoder
+from voltstar.llm.chunks import ChunkEncoder, id_lists
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -59,7 +59,7 @@ def _splits_words(path: str) -> bool:
     return (built_in or written) and plain
 
 
-def _joins_words(path: str) -> bool:
+def joins_words(path: str) -> bool:
     """Whether some piece of a sentencepiece model runs on into the next word, or the model
     rewrites or drops white space, so that words can't be encoded one by one."""
     from sentencepiece import sentencepiece_model_pb2
@@ -78,6 +78,6 @@ def chunk_encoder(path: str) -> ChunkEncoder:
     """The process's encoder for a file; ids as the library's own call without added tokens gives them."""
     if path.endswith(".json"):
         tokenizer, words = json_tokenizer(path), _splits_words(path)
-        return ChunkEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], stops=words, whole=not words)
-    model, joined = piece_model(path), _joins_words(path)
-    return ChunkEncoder(lambda texts: model.encode(texts, num_threads=1), pieces=not joined, whole=joined)
+        return ChunkEncoder(lambda texts: id_lists([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]), stops=words, whole=not words)
+    model, joined = piece_model(path), joins_words(path)
+    return ChunkEncoder(lambda texts: id_lists(model.encode(texts, num_threads=1)), pieces=not joined, whole=joined)
