@@ -6,11 +6,13 @@ operator's full output (ids, spans, files) to counts and checksums per row where
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstar.llm.language_id import identify_language, train_language_model
 from voltstar.llm.packing import pack_documents
 from voltstar.llm.piece_spans import decode_pieces, encode_pieces
+from voltstar.llm.secret_scan import scan_secrets
 from voltstar.llm.token_counts import count_tokens
 from voltstar.llm.token_files import read_token_files, write_token_files
 from voltstar.llm.vocabularies import tokenizer_path
@@ -48,3 +50,29 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into windows of at most 2,048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1, context=2048)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never saw a fifth of the documents."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the three basic kinds and all spans."""
+    found = scan_secrets(_table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
