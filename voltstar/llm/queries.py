@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltstar.llm.language_id import identify_language, train_language_model
 from voltstar.llm.packing import pack_documents
+from voltstar.llm.passage_dedup import remove_repeated_passages
 from voltstar.llm.piece_spans import decode_pieces, encode_pieces
 from voltstar.llm.secret_scan import scan_secrets
 from voltstar.llm.token_counts import count_tokens
@@ -76,3 +77,9 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that earlier documents have."""
+    kept = remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
