@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame
 from voltstar.llm.chunks import ChunkEncoder, blocks, id_lists, text_bytes, text_column
 from voltstar.llm.vocabularies import joins_words, piece_model
 
+ENCODED_BYTES = 1 << 20
+DECODED_ROWS = 128
+"""How much a worker takes at a time; Python lists of ids need about forty bytes an id."""
+
 
 @functools.cache
 def _advances(path: str) -> np.ndarray:
@@ -77,7 +81,7 @@ def encode_pieces(docs: DataFrame, model: str, id_column: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, texts in blocks(text_column(batch.column(1))):
+            for at, texts in blocks(text_column(batch.column(1)), ENCODED_BYTES):
                 starts, *columns = piece_spans(model, texts)
                 lists = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(c, pa.int32())) for c in columns]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *lists], names=[id_column, "ids", "begins", "ends"])
@@ -92,7 +96,9 @@ def decode_pieces(encoded: DataFrame, model: str, id_column: str = "doc_id") ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = piece_model(model)
         for batch in batches:
-            texts = decoder.decode(batch.column(1).to_pylist(), num_threads=1) if len(batch) else []
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_column, "ids", "decoded"])
+            for at in range(0, len(batch), DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                texts = decoder.decode(rows.column(1).to_pylist(), num_threads=1)
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(texts, pa.string())], names=[id_column, "ids", "decoded"])
 
     return encoded.select(id_column, "ids").mapInArrow(decode, f"`{id_column}` {id_type}, ids array<int>, decoded string")
