@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar.llm.language_id import identify_language, train_language_model
+from voltstar.llm.near_dedup import group_near_duplicates
 from voltstar.llm.packing import pack_documents
 from voltstar.llm.passage_dedup import remove_repeated_passages
 from voltstar.llm.piece_spans import decode_pieces, encode_pieces
@@ -83,3 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words and more that earlier documents have."""
     kept = remove_repeated_passages(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return group_near_duplicates(_table(spark, data_dir, "documents"), shingle=2, percent=80)
