@@ -17,6 +17,7 @@ from voltstar.llm.piece_spans import decode_pieces, encode_pieces
 from voltstar.llm.secret_scan import scan_secrets
 from voltstar.llm.token_counts import count_tokens
 from voltstar.llm.token_files import read_token_files, write_token_files
+from voltstar.llm.vector_dedup import group_near_vectors
 from voltstar.llm.vocabularies import tokenizer_path
 from voltstar.session import fresh_dir
 
@@ -89,3 +90,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return group_near_duplicates(_table(spark, data_dir, "documents"), shingle=2, percent=80)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return group_near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
