@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from voltstar.llm.chunks import ChunkEncoder, blocks, id_lists, text_bytes, text_column
+from voltstar.llm.chunks import ChunkEncoder, blocks, id_lists, text_column
 from voltstar.llm.vocabularies import joins_words, piece_model
 
 ENCODED_BYTES = 1 << 20
@@ -35,25 +35,35 @@ def _advances(path: str) -> np.ndarray:
     return out
 
 
+def _sources(path: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The source character of every normalised one, counted over ``" ".join(texts)``; where each
+    text starts among the normalised characters; and where it starts among the source ones."""
+    model = piece_model(path)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    starts = np.cumsum(sizes) - sizes
+    if not joins_words(path):  # the blanks between texts stand for those put before each
+        return np.array(model.normalize(" ".join(texts), with_offsets=True)[1]), starts, starts
+    widths, sources = id_lists([model.normalize(t, with_offsets=True)[1] for t in texts])
+    return sources + np.repeat(starts, widths), np.cumsum(widths) - widths, starts
+
+
 def _encode_aligned(path: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Token counts, ids, and the first and end byte of each piece in its own string.
 
     A piece that starts with the blank put before the string starts at -1.
     """
-    model, advance = piece_model(path), _advances(path)
-    sizes, ids = id_lists(model.encode(texts, num_threads=1))
-    widths, sources = id_lists([offsets for _, offsets in (model.normalize(t, with_offsets=True) for t in texts)])
+    advance = _advances(path)
+    sizes, ids = id_lists(piece_model(path).encode(texts, num_threads=1))
     string = np.repeat(np.arange(len(texts)), sizes)
     ends = np.cumsum(advance[ids])
-    before = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])[:-1]]
-    base = (np.cumsum(widths) - widths)[string]
+    before = np.concatenate([[0], ends])[np.cumsum(sizes) - sizes]
     to = ends - before[string]
     begin = to - np.maximum(advance[ids], 1)  # later bytes of a character share its span
-    raw, starts = text_bytes(pa.array(texts, pa.string()))
-    lead = np.flatnonzero(np.append((raw & 0xC0) != 0x80, True))  # source characters, then the end
-    first = np.searchsorted(lead, starts[:-1])[string]
-    at = lambda normal: lead[first + sources[base + normal]] - starts[:-1][string]
-    return sizes, ids, at(begin) - (begin == 0), at(to)
+    sources, normal, source = _sources(path, texts)
+    raw = np.frombuffer(" ".join(texts).encode(), np.uint8)
+    lead = np.flatnonzero(np.append((raw & 0xC0) != 0x80, True))  # first byte of each character, then the end
+    first = lead[source][string]
+    return sizes, ids, np.where(begin == 0, -1, lead[sources[normal[string] + begin]] - first), lead[sources[normal[string] + to]] - first
 
 
 @functools.cache

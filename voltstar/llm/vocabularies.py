@@ -59,6 +59,7 @@ def _splits_words(path: str) -> bool:
     return (built_in or written) and plain
 
 
+@functools.cache
 def joins_words(path: str) -> bool:
     """Whether some piece of a sentencepiece model runs on into the next word, or the model
     rewrites or drops white space, so that words can't be encoded one by one."""
