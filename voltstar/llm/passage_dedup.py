@@ -4,13 +4,15 @@ A window is a run of ``WINDOW`` consecutive words. Windows of one document that
 document with a smaller id are removed, word by word; everything is judged on the input.
 
 Grouping every window of a corpus would move many times its size. A count-min sketch is taken
-first: each window is hashed to a cell, each task counts its own documents per cell, and the
-tasks' sketches are added up. A count can only be too high, since other windows may share the
-cell, so a window whose cell holds one document is unique and is left out without loss. Cells
-are stored sparsely and spread over the cluster, so the sketch is as wide as 40 bits allow.
+first. Each window is hashed to a cell, and a cell counts the different texts it meets, as far
+as two: it keeps the smallest and the largest text hash. Every task sketches its own documents
+and the sketches are merged. A count can only be too high, since other windows may share the
+cell, so windows of cells that met one text are unique and are left out without loss. Cells are
+stored sparsely and spread over the cluster, so the sketch is as wide as 40 bits allow.
 Overlapping windows mostly share a cell: it comes from the smallest hash of any half-length run
 inside the window, which is the same wherever that window occurs. The second pass groups
-exactly those windows whose cell was counted more than once.
+exactly those windows whose cell met more texts. Copies of a whole text are told by a hash of it
+and don't enter that pass.
 """
 
 from __future__ import annotations
@@ -60,8 +62,16 @@ def _cell_numbers(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
 
-def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
-    """For each document the cells that some other document may share: ``id``, ``version``, ``cells``."""
+def _copies(keyed: DataFrame) -> DataFrame:
+    """The documents whose whole text a document with a smaller id has too: ``id``, ``version``."""
+    ids = keyed.select("id", "version", F.hash("text").alias("check"))
+    first = ids.groupBy("version", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    return ids.join(first, ["version", "check"]).where("first_id < id").select("id", "version").distinct()
+
+
+def _repeated_windows(keyed: DataFrame, copies: DataFrame, folder: str, window: int) -> DataFrame:
+    """For each document that isn't a copy, the cells that a document with another text may share:
+    ``id``, ``version``, ``cells``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,16 +81,20 @@ def _repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(text), batch.column(1).take(text), pa.array(_cell_numbers(keys))], names=["id", "version", "cell"])
 
     spark = keyed.sparkSession
-    folder = fresh_dir(spark, "passages")
-    keyed.select("id", "version", "text").mapInArrow(sketch, "id long, version int, cell long").write.parquet(f"{folder}/cells")
+    keyed.select("id", "version", "text").mapInArrow(sketch, "id long, version long, cell long").write.parquet(f"{folder}/cells")
     cells = spark.read.parquet(f"{folder}/cells")
-    crowded = cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select("cell")
-    cells.join(crowded, "cell").groupBy("id", "version").agg(F.collect_list("cell").alias("cells")).write.parquet(f"{folder}/repeated")
+    # Two texts in a cell make it crowded, however many copies there are of one.
+    crowded = cells.groupBy("cell").agg(F.min("version").alias("least"), F.max("version").alias("most")).where("least < most").select("cell")
+    suspects = cells.join(crowded, "cell").groupBy("id", "version").agg(F.collect_list("cell").alias("cells"))
+    suspects.join(copies, ["id", "version"], "left_anti").write.parquet(f"{folder}/repeated")
     return spark.read.parquet(f"{folder}/repeated")
 
 
 def _covered_windows(keyed: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
-    """For each document the first words ``at`` of windows that an earlier document also has."""
+    """For each document the first words ``at`` of windows that an earlier document also has.
+
+    A window that a document holds more than once is one row with all its places.
+    """
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,23 +105,32 @@ def _covered_windows(keyed: DataFrame, repeated: DataFrame, window: int) -> Data
                 words, starts, at, keys = _windows(texts, window)
                 kept = np.isin(keys, wanted)
                 at, text = at[kept], (keys[kept] >> np.uint64(CELL_BITS)).astype(np.int64)
-                marks = [run_hashes(words, window, seed)[at].view(np.int64) for seed in (1, 2)]
-                rows = pa.array(first + text)
+                marks, marks2 = (run_hashes(words, window, seed)[at] for seed in (1, 2))
+                order = np.lexsort((marks2, marks, text))
+                at, text, marks, marks2 = (x[order] for x in (at, text, marks, marks2))
+                new = np.ones(len(at), bool)
+                new[1:] = (text[1:] != text[:-1]) | (marks[1:] != marks[:-1]) | (marks2[1:] != marks2[:-1])
+                row = np.flatnonzero(new)
+                places = pa.ListArray.from_arrays(pa.array(np.append(row, len(at)).astype(np.int32)), pa.array((at - starts[text]).astype(np.int32)))
+                owners = pa.array(first + text[row])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(marks[0]), pa.array((marks[1] >> 32).astype(np.int32)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array((at - starts[text]).astype(np.int32))],
+                    [pa.array(marks[row].view(np.int64)), pa.array((marks2[row] >> np.uint64(33)).astype(np.int32)), batch.column(0).take(owners), batch.column(1).take(owners), places],
                     names=["mark", "mark2", "id", "version", "at"],
                 )
 
     suspects = keyed.join(repeated, ["id", "version"]).select("id", "version", "text", "cells")
-    windows = suspects.mapInArrow(exact, "mark long, mark2 int, id long, version int, at int")
+    windows = suspects.mapInArrow(exact, "mark long, mark2 int, id long, version long, at array<int>")
     earliest = windows.groupBy("mark", "mark2").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
-    return windows.join(earliest, ["mark", "mark2"]).where("first_id < id").groupBy("id", "version").agg(F.collect_list("at").alias("at"))
+    return windows.join(earliest, ["mark", "mark2"]).where("first_id < id").groupBy("id", "version").agg(F.flatten(F.collect_list("at")).alias("at"))
 
 
-def _without(raw: bytes, at: list[int] | None, window: int, layout: bool) -> tuple[int, int, bytes]:
-    """Words, removed words and the kept text, given the first words of the windows to remove."""
+def _without(raw: bytes, at: list[int] | None, copied: bool | None, window: int, layout: bool) -> tuple[int, int, bytes]:
+    """Words, removed words and the kept text, given the first words of the windows to remove, or
+    that the whole text is a copy."""
     if not at:
         words = raw.split()
+        if copied and len(words) >= window:
+            return len(words), len(words), b""
         return len(words), 0, raw if layout else b" ".join(words)
     spans = [m.span() for m in _WORD.finditer(raw)]
     edges = np.zeros(len(spans) + 1, np.int64)
@@ -133,23 +156,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool
     any other; other columns are left out. Ids are whole numbers.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
+    folder = fresh_dir(docs.sparkSession, "passages")
     text = F.coalesce(F.col(text_column_name), F.lit(""))
     keyed = docs.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.hash(text).alias("version"),  # tells rows that share an id but not a text apart
+        F.xxhash64(text).alias("version"),  # tells texts apart
         text.alias("text"),
     )
-    covered = _covered_windows(keyed, _repeated_windows(keyed, window), window)
+    copies = _copies(keyed)
+    copies.write.parquet(f"{folder}/copies")
+    copies = docs.sparkSession.read.parquet(f"{folder}/copies")
+    covered = _covered_windows(keyed, _repeated_windows(keyed, copies, folder, window), window)
+    removed = covered.withColumn("copied", F.lit(False)).union(copies.select("id", "version", F.lit(None).cast("array<int>"), F.lit(True)))
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(text_column(batch.column(1))):
-                rows = [_without(t, at, window, layout) for t, at in zip(texts.cast(pa.binary()).to_pylist(), batch.column(2).slice(first, len(texts)).to_pylist())]
+                rows = [_without(*row, window, layout) for row in zip(texts.cast(pa.binary()).to_pylist(), *(batch.column(c).slice(first, len(texts)).to_pylist() for c in (2, 3)))]
                 n_words, n_removed, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                     names=["id", "n_words", "n_removed", "kept"],
                 )
 
-    trimmed = keyed.join(covered, ["id", "version"], "left").select("id", "text", "at").mapInArrow(trim, "id long, n_words long, n_removed long, kept string")
+    trimmed = keyed.join(removed, ["id", "version"], "left").select("id", "text", "at", "copied").mapInArrow(trim, "id long, n_words long, n_removed long, kept string")
     return trimmed.select(F.when(F.col("id") != _LAST_ID, F.col("id")).cast(id_type).alias(id_column), "n_words", "n_removed", "kept")
