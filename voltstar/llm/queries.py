@@ -18,6 +18,7 @@ from voltstar.llm.secret_scan import scan_secrets
 from voltstar.llm.token_counts import count_tokens
 from voltstar.llm.token_files import read_token_files, write_token_files
 from voltstar.llm.vector_dedup import group_near_vectors
+from voltstar.llm.vector_search import search_vectors
 from voltstar.llm.vocabularies import tokenizer_path
 from voltstar.session import fresh_dir
 
@@ -95,3 +96,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return group_near_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return search_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
