@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltstar.llm.chunks import blocks, text_column
 from voltstar.llm.words import BLOCK_BYTES, complete_runs, run_hashes, word_hashes
@@ -146,14 +147,15 @@ def _without(raw: bytes, at: list[int] | None, copied: bool | None, window: int,
     return len(spans), int(gone.sum()), b"".join(out) + raw[reached:]
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool = False, id_column: str = "doc_id", text_column_name: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool = False, carry: list[str] | None = None, id_column: str = "doc_id", text_column_name: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_words``, ``n_removed`` and the ``kept`` text.
 
     Kept words are joined by one blank or, with ``layout``, keep the white space around them.
     Texts are compared whole and by exact bytes. Null texts have no words and an empty kept
     text; of copies of a document, the one with the smallest id stays; rows that repeat an id
     count as one document and never remove one another's text; null ids count as larger than
-    any other; other columns are left out. Ids are whole numbers.
+    any other. Columns named in ``carry`` come back in a struct ``carried``, where no name can
+    clash; others are left out. Ids are whole numbers.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     folder = fresh_dir(docs.sparkSession, "passages")
@@ -162,6 +164,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
         F.xxhash64(text).alias("version"),  # tells texts apart
         text.alias("text"),
+        F.struct(*(carry or [F.lit(None).cast("boolean").alias("nothing")])).alias("carried"),
     )
     copies = _copies(keyed)
     copies.write.parquet(f"{folder}/copies")
@@ -175,9 +178,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool
                 rows = [_without(*row, window, layout) for row in zip(texts.cast(pa.binary()).to_pylist(), *(batch.column(c).slice(first, len(texts)).to_pylist() for c in (2, 3)))]
                 n_words, n_removed, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                    names=["id", "n_words", "n_removed", "kept"],
+                    [batch.column(0).slice(first, len(texts)), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), batch.column(4).slice(first, len(texts))],
+                    names=["id", "n_words", "n_removed", "kept", "carried"],
                 )
 
-    trimmed = keyed.join(removed, ["id", "version"], "left").select("id", "text", "at", "copied").mapInArrow(trim, "id long, n_words long, n_removed long, kept string")
-    return trimmed.select(F.when(F.col("id") != _LAST_ID, F.col("id")).cast(id_type).alias(id_column), "n_words", "n_removed", "kept")
+    rows = keyed.join(removed, ["id", "version"], "left").select("id", "text", "at", "copied", "carried")
+    trimmed = rows.mapInArrow(trim, StructType.fromDDL("id long, n_words long, n_removed long, kept string").add(rows.schema["carried"]))
+    own_id = F.when(F.col("id") != _LAST_ID, F.col("id")).cast(id_type).alias(id_column)
+    return trimmed.select(own_id, "n_words", "n_removed", "kept", *(["carried"] if carry else []))

@@ -134,3 +134,15 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column_name: s
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(spans, span)], names=[id_column, "spans"])
 
     return docs.select(id_column, text_column_name).mapInArrow(scan, f"`{id_column}` {id_type}, spans array<struct<kind: string, start: long, end: long>>")
+
+
+def mask_documents(docs: DataFrame, text_column_name: str = "text") -> DataFrame:
+    """The same rows and columns with the secrets in the text column masked. Null texts stay null."""
+    place = docs.columns.index(text_column_name)
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if t is None else mask_secrets(t) for t in batch.column(place).to_pylist()]
+            yield batch.set_column(place, text_column_name, pa.array(texts, pa.string()))
+
+    return docs.mapInArrow(mask, docs.schema)
