@@ -31,6 +31,8 @@ SLOTS = 127
 slots in every order equally often, as full random permutations do."""
 BAND = 5
 N_BANDS = SLOTS // BAND
+BLOCK_ROWS = 256
+"""Documents of a posting list that one task compares at a time."""
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +120,44 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
     return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
+def _link_apart(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between components that share a posting list, as pairs of component ids.
+
+    What lies outside a list's largest component is checked against every member that it isn't
+    connected with. Both sides are cut into blocks that meet in a task each. A task returns a
+    link per document and component at most, never the pairs it looked at.
+    """
+    sizes = placed.groupBy("band", "component_id").agg(F.count("*").alias("n"))
+    lists = sizes.groupBy("band").agg(F.max_by("component_id", "n").alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
+    # Each member was checked against the head, so a list of two is done.
+    lists = lists.where("most < n AND n > 2").select("band", "largest", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("n_blocks"), F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).cast("int").alias("n_turns"))
+    member = placed.join(lists, "band").select("*", F.pmod(F.hash("id"), "n_blocks").alias("block"), F.pmod(F.xxhash64("id"), "n_turns").cast("int").alias("turn"))
+    inside = member.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("n_turns") - 1))).withColumn("outside", F.lit(False))
+    outside = member.where("component_id <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumn("outside", F.lit(True))
+
+    def check(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        shingles, starts = shingle_sets(text_column(group["text"]), size)
+        component, outer = group["component_id"].to_numpy(), group["outside"].to_numpy()
+        lengths = np.diff(starts)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        kept = ~outer[owner]
+        shared, owner = shingles[kept], owner[kept]
+        links = []
+        for i in np.flatnonzero(outer):
+            own = shingles[starts[i] : starts[i + 1]]
+            place = np.minimum(np.searchsorted(own, shared), len(own) - 1)
+            both = np.bincount(owner[own[place] == shared], minlength=len(lengths))
+            near = ~outer & (component != component[i]) & (100 * both >= percent * (lengths + len(own) - both))
+            links += [(int(component[i]), int(c)) for c in np.unique(component[near])]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    columns = ["band", "block", "turn", "id", "component_id", "outside"]
+    rows = inside.select(columns).union(outside.select(columns)).join(texts, "id")
+    return rows.groupBy("band", "block", "turn").applyInArrow(check, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column_name: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -147,21 +187,12 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     texts = stored(keyed.join(suspects, "id").dropDuplicates(["id"]), "texts")
 
     links = stored(_confirm(members.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), texts, shingle, percent), "links")
-    # Lists whose members are not all connected yet: what is outside a list's largest
-    # component is checked against everything that it isn't connected with.
     groups = connected_components(links)
     placed = stored(members.join(groups, "id", "left").select("band", "head", "id", F.coalesce("component_id", "id").alias("component_id")), "placed")
-    sizes = placed.groupBy("band", "component_id").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max_by("component_id", "n").alias("largest"), F.count("*").alias("n_components")).where("n_components > 1").drop("n_components")
-    open_lists = placed.join(largest, "band")
-    outside = open_lists.where("component_id <> largest").select("band", F.col("id").alias("x"), F.col("component_id").alias("x_component"))
-    unchecked = outside.join(open_lists, "band").where("component_id <> x_component AND x <> head AND id <> head AND (component_id = largest OR x < id)")
-    pairs = unchecked.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    more = stored(_confirm(pairs, texts, shingle, percent), "more-links")
+    more = stored(_link_apart(placed, texts, shingle, percent), "more-links")
     if not more.isEmpty():
-        between = more.join(groups.toDF("a", "a_component"), "a", "left").join(groups.toDF("b", "b_component"), "b", "left")
-        merged = connected_components(between.select(F.coalesce("a_component", "a"), F.coalesce("b_component", "b"))).toDF("component_id", "merged_id")
-        alone = more.select("a").union(more.select("b")).distinct().toDF("id").join(groups, "id", "left_anti")
+        merged = connected_components(more).toDF("component_id", "merged_id")
+        alone = more.select(F.col("a").alias("id")).union(more.select("b")).distinct().join(groups, "id", "left_anti")
         groups = groups.union(alone.select("id", "id")).join(merged, "component_id", "left").select("id", F.coalesce("merged_id", "component_id").alias("component_id"))
 
     component = sets.select("mark", "mark2", F.col("id").alias("set_id")).join(groups.toDF("set_id", "component_id"), "set_id", "left").select("mark", "mark2", F.coalesce("component_id", "set_id").alias("component_id"))
