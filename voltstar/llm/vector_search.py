@@ -212,7 +212,10 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colum
     turns = routed.join(blocks, "list").select("*", F.pmod(F.hash("id"), "n_turns").alias("turn"), F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"))
     left, right = (t.select("list", "part", "turn", "id", "vector").groupBy("list", "part", "turn") for t in (turns, parts))
     found = left.cogroup(right).applyInArrow(score, "query_id long, found array<struct<below: double, id: long>>")
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
+    # A vector found in several lists comes with the same score each time, so its copies are
+    # neighbours once sorted, and the first k * REPLICAS hits hold k different ones.
+    hits = F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k * REPLICAS)
+    best = found.groupBy("query_id").agg(F.slice(F.array_distinct(hits), 1, k).alias("found"))
     ranked = best.select("query_id", F.posexplode("found").alias("place", "hit"))
     id_type = vectors.schema[id_column].dataType.simpleString()
     return ranked.select(F.col("query_id").cast(id_type).alias("query_id"), (F.col("place") + 1).alias("rank"), F.col("hit.id").cast(id_type).alias(id_column), (-F.col("hit.below")).alias("score"))
