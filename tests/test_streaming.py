@@ -1,28 +1,20 @@
-"""Streaming outage load: any split into batches, late reports and restarts."""
+"""Incremental outage load: any split into batches, late reports, restarts and batch refreshes between."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from voltstar import schemas
 from voltstar.plans import jobs
 from voltstar.plans import load as L
+from voltstar.plans.outage_store import OutageStore
 from voltstar.session import fresh_dir
 from voltstar.sources.feeds import read_outage_log
 from voltstar.sources.warehouse import Warehouse
 from voltstar.streaming import outages as S
 
 
-def _split_log(spark, sf001, parts):
-    # The log is written as several files, newest reports first, so that
-    # later files carry older reports.
-    src = fresh_dir(spark, "outage-batches")
-    log = read_outage_log(spark, sf001)
-    ordered = log.withColumn("_part", F.pmod(F.xxhash64("outage_id", "logged_at"), F.lit(parts)))
-    for p in range(parts):
-        ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(src, f"batch-{p:02d}"))
-    return src
-
-
 def _fresh_warehouse(spark):
     wh = Warehouse(spark, fresh_dir(spark, "stream-warehouse"))
     L.create_warehouse(spark, wh)
@@ -30,22 +22,87 @@ def _fresh_warehouse(spark):
     return wh
 
 
+def _report(outage_id, day, disco="Eko DisCo", location="Feeder 1"):
+    """A made-up incident report, logged on the given day of June 2023."""
+    values = {
+        "outage_id": outage_id, "disco": disco, "affected_state": "Lagos", "start_datetime": "2023-05-01 10:00:00",
+        "end_datetime": "2023-05-01 12:00:00", "duration_hours": 2.0, "cause_category": "Transformer Fault", "severity": "High",
+        "customers_affected": 100 + day, "mwh_lost": 1.5, "response_time_hrs": 1.0, "fault_location": location, "resolved": True,
+        "logged_at": dt.datetime(2023, 6, day),
+    }
+    return tuple(values[c] for c in schemas.column_names(schemas.OUTAGE_LOG))
+
+
+def _log(spark, reports):
+    return spark.createDataFrame(reports, schemas.struct(schemas.OUTAGE_LOG))
+
+
+def _stream(spark, wh, reports, name, **options):
+    """Stream these reports from a new source with a new checkpoint."""
+    source = os.path.join(wh.root, f"_source_{name}")
+    _log(spark, reports).coalesce(1).write.parquet(source)
+    S.run_outage_stream(spark, source, wh, os.path.join(wh.root, f"_checkpoint_{name}"), **options)
+
+
+def _content(wh):
+    fact = {(r["outage_id"], r["customers_affected"]) for r in wh.read("fact_outages").collect()}
+    held = {r["outage_id"] for r in wh.spark.read.parquet(wh.path("outage_quarantine")).collect()}
+    return fact, held
+
+
 def test_split_stream_with_restart_equals_batch_refresh(spark, sf001):
-    src = _split_log(spark, sf001, 3)
+    source = fresh_dir(spark, "outage-batches")
+    log = read_outage_log(spark, sf001).withColumn("part", F.pmod(F.xxhash64("outage_id", "logged_at"), F.lit(3)))
+    for part in range(3):
+        log.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{source}/batch-{part}")
     wh = _fresh_warehouse(spark)
-    checkpoint = os.path.join(wh.root, "_checkpoint")
-    # First run sees only the first batch folder; the restart picks up the rest.
-    first = os.path.join(src, "batch-00")
-    merge = S.run_outage_stream(spark, first, wh, os.path.join(wh.root, "_checkpoint_first"), files_per_batch=1)
-    merge = S.run_outage_stream(spark, src + "/*", wh, checkpoint, files_per_batch=1)
-    merge = S.run_outage_stream(spark, src + "/*", wh, checkpoint, files_per_batch=1)
-    streamed = wh.read("fact_outages").drop("outage_key", "created_at")
-    batch = jobs.refresh_outage_warehouse(spark, sf001).drop("outage_key", "created_at")
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    keys = wh.read("fact_outages").agg(F.countDistinct("outage_key"), F.count("*")).first()
-    assert keys[0] == keys[1]
-    monthly = merge.monthly()
+    S.run_outage_stream(spark, f"{source}/batch-0", wh, os.path.join(wh.root, "_checkpoint_first"), rows_per_bucket=1000)
+    for _ in range(2):  # the second run finds nothing new
+        S.run_outage_stream(spark, f"{source}/*", wh, os.path.join(wh.root, "_checkpoint"), files_per_batch=1, rows_per_bucket=1000)
+    streamed = wh.read("fact_outages")
+    batch = jobs.refresh_outage_warehouse(spark, sf001)
+    drop = ("outage_key", "created_at")
+    assert streamed.drop(*drop).exceptAll(batch.drop(*drop)).isEmpty() and batch.drop(*drop).exceptAll(streamed.drop(*drop)).isEmpty()
+    n, distinct = streamed.agg(F.count("*"), F.countDistinct("outage_key")).first()
+    assert n == distinct
+    monthly = S.monthly_index(wh)
     view = jobs.vw_outage_saidi_saifi(spark, sf001).withColumn("year", F.col("year").cast("int"))
-    cols = ["year", "month_name", "disco_name", "total_outages", "total_saifi_events", "total_customers_affected"]
-    assert monthly.select(cols).exceptAll(view.select(cols)).count() == 0
-    assert view.select(cols).exceptAll(monthly.select(cols)).count() == 0
+    assert monthly.exceptAll(view).isEmpty() and view.exceptAll(monthly).isEmpty()
+
+
+def test_incidents_move_between_fact_and_quarantine(spark):
+    wh = _fresh_warehouse(spark)
+    _stream(spark, wh, [_report("A", 1), _report("B", 1, location="x" * 200), _report("C", 1)], "one")
+    assert _content(wh) == ({("A", 101), ("C", 101)}, {"B"})
+    _stream(spark, wh, [_report("A", 2, disco="Unknown"), _report("B", 2), _report("C", 2, location="x" * 200)], "two")
+    assert _content(wh) == ({("B", 102)}, {"C"})
+    _stream(spark, wh, [_report("A", 1), _report("B", 1), _report("D", 1)], "three")  # only D is new
+    assert _content(wh) == ({("B", 102), ("D", 101)}, {"C"})
+
+
+def test_stream_after_a_batch_refresh(spark):
+    wh = _fresh_warehouse(spark)
+    L.refresh_outage_warehouse(wh, _log(spark, [_report("A", 3), _report("B", 3)]))
+    _stream(spark, wh, [_report("A", 2), _report("B", 4), _report("C", 1)], "one")
+    assert _content(wh)[0] == {("A", 103), ("B", 104), ("C", 101)}
+    L.refresh_outage_warehouse(wh, _log(spark, [_report("C", 5)]))
+    assert _content(wh)[0] == {("C", 105)}
+
+
+def test_a_half_written_batch_is_written_again(spark):
+    wh = _fresh_warehouse(spark)
+    store = OutageStore(wh)
+    reports = L.current_outage_rows(_log(spark, [_report("A", 1), _report("B", 1)]), L.Dimensions.stored(wh))
+    staged = os.path.join(wh.root, "_staged")
+    store.merge(reports.where("outage_id = 'A'"), staged)
+    os.remove(os.path.join(staged.removeprefix("file:"), "_SUCCESS"))  # as if the write had stopped before its end
+    store.merge(reports, staged)
+    assert {i for i, _ in _content(wh)[0]} == {"A", "B"}
+
+
+def test_buckets_grow_with_the_number_of_incidents(spark):
+    wh = _fresh_warehouse(spark)
+    for day, n in ((1, 5), (2, 40)):
+        _stream(spark, wh, [_report(f"{day}-{i}", day) for i in range(n)], day, rows_per_bucket=5)
+    assert len(_content(wh)[0]) == 45
+    assert [r[0] for r in OutageStore(wh).current().select("n_buckets").distinct().collect()] == [9]

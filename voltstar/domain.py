@@ -32,10 +32,10 @@ DISCO_REGION: dict[str, str] = {name: region for name, region, _, _ in DISCOS}
 
 # Customer classes: (class name, voltage level, description, typical load kW).
 CUSTOMER_CLASSES: list[tuple[str, str, str, float]] = [
-    ("Residential_LV", "LV", "Residential customers on low voltage", 2.5),
-    ("Commercial_LV", "LV", "Commercial customers on low voltage", 15.0),
-    ("Industrial_HV", "HV", "Industrial customers on high voltage", 500.0),
-    ("Special_Load_HV", "HV", "Special loads e.g. telecom, govt, airports", 200.0),
+    ("Residential_LV", "LV", "Homes", 2.5),
+    ("Commercial_LV", "LV", "Shops and offices", 15.0),
+    ("Industrial_HV", "HV", "Factories with their own transformer", 500.0),
+    ("Special_Load_HV", "HV", "Large single sites such as airports", 200.0),
 ]
 
 # Customer class -> voltage level, on exact text.
@@ -43,11 +43,11 @@ CLASS_VOLTAGE: dict[str, str] = {name: volt for name, volt, _, _ in CUSTOMER_CLA
 
 # Tariff bands: (band name, committed minimum hours, maximum hours, description).
 TARIFF_BANDS: list[tuple[str, float, float, str]] = [
-    ("Band A", 20.0, 24.0, "Minimum 20 hours supply per day"),
-    ("Band B", 16.0, 20.0, "Minimum 16 hours supply per day"),
-    ("Band C", 12.0, 16.0, "Minimum 12 hours supply per day"),
-    ("Band D", 8.0, 12.0, "Minimum 8 hours supply per day"),
-    ("Band E", 0.0, 8.0, "Below 8 hours supply per day"),
+    ("Band A", 20.0, 24.0, "Supplied almost all day"),
+    ("Band B", 16.0, 20.0, "Supplied most of the day"),
+    ("Band C", 12.0, 16.0, "Supplied at least half the day"),
+    ("Band D", 8.0, 12.0, "Supplied at least a third of the day"),
+    ("Band E", 0.0, 8.0, "No committed supply"),
 ]
 
 # Right-closed hour bins used to label a return's band: (0,4] Band E, (4,8] Band D,
@@ -129,6 +129,9 @@ MONTH_NAMES = [
 ]
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
+# Length limits (characters) of the consumption and renewable facts' place names.
+PLACE_LENGTH_LIMITS: dict[str, int] = {"state": 40, "region": 30}
+
 # Length limits (in characters) of outage fact text columns.
 OUTAGE_LENGTH_LIMITS: dict[str, int] = {
     "outage_id": 20,

@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltstar.operators.joins import broadcast_if_small
-
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -137,7 +135,6 @@ def insert_if_absent(
     natural_key: str,
     key_col: str,
     order_by: list[str],
-    max_stored_rows: int = 10_000_000,
     small_batch_rows: int = 100_000,
     batch_rows: int | None = None,
 ) -> DataFrame:
@@ -149,15 +146,11 @@ def insert_if_absent(
 
     A batch of at most ``small_batch_rows`` unseen keys (checked, or known
     from ``batch_rows``) is numbered with one ordered window; a larger one with
-    the distributed key assignment.  The stored table is broadcast for the
-    anti-join only when it holds at most ``max_stored_rows`` rows.
+    the distributed key assignment.
     """
     fresh = first_per_key(incoming, natural_key, order_by)
-    summary = stored.agg(F.count("*").alias("n"), F.max(key_col).alias("top")).first()
-    stored_keys = stored.select(natural_key)
-    if summary["n"] <= max_stored_rows:
-        stored_keys = F.broadcast(stored_keys)
-    unseen = fresh.join(stored_keys, natural_key, "left_anti")
+    summary = stored.agg(F.max(key_col).alias("top")).first()
+    unseen = fresh.join(stored.select(natural_key), natural_key, "left_anti")
     start = int(summary["top"] or 0)
     # The batch order may use the incoming key column itself, so it is packed
     # before the key is replaced.

@@ -48,16 +48,6 @@ def dim_date(spark: SparkSession, start: str = domain.CALENDAR_START, end: str =
     )
 
 
-def date_key_of(date_col, start: str = domain.CALENDAR_START, end: str = domain.CALENDAR_END):
-    """The calendar key of a date column, or null outside ``start`` .. ``end``.
-
-    Equal to looking the date up in ``dim_date(start, end)``, without a join.
-    """
-    d = F.col(date_col) if isinstance(date_col, str) else date_col
-    lo, hi = F.to_date(F.lit(start)), F.to_date(F.lit(end))
-    return F.when(d.between(lo, hi), (F.datediff(d, lo) + 1).cast("int"))
-
-
 def _sql_literal(value) -> str:
     if value is None:
         return "NULL"
@@ -126,17 +116,6 @@ SEED_MEMBERS = (
 )
 
 
-def seed_members(spark: SparkSession) -> DataFrame:
-    """The seeded members of the class, band and technology dimensions, as one table."""
-    return seed_members_from(
-        {
-            "dim_customer_class": dim_customer_class(spark),
-            "dim_tariff_band": dim_tariff_band(spark),
-            "dim_renewable_type": dim_renewable_type(spark),
-        }
-    )
-
-
 def seed_members_from(tables: dict[str, DataFrame]) -> DataFrame:
     """Class, band and technology dimension rows stacked as (dimension, key_value, name, ...)."""
     classes = tables["dim_customer_class"].select(

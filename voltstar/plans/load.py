@@ -1,18 +1,18 @@
 """The load stage: dimensions, then the three facts, into a Parquet warehouse.
 
-Every fact load is: broadcast key lookups against the (small, bounded)
-dimensions, fact column selection, a filter on the required keys, typing to
-the warehouse's decimals, constraint gates, surrogate keys, and one write.
-Surrogate keys need two passes (row counts per partition, then the write).
-When every lookup is a broadcast join the fact's plan is narrow (a scan,
-projections and map-side joins), so each pass recomputes exactly the same
-partitions in the same order and nothing is materialised.  Otherwise, and
-for the outage refresh whose deduplication shuffles, the rows are first
-materialised with ``checkpoint()`` in the shared checkpoint folder.
+Every fact load is: key lookups against the (small) dimensions, fact column
+selection, a filter on the required keys, typing to the warehouse's decimals,
+constraint gates, surrogate keys, and one write.  Surrogate keys need two
+passes (row counts per partition, then the write), and Spark may cut the same
+input into other partitions for the second one, for instance when executors
+join or leave.  The typed rows are therefore sorted by date and stored once
+with ``checkpoint()`` in the shared checkpoint folder, and both passes read
+that copy.
 """
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar import domain, schemas
-from voltstar.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_key
-from voltstar.operators.keys import assign_surrogate_keys, insert_if_absent, keys_with_audit, latest_per_key, max_key
+from voltstar.operators.joins import lookup_key
+from voltstar.operators.keys import insert_if_absent, keys_with_audit, latest_per_key, max_key
 from voltstar.operators.quality import (
-    check_row_constraints,
     check_unique,
     conform_types,
     drop_unkeyed,
@@ -32,8 +31,9 @@ from voltstar.operators.quality import (
     unkeyed,
 )
 from voltstar.plans import dimensions as D
+from voltstar.plans.outage_store import OutageStore
 from voltstar.plans.transform import transform_outages
-from voltstar.sources.warehouse import VIEW_SQL, Warehouse
+from voltstar.sources.warehouse import Warehouse
 
 
 class LoadRejected(RuntimeError):
@@ -75,6 +75,9 @@ def fact_defaults() -> dict:
         "resolved": F.lit(False),
     }
 
+# Order of the rows within a fact's files.
+FACT_ORDER = ["date_key"]
+
 # Keys whose absence drops a row from each fact.
 REQUIRED_KEYS = {
     "consumption": ["date_key", "disco_key"],
@@ -106,11 +109,6 @@ class Dimensions:
         sizes = {r["t"]: r["n"] for r in counted.collect()}
         return cls(tables, sizes)
 
-    @property
-    def all_broadcast(self) -> bool:
-        """True when every dimension is small enough to broadcast, so key lookups never shuffle."""
-        return bool(self.sizes) and all(self.sizes.get(t, DEFAULT_BROADCAST_ROWS + 1) <= DEFAULT_BROADCAST_ROWS for t in self.tables)
-
     def key(self, df: DataFrame, table: str, left: str, natural: str, key: str) -> DataFrame:
         known = self.sizes.get(table) if self.sizes else None
         return lookup_key(df, self.tables[table], left, natural, key, known_rows=known)
@@ -168,13 +166,6 @@ def renewable_fact_rows(clean: DataFrame, dims: Dimensions) -> DataFrame:
 # --- constraint gates -----------------------------------------------------
 
 
-def outage_violations(rows: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """(rule violations, repeated or already stored ids) of typed outage rows."""
-    broken = check_row_constraints(rows, "outage_id", domain.OUTAGE_NOT_NULL, domain.OUTAGE_LENGTH_LIMITS)
-    repeated = check_unique(rows, "outage_id", stored)
-    return broken, repeated
-
-
 # --- fact loads -----------------------------------------------------------
 
 
@@ -184,7 +175,6 @@ def append_fact_rows(
     key_col: str,
     rows: DataFrame,
     mode: str = "append",
-    stable: bool = True,
     not_null: list[str] = (),
     rule_breaks=None,
 ) -> None:
@@ -192,8 +182,7 @@ def append_fact_rows(
 
     ``append`` matches columns by name and keeps stored rows, with keys after
     the stored maximum; ``overwrite`` replaces the table, keys from 1.
-    ``stable`` says that recomputing ``rows`` gives the same partitions in the
-    same order (a materialised or narrow plan); otherwise they are checkpointed.
+    Files are sorted by date, so a date filter skips most of each file.
 
     The pass that counts rows per partition also counts nulls in ``not_null``
     and evaluates every typed column, so an overflowing value or a null
@@ -205,7 +194,7 @@ def append_fact_rows(
     audit["typed"] = F.count_if(F.xxhash64(*[F.col(c) for c in rows.columns]) == F.lit(0))
     if rule_breaks is not None:
         audit["rule_breaks"] = F.count_if(rule_breaks)
-    keyed, totals = keys_with_audit(rows, key_col, start, order_by=[], materialize=not stable, audit=audit)
+    keyed, totals = keys_with_audit(rows, key_col, start, order_by=FACT_ORDER, audit=audit)
     nulls = {k[5:]: v for k, v in totals.items() if k.startswith("null_") and v}
     if nulls:
         raise LoadRejected(f"{table}: null NOT NULL measures {nulls}; nothing written")
@@ -221,22 +210,24 @@ def load_fact_consumption(warehouse: Warehouse, clean: DataFrame, dims: Dimensio
     """Load cleaned energy returns into ``fact_consumption``.
 
     Rows without a date or DisCo key are dropped; null class or band keys load.
-    On an overflowing value or a null NOT NULL measure nothing is written and
-    the load fails.
+    On an overflowing value, an over-long state or region or a null NOT NULL
+    measure nothing is written and the load fails.
     """
     dims = dims or Dimensions.stored(warehouse)
     rows = consumption_fact_rows(clean, dims)
-    append_fact_rows(
-        warehouse, "fact_consumption", "consumption_key", rows, mode, stable=dims.all_broadcast, not_null=CONSUMPTION_NOT_NULL
-    )
+    breaks = length_violation(domain.PLACE_LENGTH_LIMITS, rows.columns).isNotNull()
+    append_fact_rows(warehouse, "fact_consumption", "consumption_key", rows, mode, not_null=CONSUMPTION_NOT_NULL, rule_breaks=breaks)
 
 
 def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
     """Load cleaned outages into ``fact_outages``; the whole load is rejected on any violation.
 
     Violations: a NOT NULL or length rule, an outage_id repeated among the
-    kept rows, or (when appending) one already stored.
+    kept rows, or (when appending) one already stored.  A fact that a refresh
+    or a stream keeps current takes new reports only there.
     """
+    if mode == "append" and OutageStore(warehouse).current() is not None:
+        raise LoadRejected("fact_outages is kept by incident; add reports by a refresh or a stream")
     dims = dims or Dimensions.stored(warehouse)
     rows = outage_fact_rows(clean, dims)
     stored = warehouse.read("fact_outages") if mode == "append" and warehouse.exists("fact_outages") else None
@@ -246,18 +237,19 @@ def load_fact_outages(warehouse: Warehouse, clean: DataFrame, dims: Dimensions |
     breaks = length_violation(domain.OUTAGE_LENGTH_LIMITS, rows.columns).isNotNull()
     for c in domain.OUTAGE_NOT_NULL:
         breaks = breaks | F.col(c).isNull()
-    append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode, stable=dims.all_broadcast, rule_breaks=breaks)
+    append_fact_rows(warehouse, "fact_outages", "outage_key", rows, mode, rule_breaks=breaks)
 
 
 def load_fact_renewable(warehouse: Warehouse, clean: DataFrame, dims: Dimensions | None = None, mode: str = "append") -> None:
     """Load cleaned renewable returns into ``fact_renewable``.
 
     Rows without a date or technology key are dropped.  On an overflowing
-    value nothing is written and the load fails.
+    value or an over-long state nothing is written and the load fails.
     """
     dims = dims or Dimensions.stored(warehouse)
     rows = renewable_fact_rows(clean, dims)
-    append_fact_rows(warehouse, "fact_renewable", "renewable_key", rows, mode, stable=dims.all_broadcast)
+    breaks = length_violation(domain.PLACE_LENGTH_LIMITS, rows.columns).isNotNull()
+    append_fact_rows(warehouse, "fact_renewable", "renewable_key", rows, mode, rule_breaks=breaks)
 
 
 # --- outage refresh: latest report per incident, with a quarantine --------
@@ -268,19 +260,29 @@ def dedupe_outage_reports(log: DataFrame) -> DataFrame:
     return latest_per_key(log, "outage_id", "logged_at")
 
 
-def outage_rows_with_rule(clean: DataFrame, dims: Dimensions) -> DataFrame:
-    """Keyed, typed outage fact rows of cleaned reports, plus ``broken_rule``.
+def current_outage_rows(log: DataFrame, dims: Dimensions) -> DataFrame:
+    """The latest report of each incident as a typed fact row without its key.
 
-    ``broken_rule`` names the first length limit a row exceeds, or is null.
-    Rows without a date or DisCo key are dropped.
+    Adds ``logged_at``, ``broken_rule`` (the first length limit that the row
+    exceeds, or null) and ``status``: ``loaded``, ``quarantined`` for a broken
+    rule, or ``unkeyed`` without a date or DisCo key, which leaves only the id.
     """
-    rows = outage_fact_rows(clean, dims)
-    return rows.withColumn("broken_rule", length_violation(domain.OUTAGE_LENGTH_LIMITS, rows.columns))
+    keyed = outage_keys(transform_outages(dedupe_outage_reports(log)), dims)
+    complete = F.lit(True)
+    for key in REQUIRED_KEYS["outages"]:
+        complete = complete & F.col(key).isNotNull()
+    kept = keyed.select("outage_id", "logged_at", complete.alias("complete"), *[F.when(complete, F.col(c)).alias(c) for c in OUTAGE_FACT_COLUMNS if c != "outage_id"])
+    types = _fact_types(schemas.FACT_OUTAGES, ["outage_key", "created_at"])
+    rows = conform_types(kept, types | {c: kept.schema[c].dataType for c in ("logged_at", "complete")})
+    broken = F.when(F.col("complete"), length_violation(domain.OUTAGE_LENGTH_LIMITS, OUTAGE_FACT_COLUMNS))
+    status = F.when(~F.col("complete"), "unkeyed").when(F.col("broken_rule").isNotNull(), "quarantined").otherwise("loaded")
+    return rows.withColumn("broken_rule", broken).withColumn("status", status).drop("complete")
 
 
 def refresh_outage_rows(log: DataFrame, dims: Dimensions) -> DataFrame:
     """Outage fact rows (with ``broken_rule``) from a raw log: latest report per incident."""
-    return outage_rows_with_rule(transform_outages(dedupe_outage_reports(log)), dims)
+    rows = current_outage_rows(log, dims).where("status <> 'unkeyed'")
+    return rows.drop("logged_at", "status").withColumn("created_at", F.localtimestamp())
 
 
 def refresh_outage_warehouse(warehouse: Warehouse, log: DataFrame, dims: Dimensions | None = None) -> DataFrame:
@@ -289,18 +291,7 @@ def refresh_outage_warehouse(warehouse: Warehouse, log: DataFrame, dims: Dimensi
     Rows breaking a length limit go to ``outage_quarantine`` with the rule
     instead.  Returns the fact as written.
     """
-    dims = dims or Dimensions.stored(warehouse)
-    rows = refresh_outage_rows(log, dims).checkpoint(eager=True)
-    good = rows.where(F.col("broken_rule").isNull()).drop("broken_rule")
-    bad = rows.where(F.col("broken_rule").isNotNull())
-    keyed = assign_surrogate_keys(good, "outage_key", 0, materialize=False, order_by=["outage_id"])
-    # Both tables come from the same checkpointed rows, so they are written side by side.
-    _run_together(
-        [
-            lambda: bad.write.mode("overwrite").parquet(warehouse.path("outage_quarantine")),
-            lambda: warehouse.overwrite("fact_outages", keyed),
-        ]
-    )
+    OutageStore(warehouse).replace(current_outage_rows(log, dims or Dimensions.stored(warehouse)))
     return warehouse.read("fact_outages")
 
 
@@ -408,8 +399,7 @@ def merge_dimension(
     natural, key = _NATURAL_KEYS[table]
     stored = warehouse.read(table)
     fresh = insert_if_absent(stored, incoming, natural, key, order_by=order_by or [key], batch_rows=incoming_rows)
-    # Dimensions are small, so the new rows go out in one file.
-    warehouse.append(table, fresh.coalesce(1))
+    warehouse.append(table, fresh)
 
 
 SEEDED = ("dim_customer_class", "dim_tariff_band", "dim_renewable_type")
@@ -422,15 +412,28 @@ def _run_together(steps: list) -> None:
             future.result()
 
 
-def load_dimensions(spark: SparkSession, warehouse: Warehouse, tables: tuple[str, ...] = ("dim_disco", "dim_date")) -> None:
+STANDARD_CALENDAR = (domain.CALENDAR_START, domain.CALENDAR_END)
+
+
+def load_dimensions(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    tables: tuple[str, ...] = ("dim_disco", "dim_date"),
+    calendar: tuple[str, str] = STANDARD_CALENDAR,
+) -> None:
     """Insert the standard rows of the listed dimensions that are not yet stored.
 
+    ``calendar`` is the first and last day of the calendar dimension.  A wider
+    range than the stored one adds its days after the stored keys.
+
     The seeded dimensions (classes, bands, technologies) are loaded by
     ``create_warehouse``.
     """
     _run_together(
         [
-            lambda t=t: merge_dimension(spark, warehouse, t, D.DIMENSIONS[t](spark), incoming_rows=D.dimension_rows(t))
+            lambda t=t: merge_dimension(
+                spark, warehouse, t, D.dim_date(spark, *calendar) if t == "dim_date" else D.DIMENSIONS[t](spark), incoming_rows=D.dimension_rows(t, *calendar)
+            )
             for t in tables
         ]
     )
@@ -441,9 +444,13 @@ def run_load(
     warehouse: Warehouse,
     clean: dict[str, DataFrame],
     mode: str = "append",
+    calendar: tuple[str, str] = STANDARD_CALENDAR,
 ) -> DataFrame:
     """Create the warehouse, load the dimensions, then the three facts.
 
+    Rows dated outside ``calendar`` (first and last day) get no date key and
+    are dropped.
+
     No transaction spans tables: a failing fact load leaves the earlier tables
     loaded and writes nothing to its own table.  With ``mode='overwrite'`` the
     facts replace earlier contents (a failed one is left empty), so a rerun on
@@ -451,7 +458,7 @@ def run_load(
     (table_name, row_count, status).
     """
     create_warehouse(spark, warehouse)
-    load_dimensions(spark, warehouse)
+    load_dimensions(spark, warehouse, calendar=calendar)
     dims = Dimensions.stored(warehouse)
     status = {t: "loaded" for t in D.DIMENSIONS}
     loads = [
@@ -490,9 +497,6 @@ def reload_warehouse(spark: SparkSession, warehouse: Warehouse, clean: dict[str,
 
 
 def _is_load_failure(err: Exception) -> bool:
-    # Constraint gates raise LoadRejected; overflow and raise_error surface as
-    # Spark errors from the executors.
-    if isinstance(err, LoadRejected):
-        return True
-    text = str(err)
-    return any(tag in text for tag in ("NUMERIC_VALUE_OUT_OF_RANGE", "out of range", "USER_RAISED_EXCEPTION", "CAST_OVERFLOW"))
+    # Constraint gates raise LoadRejected; a value that doesn't fit its column
+    # surfaces as a Spark error, whose text names its condition in brackets.
+    return isinstance(err, LoadRejected) or bool(re.search(r"\[(NUMERIC_VALUE_OUT_OF_RANGE|USER_RAISED_EXCEPTION|CAST_OVERFLOW)\b", str(err)))

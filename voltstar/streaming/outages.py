@@ -1,58 +1,32 @@
 """Incremental outage loading with Structured Streaming.
 
-The outage log is read as a file stream.  Each micro-batch is merged into the
-warehouse by ``outage_id`` in ``foreachBatch``: a report replaces the stored
-one only when it was logged later (an equal or older one changes nothing), so
-late reports are never dropped and the order of arrival does not matter.
-
-State lives in tables, not in the streaming state store:
-
-* ``outage_current`` holds the latest report of every incident seen, enriched,
-  typed and keyed, with its status (``loaded``, ``quarantined`` or
-  ``unkeyed``).  It is partitioned by a hash bucket of ``outage_id``, so a
-  batch rewrites only the buckets its ids fall in (dynamic partition
-  overwrite), never the whole table.
-* ``fact_outages`` and ``outage_quarantine`` are rewritten for the same buckets
-  from the merged rows.
-* ``outage_monthly/v=<epoch>`` is the monthly index after each batch: the
-  previous version plus the batch's change (new contribution of each touched
-  incident minus its old one), so late and restated reports move between
-  months correctly.  The change of each epoch is saved before anything else
-  is written, so a replayed epoch (after a stop or a lost executor) applies
-  the same change once: every step is an idempotent overwrite keyed by epoch.
+The outage log is read as a file stream, and each micro-batch is merged into
+the warehouse's outage tables by ``outage_id``: a report replaces the stored
+one only when it was logged later, so late reports are never dropped and the
+order of arrival makes no difference.  State lives in tables, not in the
+streaming state store (see ``voltstar.plans.outage_store``), and the monthly
+index is a view over the fact, current after every batch.
+
+A batch is saved under the stream's own id before any table changes.  A batch
+that runs again after a stop or a lost executor finds that copy and writes the
+same rows once more.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltstar import schemas
-from voltstar.operators.keys import assign_surrogate_keys, latest_per_key
-from voltstar.plans.load import Dimensions, outage_rows_with_rule
-from voltstar.plans.transform import transform_outages
+from voltstar.plans import load as L
+from voltstar.plans.outage_store import ROWS_PER_BUCKET, OutageStore
+from voltstar.session import fresh_dir
+from voltstar.sources.feeds import table_path
 from voltstar.sources.warehouse import Warehouse
 
-DEFAULT_BUCKETS = 64
-
-FACT_COLUMNS = schemas.column_names(schemas.FACT_OUTAGES)
-
-# Sums and non-null counts kept per (year, month, DisCo); means are derived.
-_MONTHLY_KEYS = ["year", "month_name", "disco_name", "region"]
-_MONTHLY_MEASURES = {
-    "total_outages": None,
-    "saidi": "saidi_minutes",
-    "saifi": "saifi_events",
-    "duration": "duration_hours",
-    "customers": "customers_affected",
-    "mwh": "mwh_lost",
-    "response": "response_time_hrs",
-}
-
 
 def stream_path(table_path: str) -> str:
     """A path a file stream source accepts for a Parquet table.
@@ -74,221 +48,9 @@ def read_outage_stream(spark: SparkSession, table_path: str, files_per_batch: in
     return reader.parquet(stream_path(table_path))
 
 
-class OutageMerge:
-    """``foreachBatch`` handler that upserts outage reports into a warehouse."""
-
-    def __init__(self, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS):
-        self.warehouse = warehouse
-        self.buckets = buckets
-        self.state_dir = os.path.join(warehouse.root, "_outage_stream")
-
-    # --- paths ---------------------------------------------------------
-
-    def _p(self, *parts: str) -> str:
-        return os.path.join(self.state_dir, *parts)
-
-    @property
-    def current_path(self) -> str:
-        return self.warehouse.path("outage_current")
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.warehouse.spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
-
-    # --- merge ---------------------------------------------------------
-
-    def _bucket(self, col: str = "outage_id"):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _enrich(self, batch: DataFrame, epoch: int, dims: Dimensions) -> DataFrame:
-        latest = latest_per_key(batch, "outage_id", "logged_at")
-        logged = latest.select("outage_id", "logged_at")
-        enriched = transform_outages(latest)
-        keyed = dims.key(enriched.withColumn("_start_date", F.to_date("start_datetime")), "dim_date", "_start_date", "full_date", "date_key")
-        keyed = dims.key(keyed.drop("_start_date"), "dim_disco", "disco", "disco_name", "disco_key")
-        unkeyed_ids = keyed.where(F.col("date_key").isNull() | F.col("disco_key").isNull()).select("outage_id")
-        rows = outage_rows_with_rule(enriched, dims)
-        loaded = rows.withColumn(
-            "status", F.when(F.col("broken_rule").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
-        )
-        # Reports without a date or DisCo key load nowhere but still count as
-        # the incident's latest report.
-        empty_cols = {c: F.lit(None).cast(loaded.schema[c].dataType) for c in loaded.columns if c != "outage_id"}
-        unkeyed_rows = unkeyed_ids.withColumns(empty_cols).withColumn("status", F.lit("unkeyed"))
-        both = loaded.unionByName(unkeyed_rows.select(loaded.columns))
-        return (
-            both.drop("created_at")
-            .join(logged, "outage_id")
-            .withColumns({"_epoch": F.lit(epoch).cast("bigint"), "bucket": self._bucket(), "outage_key": F.lit(None).cast("bigint")})
-        )
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        wh = self.warehouse
-        dims = Dimensions.stored(wh)
-        staged_path = self._p("staged", f"epoch={epoch}")
-        delta_path = self._p("delta", f"epoch={epoch}")
-        # The change is saved before the merged rows, and the stored tables are
-        # only touched after both: a replay of this epoch finds the same inputs.
-        if not self._exists(staged_path):
-            incoming = self._enrich(batch, epoch, dims).checkpoint(eager=True)
-            buckets = [r[0] for r in incoming.select("bucket").distinct().collect()]
-            stored = self._stored(buckets)
-            candidates = incoming.unionByName(stored.select(incoming.columns)) if stored is not None else incoming
-            # Later logged_at wins; on a tie the earlier epoch (the stored row) stays.
-            ranked = candidates.withColumn("_rank", F.struct(F.col("logged_at"), -F.col("_epoch")))
-            winner = Window.partitionBy("outage_id")
-            merged = (
-                ranked.withColumn("_best", F.max("_rank").over(winner))
-                .where(F.col("_rank") == F.col("_best"))
-                .dropDuplicates(["outage_id"])
-                .drop("_rank", "_best")
-            )
-            merged = self._keep_keys(merged, stored).checkpoint(eager=True)
-            changed = incoming.select("outage_id")
-            # The change must be saved before the merged rows (their presence
-            # marks the epoch as staged), so these two stay in order.
-            self._delta(stored, merged, changed).write.mode("overwrite").parquet(delta_path)
-            merged.write.mode("overwrite").parquet(staged_path)
-        self._apply(spark.read.parquet(staged_path))
-        self._apply_monthly(epoch, spark.read.parquet(delta_path))
-
-    def _stored(self, buckets: list[int]) -> DataFrame | None:
-        if not buckets or not self._exists(self.current_path):
-            return None
-        return self.warehouse.spark.read.parquet(self.current_path).where(F.col("bucket").isin(buckets))
-
-    def _keep_keys(self, merged: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """Loaded rows keep their stored key; newly loaded ones get keys after the maximum."""
-        if stored is not None:
-            old = stored.where(F.col("status") == "loaded").select("outage_id", F.col("outage_key").alias("_old_key"))
-            merged = merged.join(old, "outage_id", "left")
-        else:
-            merged = merged.withColumn("_old_key", F.lit(None).cast("bigint"))
-        loaded = F.col("status") == "loaded"
-        merged = merged.withColumn("outage_key", F.when(loaded, F.col("_old_key"))).drop("_old_key")
-        fresh = merged.where(loaded & F.col("outage_key").isNull())
-        rest = merged.where(~loaded | F.col("outage_key").isNotNull())
-        start = self._max_key()
-        keyed = assign_surrogate_keys(fresh.drop("outage_key"), "outage_key", start, order_by=["outage_id"])
-        return rest.unionByName(keyed.select(rest.columns))
-
-    def _max_key(self) -> int:
-        if not self._exists(self.current_path):
-            return 0
-        value = self.warehouse.spark.read.parquet(self.current_path).agg(F.max("outage_key")).first()[0]
-        return int(value or 0)
-
-    def _apply(self, staged: DataFrame) -> None:
-        wh = self.warehouse
-        dynamic = {"partitionOverwriteMode": "dynamic"}
-        # One task per touched bucket writes that bucket's files; ``buckets``
-        # should be sized so that a bucket of the state fits one task.
-        staged = staged.repartition("bucket")
-        fact = staged.where(F.col("status") == "loaded").withColumn("created_at", F.localtimestamp())
-        quarantine = staged.where(F.col("status") == "quarantined")
-        targets = [
-            (staged, self.current_path),
-            (fact.select(*FACT_COLUMNS, "bucket"), wh.path("fact_outages")),
-            (quarantine, wh.path("outage_quarantine")),
-        ]
-        # The three tables are independent replacements of the same buckets,
-        # each repeatable on replay, so they are written side by side.
-        with ThreadPoolExecutor(max_workers=len(targets)) as pool:
-            writes = [
-                pool.submit(lambda df=df, path=path: df.write.mode("overwrite").options(**dynamic).partitionBy("bucket").parquet(path))
-                for df, path in targets
-            ]
-            for w in writes:
-                w.result()
-
-    # --- monthly index -------------------------------------------------
-
-    def _contributions(self, rows: DataFrame, sign: int) -> DataFrame:
-        dims = Dimensions.stored(self.warehouse).tables
-        dates = F.broadcast(dims["dim_date"].select("date_key", "year", "month_name"))
-        discos = F.broadcast(dims["dim_disco"].select("disco_key", "disco_name", "region"))
-        joined = rows.where(F.col("status") == "loaded").join(dates, "date_key").join(discos, "disco_key")
-        cols = [F.lit(sign).cast("bigint").alias("n_total_outages")]
-        for name, src in _MONTHLY_MEASURES.items():
-            if src is None:
-                continue
-            cols.append((F.lit(sign) * F.col(src).cast("decimal(20,2)")).alias(f"s_{name}"))
-            cols.append(F.when(F.col(src).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias(f"n_{name}"))
-        return joined.select(*_MONTHLY_KEYS, *cols)
-
-    def _delta(self, stored: DataFrame | None, merged: DataFrame, changed: DataFrame) -> DataFrame:
-        """Change of the monthly index: new minus old contribution of the batch's incidents."""
-        plus = self._contributions(merged.join(changed, "outage_id", "left_semi"), 1)
-        if stored is None:
-            both = plus
-        else:
-            both = plus.unionByName(self._contributions(stored.join(changed, "outage_id", "left_semi"), -1))
-        sums = [F.sum(c).alias(c) for c in both.columns if c not in _MONTHLY_KEYS]
-        return both.groupBy(*_MONTHLY_KEYS).agg(*sums)
-
-    @property
-    def monthly_path(self) -> str:
-        return self._p("monthly")
-
-    def _latest_version(self, before: int | None = None) -> int | None:
-        if not self._exists(self.monthly_path):
-            return None
-        versions = self.warehouse.spark.read.parquet(self.monthly_path).select("v")
-        if before is not None:
-            versions = versions.where(F.col("v") < before)
-        return versions.agg(F.max("v")).first()[0]
-
-    def _apply_monthly(self, epoch: int, delta: DataFrame) -> None:
-        """Write version ``epoch`` of the index: the latest earlier version plus this change.
-
-        Recomputing a version gives the same rows, so a replayed epoch is harmless.
-        """
-        spark = delta.sparkSession
-        prev = self._latest_version(before=epoch)
-        if prev is not None:
-            base = spark.read.parquet(self.monthly_path).where(F.col("v") == prev).drop("v")
-            both = base.unionByName(delta)
-        else:
-            both = delta
-        sums = [F.sum(c).alias(c) for c in both.columns if c not in _MONTHLY_KEYS]
-        state = both.groupBy(*_MONTHLY_KEYS).agg(*sums).withColumn("v", F.lit(epoch).cast("bigint"))
-        (
-            state.coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("v")
-            .parquet(self.monthly_path)
-        )
-
-    def monthly(self) -> DataFrame:
-        """The current monthly outage index per DisCo (one row per year, month and DisCo)."""
-        spark = self.warehouse.spark
-        latest = self._latest_version()
-        state = spark.read.parquet(self.monthly_path).where(F.col("v") == latest).where(F.col("n_total_outages") > 0)
-
-        def total(name: str, cast: str):
-            return F.when(F.col(f"n_{name}") > 0, F.col(f"s_{name}")).cast(cast)
-
-        def mean(name: str):
-            return F.try_divide(F.col(f"s_{name}").cast("double"), F.when(F.col(f"n_{name}") > 0, F.col(f"n_{name}")))
-
-        return state.select(
-            F.col("year").cast("int").alias("year"),
-            "month_name",
-            "disco_name",
-            "region",
-            F.col("n_total_outages").cast("bigint").alias("total_outages"),
-            total("saidi", "double").alias("total_saidi_minutes"),
-            total("saifi", "bigint").alias("total_saifi_events"),
-            mean("duration").alias("avg_duration_hours"),
-            total("customers", "bigint").alias("total_customers_affected"),
-            total("mwh", "double").alias("total_mwh_lost"),
-            mean("response").alias("avg_response_time_hrs"),
-        )
+def monthly_index(warehouse: Warehouse) -> DataFrame:
+    """The current monthly outage index per DisCo (one row per year, month and DisCo)."""
+    return warehouse.view("vw_outage_saidi_saifi").withColumn("year", F.col("year").cast("int"))
 
 
 def run_outage_stream(
@@ -297,14 +59,22 @@ def run_outage_stream(
     warehouse: Warehouse,
     checkpoint_path: str,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> OutageMerge:
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> None:
     """Process every report available under ``source_path`` and stop.
 
     Restarting with the same ``checkpoint_path`` resumes after the last
-    committed batch.  Returns the merge handler, whose tables are current.
+    committed batch; a new one reads the source from its start, which changes
+    nothing that is already stored.
     """
-    merge = OutageMerge(warehouse, buckets)
+    store = OutageStore(warehouse, rows_per_bucket)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        # Spark names each stream in its checkpoint, and counts batches anew in every one.
+        stream = json.loads(spark.read.text(os.path.join(checkpoint_path, "metadata")).head()[0])["id"]
+        reports = L.current_outage_rows(batch, L.Dimensions.stored(warehouse))
+        store.merge(reports, os.path.join(warehouse.root, "_outage_stream", stream, f"epoch={epoch}"))
+
     query = (
         read_outage_stream(spark, source_path, files_per_batch)
         .writeStream.foreachBatch(merge)
@@ -313,28 +83,21 @@ def run_outage_stream(
         .start()
     )
     query.awaitTermination()
-    return merge
-
 
-def _stream_into_fresh_warehouse(spark: SparkSession, data_dir: str) -> OutageMerge:
-    from voltstar.plans import load as L
-    from voltstar.session import fresh_dir
-    from voltstar.sources.feeds import table_path
 
+def _stream_into_fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     wh = Warehouse(spark, fresh_dir(spark, "outage-stream"))
     L.create_warehouse(spark, wh)
     L.load_dimensions(spark, wh)
-    checkpoint = os.path.join(wh.root, "_checkpoint")
-    return run_outage_stream(spark, table_path(data_dir, "outage_log"), wh, checkpoint)
+    run_outage_stream(spark, table_path(data_dir, "outage_log"), wh, os.path.join(wh.root, "_checkpoint"))
+    return wh
 
 
 def incremental_outage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the outage log into a fresh warehouse's outage fact; the fact afterwards."""
-    merge = _stream_into_fresh_warehouse(spark, data_dir)
-    return merge.warehouse.read("fact_outages")
+    return _stream_into_fresh_warehouse(spark, data_dir).read("fact_outages")
 
 
 def outage_stream_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the outage log and keep the monthly outage index; the index afterwards."""
-    merge = _stream_into_fresh_warehouse(spark, data_dir)
-    return merge.monthly()
+    return monthly_index(_stream_into_fresh_warehouse(spark, data_dir))
