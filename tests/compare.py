@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, float) and math.isnan(v):
-        return None
+        return "NaN"  # a value of its own, unlike null
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

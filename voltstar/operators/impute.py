@@ -80,16 +80,11 @@ def exact_medians(
 
     counts: dict[str, int] = {}
     seeds: dict[str, tuple[float, float]] = {}
-    fetch: set[str] = set()
     for i, c in enumerate(columns):
         n = counts[c] = stats[f"n{i}"]
         if n and stats[f"q{i}"] is not None:
             seeds[c] = (stats[f"q{i}"][0], stats[f"q{i}"][1])
-            # The sketch's rank error is at most n / accuracy, which bounds how
-            # many values can lie between the two quantiles.
-            if (2 * sketch_margin + 4.0 / sketch_accuracy) * n + 2 <= collect_limit:
-                fetch.add(c)
-    checked, fetched = _check_seeds(vals, seeds, fetch)
+    checked = _check_seeds(vals, seeds)
 
     searches: list[_Search] = []
     for i, c in enumerate(columns):
@@ -104,11 +99,6 @@ def exact_medians(
                 searches.append(_Search(c, rank, stats[f"lo{i}"], stats[f"hi{i}"], 0, n))
 
     found: dict[tuple[str, int], float] = {}
-    for s in searches:
-        values = fetched.get(s.column)
-        if values is not None and len(values) == s.inside and (s.lo, s.hi) == checked[s.column][:2]:
-            found[(s.column, s.rank)] = values[s.rank - s.below]
-    searches = [s for s in searches if (s.column, s.rank) not in found]
     while searches:
         pending = []
         for s in searches:
@@ -133,27 +123,19 @@ def exact_medians(
     return result
 
 
-def _check_seeds(
-    vals: DataFrame, seeds: dict[str, tuple[float, float]], fetch: set[str]
-) -> tuple[dict[str, tuple[float, float, int, int]], dict[str, list[float]]]:
+def _check_seeds(vals: DataFrame, seeds: dict[str, tuple[float, float]]) -> dict[str, tuple[float, float, int, int]]:
     """Exact counts below and within each sketch interval, in one aggregate.
 
-    Returns (lo, hi, values below lo, values within [lo, hi]) per column, and,
-    for the columns in ``fetch`` (whose intervals are provably small), the
-    sorted values within the interval.
+    Returns (lo, hi, values below lo, values within [lo, hi]) per column.
     """
     if not seeds:
-        return {}, {}
+        return {}
     aggs = []
     for i, (c, (lo, hi)) in enumerate(seeds.items()):
         v = F.col(c)
         aggs += [F.count_if(v < F.lit(lo)).alias(f"b{i}"), F.count_if(v.between(lo, hi)).alias(f"w{i}")]
-        if c in fetch:
-            aggs.append(F.collect_list(F.when(v.between(lo, hi), v)).alias(f"v{i}"))
     row = vals.agg(*aggs).first()
-    checked = {c: (lo, hi, row[f"b{i}"], row[f"w{i}"]) for i, (c, (lo, hi)) in enumerate(seeds.items())}
-    fetched = {c: sorted(row[f"v{i}"]) for i, c in enumerate(seeds) if c in fetch}
-    return checked, fetched
+    return {c: (lo, hi, row[f"b{i}"], row[f"w{i}"]) for i, (c, (lo, hi)) in enumerate(seeds.items())}
 
 
 def _interval_groups(searches: list[_Search]) -> dict[tuple[str, float, float], list[_Search]]:

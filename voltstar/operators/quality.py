@@ -207,20 +207,14 @@ def check_foreign_keys(
     """Non-null values with no dimension row: (row_ref, column_name, value as text).
 
     ``checks`` holds (column, dimension, dimension column).  Matching is exact.
-    Each dimension is broadcast when its size is within ``max_dimension_rows``.
+    All columns are looked up in one pass over ``df``; each dimension is
+    broadcast when its size is within ``max_dimension_rows``.
     """
-    parts = []
-    for column, dim, dim_col in checks:
-        keys = broadcast_if_small(dim.select(F.col(dim_col).alias("_k")).distinct(), max_dimension_rows)
-        missing = df.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_k"), "left_anti")
-        parts.append(
-            missing.select(
-                F.col(row_ref),
-                F.lit(column).alias("column_name"),
-                F.col(column).cast("string").alias("value"),
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    found = df.select(row_ref, *[column for column, _, _ in checks])
+    misses = []
+    for i, (column, dim, dim_col) in enumerate(checks):
+        keys = broadcast_if_small(dim.select(F.col(dim_col).alias(f"_k{i}")).distinct(), max_dimension_rows)
+        found = found.join(keys, F.col(column) == F.col(f"_k{i}"), "left")
+        miss = F.struct(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
+        misses.append(F.when(F.col(column).isNotNull() & F.col(f"_k{i}").isNull(), miss))
+    return found.select(row_ref, F.inline(F.array_compact(F.array(*misses))))

@@ -66,9 +66,9 @@ def _dims(spark) -> L.Dimensions:
     return L.Dimensions.standard(spark)
 
 
-def _consumption_fact(spark, data_dir, dims=None) -> DataFrame:
+def _consumption_fact(spark, data_dir, dims=None, impute=None) -> DataFrame:
     dims = dims or _dims(spark)
-    return L.consumption_fact_rows(T.transform_consumption(_energy(spark, data_dir)), dims)
+    return L.consumption_fact_rows(T.transform_consumption(_energy(spark, data_dir), impute=impute), dims)
 
 
 def _outage_fact(spark, data_dir, dims=None) -> DataFrame:
@@ -288,13 +288,15 @@ def transform_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surrogate keys of each cleaned return; a miss gives null, no row dropped."""
-    keyed = L.consumption_keys(T.transform_consumption(_energy(spark, data_dir)), _dims(spark))
+    clean = T.transform_consumption(_energy(spark, data_dir), impute=["hours_of_supply"])
+    keyed = L.consumption_keys(clean, _dims(spark))
     return keyed.select("return_id", "date_key", "disco_key", "class_key", "band_key")
 
 
 def drop_unkeyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed returns that have both a date and a DisCo key."""
-    keyed = L.consumption_keys(T.transform_consumption(_energy(spark, data_dir)), _dims(spark))
+    clean = T.transform_consumption(_energy(spark, data_dir), impute=["hours_of_supply"])
+    keyed = L.consumption_keys(clean, _dims(spark))
     return keep_keyed(keyed, L.REQUIRED_KEYS["consumption"]).select("return_id", "date_key", "disco_key", "class_key", "band_key")
 
 
@@ -320,7 +322,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned return values with no dimension row."""
-    clean = T.transform_consumption(_energy(spark, data_dir))
+    clean = T.transform_consumption(_energy(spark, data_dir), impute=["hours_of_supply"])
     dims = _dims(spark).tables
     checks = [
         ("record_date", dims["dim_date"], "full_date"),
@@ -335,7 +337,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed read, cleaned and keyed for loading."""
     raw = {"consumption": _energy(spark, data_dir), "outages": _outages(spark, data_dir), "renewable": _renewable(spark, data_dir)}
     clean = {
-        "consumption": T.transform_consumption(raw["consumption"]),
+        "consumption": T.transform_consumption(raw["consumption"], impute=[]),
         "outages": T.transform_outages(raw["outages"]),
         "renewable": T.transform_renewable(raw["renewable"]),
     }
@@ -343,15 +345,18 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows the fact loads drop for a missing date or entity key."""
-    clean = _clean(spark, data_dir)
-    return L.load_rejects(clean["consumption"], clean["outages"], clean["renewable"], _dims(spark))
+    """Cleaned rows the fact loads drop for a missing date or entity key, stored as a table."""
+    consumption = T.transform_consumption(_energy(spark, data_dir), impute=[])  # neither key depends on a filled value
+    outages, renewable = T.transform_outages(_outages(spark, data_dir)), T.transform_renewable(_renewable(spark, data_dir))
+    path = f"{fresh_dir(spark, 'warehouse')}/load_rejects"
+    L.load_rejects(consumption, outages, renewable, _dims(spark)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys 1..N for the latest report of each incident, repeatable for the same input."""
     latest = L.dedupe_outage_reports(_outages(spark, data_dir))
-    keyed = assign_surrogate_keys(latest, "outage_key", 0, order_by=["outage_id"])
+    keyed = assign_surrogate_keys(latest, "outage_key", 0, order_by=["outage_id"], global_order=True)
     return keyed.select("outage_id", "outage_key")
 
 
@@ -382,19 +387,20 @@ def vw_renewable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def disco_year_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """DisCo by year matrix of mean loss rate."""
     dims = _dims(spark).tables
-    return R.disco_year_heatmap(_consumption_fact(spark, data_dir), dims["dim_date"], dims["dim_disco"])
+    return R.disco_year_heatmap(_consumption_fact(spark, data_dir, impute=["loss_rate_pct"]), dims["dim_date"], dims["dim_disco"])
 
 
 def atc_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and year: stored and combined ATC&C loss, and its change."""
     dims = _dims(spark).tables
-    return R.atc_loss_trend(_consumption_fact(spark, data_dir), dims["dim_date"], dims["dim_disco"])
+    used = ["loss_rate_pct", "energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions", "collection_efficiency_pct"]
+    return R.atc_loss_trend(_consumption_fact(spark, data_dir, impute=used), dims["dim_date"], dims["dim_disco"])
 
 
 def reliability_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """SAIDI and SAIFI per DisCo and year."""
     dims = _dims(spark)
-    return R.reliability_indices(spark, _outage_fact(spark, data_dir, dims), _consumption_fact(spark, data_dir, dims), dims.tables)
+    return R.reliability_indices(spark, _outage_fact(spark, data_dir, dims), _consumption_fact(spark, data_dir, dims, impute=["customer_count"]), dims.tables)
 
 
 def renewable_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,13 +412,14 @@ def renewable_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def collection_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collection rate per tariff band."""
     dims = _dims(spark).tables
-    return R.collection_by_band(_consumption_fact(spark, data_dir), dims["dim_tariff_band"])
+    used = ["hours_of_supply", "revenue_ngn_millions", "collection_efficiency_pct"]
+    return R.collection_by_band(_consumption_fact(spark, data_dir, impute=used), dims["dim_tariff_band"])
 
 
 def band_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply-hours compliance per DisCo and band."""
     dims = _dims(spark).tables
-    return R.band_compliance(_consumption_fact(spark, data_dir), dims["dim_disco"], dims["dim_tariff_band"])
+    return R.band_compliance(_consumption_fact(spark, data_dir, impute=["hours_of_supply"]), dims["dim_disco"], dims["dim_tariff_band"])
 
 
 # --- jobs that write ------------------------------------------------------
@@ -435,8 +442,9 @@ def _cleaned_outputs(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create an empty warehouse with seeds and views; its objects and column counts."""
+    """Create whatever a loaded warehouse lacks and replace its views; its objects and column counts."""
     wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    L.run_load(spark, wh, _clean(spark, data_dir))
     return L.create_warehouse(spark, wh)
 
 
@@ -446,59 +454,55 @@ def run_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.run_load(spark, wh, _cleaned_outputs(spark, data_dir))
 
 
-def _loaded_warehouse(spark, data_dir) -> Warehouse:
+def _warehouse_with(spark, data_dir, consumption=False, renewable=False) -> Warehouse:
+    """A fresh warehouse with its dimensions and the facts asked for."""
     wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    L.run_load(spark, wh, _clean(spark, data_dir)).collect()
+    L.create_warehouse(spark, wh)
+    L.load_dimensions(spark, wh)
+    if consumption:
+        L.load_fact_consumption(wh, T.transform_consumption(_energy(spark, data_dir)))
+    if renewable:
+        L.load_fact_renewable(wh, T.transform_renewable(_renewable(spark, data_dir)))
     return wh
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (key, name) pairs of the DisCo dimension of a loaded warehouse."""
-    return _loaded_warehouse(spark, data_dir).table_scan("dim_disco", ["disco_key", "disco_name"])
+    return _warehouse_with(spark, data_dir, renewable=True).table_scan("dim_disco", ["disco_key", "disco_name"])
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension as loaded with the energy returns."""
-    return _loaded_warehouse(spark, data_dir).read("dim_date")
+    return _warehouse_with(spark, data_dir, consumption=True).read("dim_date")
 
 
 def dim_disco(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DisCo dimension as loaded with the energy returns."""
-    return _loaded_warehouse(spark, data_dir).read("dim_disco")
+    return _warehouse_with(spark, data_dir, consumption=True).read("dim_disco")
 
 
 def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded class, band and technology members as loaded with the feeds."""
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = _warehouse_with(spark, data_dir, consumption=True, renewable=True)
     stored = {t: wh.read(t) for t in ("dim_customer_class", "dim_tariff_band", "dim_renewable_type")}
     return D.seed_members_from(stored)
 
 
 def load_fact_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned returns loaded into the consumption fact of a fresh warehouse."""
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    L.create_warehouse(spark, wh)
-    L.load_dimensions(spark, wh)
-    L.load_fact_consumption(wh, T.transform_consumption(_energy(spark, data_dir)))
-    return wh.read("fact_consumption")
+    return _warehouse_with(spark, data_dir, consumption=True).read("fact_consumption")
 
 
 def load_fact_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched outage reports loaded into the outage fact; fails if any report breaks a rule."""
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    L.create_warehouse(spark, wh)
-    L.load_dimensions(spark, wh)
+    wh = _warehouse_with(spark, data_dir)
     L.load_fact_outages(wh, T.transform_outages(_outages(spark, data_dir)))
     return wh.read("fact_outages")
 
 
 def load_fact_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched renewable returns loaded into the renewable fact of a fresh warehouse."""
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    L.create_warehouse(spark, wh)
-    L.load_dimensions(spark, wh)
-    L.load_fact_renewable(wh, T.transform_renewable(_renewable(spark, data_dir)))
-    return wh.read("fact_renewable")
+    return _warehouse_with(spark, data_dir, renewable=True).read("fact_renewable")
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,9 +514,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_outage_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest report per incident, enriched, keyed, quarantined and written as the outage fact."""
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    L.create_warehouse(spark, wh)
-    L.load_dimensions(spark, wh)
+    wh = _warehouse_with(spark, data_dir)
     return L.refresh_outage_warehouse(wh, _outages(spark, data_dir))
 
 

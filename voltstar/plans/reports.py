@@ -1,6 +1,6 @@
 """Analytical reports over the warehouse facts, and over filed returns for restatements.
 
-The three views are evaluated from their SQL (``VIEW_SQL``) over any fact and
+The three views are evaluated from their definitions (``VIEWS``) over any fact and
 dimension DataFrames, stored or in memory.  The other reports are DataFrame
 plans of the same shape: broadcast joins to bounded dimensions, one partial
 aggregate (map-side combine, so a hot DisCo or month costs no extra), and,
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltstar import domain
+from voltstar.functions.rounding import missing_if_nan
 from voltstar.operators.joins import broadcast_if_small
 from voltstar.sources.warehouse import view_over
 
@@ -96,12 +98,10 @@ def atc_loss_trend(fact: DataFrame, dim_date: DataFrame, dim_disco: DataFrame) -
     )
     with_loss = agg.select("region", "year", "avg_atc_c_loss_pct", true_loss.alias("true_atc_c_loss_pct"))
     # The window runs over the aggregated (region, year) rows only.
-    prev = with_loss.select(
-        "region",
-        (F.col("year") + 1).cast(with_loss.schema["year"].dataType).alias("year"),
-        F.col("true_atc_c_loss_pct").alias("_prev"),
-    )
-    return with_loss.join(prev, ["region", "year"], "left").select(
+    earlier = Window.partitionBy("region").orderBy("year")
+    consecutive = F.lag("year").over(earlier) == F.col("year") - 1
+    with_loss = with_loss.withColumn("_prev", F.when(consecutive, F.lag("true_atc_c_loss_pct").over(earlier)))
+    return with_loss.select(
         "region",
         "year",
         "avg_atc_c_loss_pct",
@@ -248,7 +248,8 @@ def restatement_impact(returns: DataFrame) -> DataFrame:
     billed and revenue are summed per DisCo and month (each line counted
     under its own ``disco``), and ``change_*`` is current minus original
     (null when either total is null).  ``restated_lines`` counts the current
-    lines that replaced an earlier filing.
+    lines that replaced an earlier filing.  NaN counts as missing.  Names that
+    aren't exactly a DisCo's are reported together under a null ``disco``.
 
     Re-sent copies repeat every column of their line, so they cannot change
     which line is earliest or latest and need no separate pass: one aggregate
@@ -258,7 +259,7 @@ def restatement_impact(returns: DataFrame) -> DataFrame:
     """
     grain = ["reporting_unit", "record_date", "customer_class"]
     measures = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
-    raw = returns.select(*grain, "submitted_at", "return_id", "disco", *measures)
+    raw = returns.select(*grain, "submitted_at", "return_id", "disco", *[missing_if_nan(F.col(m)).alias(m) for m in measures])
     complete = raw.where(F.col("reporting_unit").isNotNull() & F.col("record_date").isNotNull() & F.col("customer_class").isNotNull())
     line = F.struct("submitted_at", "return_id", "disco", *measures)
     versions = complete.groupBy(*grain).agg(F.min(line).alias("original"), F.max(line).alias("current"))
@@ -275,7 +276,7 @@ def restatement_impact(returns: DataFrame) -> DataFrame:
             )
         ).alias("v"),
     ).select(
-        F.col("v.line.disco").alias("disco"),
+        F.when(F.col("v.line.disco").isin(*domain.DISCO_REGION), F.col("v.line.disco")).alias("disco"),
         "record_date",
         F.col("v.is_current").alias("is_current"),
         F.col("v.restated").alias("restated"),

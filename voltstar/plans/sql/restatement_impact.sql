@@ -10,12 +10,21 @@ ranked AS (
          count(*) OVER (PARTITION BY reporting_unit, record_date, customer_class) AS filings
   FROM copies WHERE reporting_unit IS NOT NULL AND record_date IS NOT NULL AND customer_class IS NOT NULL
 ),
+known AS (
+  SELECT CASE WHEN disco IN ('Abuja DisCo', 'Benin DisCo', 'Eko DisCo', 'Enugu DisCo', 'Ibadan DisCo', 'Ikeja DisCo', 'Jos DisCo',
+                             'Kaduna DisCo', 'Kano DisCo', 'Port Harcourt DisCo', 'Yola DisCo') THEN disco END AS disco,
+         record_date, first_rn, last_rn, filings,
+         CASE WHEN NOT isnan(energy_injected_mwh) THEN energy_injected_mwh END AS energy_injected_mwh,
+         CASE WHEN NOT isnan(energy_billed_mwh) THEN energy_billed_mwh END AS energy_billed_mwh,
+         CASE WHEN NOT isnan(revenue_ngn_millions) THEN revenue_ngn_millions END AS revenue_ngn_millions
+  FROM ranked
+),
 lines AS (
   SELECT disco, record_date, FALSE AS is_current, 0 AS restated, energy_injected_mwh, energy_billed_mwh, revenue_ngn_millions
-  FROM ranked WHERE first_rn = 1
+  FROM known WHERE first_rn = 1
   UNION ALL
   SELECT disco, record_date, TRUE, CASE WHEN filings > 1 THEN 1 ELSE 0 END, energy_injected_mwh, energy_billed_mwh, revenue_ngn_millions
-  FROM ranked WHERE last_rn = 1
+  FROM known WHERE last_rn = 1
 ),
 totals AS (
   SELECT disco, record_date, CAST(sum(restated) AS BIGINT) AS restated_lines,

@@ -41,9 +41,13 @@ def transform_consumption(
     rules: Mapping[str, tuple[float, float]] = domain.CONSUMPTION_RULES,
     identifiers: tuple[str, ...] = ("return_id",),
     exact_median: bool = True,
+    impute: list[str] | None = None,
 ) -> DataFrame:
     """Clean and enrich energy returns; input columns plus seven.
 
+    ``impute`` names the columns to fill, for jobs that use only a few: each
+    median costs work on the whole input.  All are filled by default.
+
     In order: parse ``record_date``; add ``quarter`` and ``quarter_label`` (from
     the year as filed); fill every numeric column's gaps with its exact median
     over the whole input (``identifiers`` are left alone, other numeric columns
@@ -58,7 +62,7 @@ def transform_consumption(
             "quarter_label": M.quarter_label(M.quarter_of("record_date"), "year"),
         }
     )
-    to_fill = numeric_columns(labelled, skip=identifiers)
+    to_fill = [c for c in numeric_columns(labelled, skip=identifiers) if impute is None or c in impute]
     medians = exact_medians(labelled, to_fill) if exact_median else approx_medians(labelled, to_fill)
     filled = fill_missing(labelled, medians)
     clipped = clip_ranges(filled, rules)

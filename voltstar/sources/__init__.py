@@ -9,13 +9,12 @@ from voltstar.sources.feeds import (
     read_table,
     table_path,
 )
-from voltstar.sources.warehouse import VIEW_SQL, VIEW_TABLES, Warehouse, view_over
+from voltstar.sources.warehouse import VIEWS, Warehouse, view_over
 
 __all__ = [
     "FEEDS",
     "NA_TOKENS",
-    "VIEW_SQL",
-    "VIEW_TABLES",
+    "VIEWS",
     "Warehouse",
     "csv_scan",
     "csv_sink",
