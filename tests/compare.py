@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("energy_returns", "outage_log", "renewable_output")
+TABLES = ("energy_returns", "outage_log", "renewable_output", "return_deadlines", "outage_deadlines")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

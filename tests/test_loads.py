@@ -10,6 +10,7 @@ from voltstar import domain
 from voltstar.operators.keys import assign_surrogate_keys
 from voltstar.plans import jobs
 from voltstar.plans import load as L
+from voltstar.plans import refresh as N
 from voltstar.plans.transform import transform_consumption
 from voltstar.session import fresh_dir
 from voltstar.sources.feeds import read_energy_returns
@@ -115,3 +116,37 @@ def test_restated_totals_hold_no_nan(spark, odd):
     numbers = [c for c, t in report.dtypes if t == "double"]
     assert report.where(F.greatest(*[F.isnan(c).cast("int") for c in numbers]) == 1).isEmpty()
     assert {r["disco"] for r in report.select("disco").distinct().collect()} <= {None, *domain.DISCO_REGION}
+
+
+def _current_lines(spark, folder):
+    """The current energy lines, worked out with pandas."""
+    lines = read_energy_returns(spark, folder).toPandas().sort_values(["submitted_at", "return_id"]).drop_duplicates("return_id", keep="last")
+    same = [c for c in lines.columns if c not in ("return_id", "submitted_at", "energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions")]
+    return lines.drop_duplicates(same, keep="last")
+
+
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_refresh_energy_keeps_the_current_lines(spark, request, name):
+    folder = request.getfixturevalue(name)
+    fact = jobs.refresh_energy_warehouse(spark, folder)
+    lines = _current_lines(spark, folder)
+    kept = lines[lines.disco.isin(domain.DISCO_REGION) & (lines.record_date >= "2019-01-01") & (lines.record_date <= "2024-12-31")]
+    assert tuple(fact.agg(F.count("*"), F.countDistinct("consumption_key"), F.max("consumption_key")).first()) == (len(kept),) * 3
+
+
+def test_refresh_quarantines_what_the_fact_cannot_hold(spark, sf001):
+    known = _loadable(spark, sf001).where("state IS NOT NULL").dropDuplicates(["reporting_unit"]).limit(3).toPandas()
+    known.loc[0, "state"], known.loc[1, "revenue_ngn_millions"] = "x" * 41, 1e12
+    returns = spark.createDataFrame(known, read_energy_returns(spark, sf001).schema)
+    wh = _warehouse(spark)
+    assert N.refresh_energy_warehouse(wh, returns).count() == 1
+    held = {r["return_id"]: r["broken_column"] for r in spark.read.parquet(wh.path("consumption_quarantine")).collect()}
+    assert held == {known.return_id[0]: "state", known.return_id[1]: "revenue_ngn_millions"}
+
+
+def test_renewable_integration_adds_up(spark, sf001):
+    got = jobs.renewable_integration(spark, sf001)
+    energy, renewable = got.agg(F.sum("energy_injected_mwh"), F.sum("renewable_generation_mwh")).first()
+    assert energy == pytest.approx(float(jobs.refresh_energy_warehouse(spark, sf001).agg(F.sum("energy_injected_mwh")).first()[0]))
+    assert renewable == pytest.approx(float(jobs.refresh_renewable_warehouse(spark, sf001).agg(F.sum("generation_mwh")).first()[0]))
+    assert got.groupBy("month", "state").count().where("count > 1").isEmpty()

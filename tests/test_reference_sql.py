@@ -18,7 +18,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(result, names, rows, IGNORED.get(name, ()))
 
 
-@pytest.mark.parametrize("name", ["transform_consumption", "transform_outages", "vw_disco_performance_monthly", "load_rejects", "outage_cause_mix", "restatement_impact"])
+@pytest.mark.parametrize("name", ["transform_consumption", "transform_outages", "vw_disco_performance_monthly", "load_rejects", "outage_cause_mix", "restatement_impact", "late_filing_rate", "filing_gaps", "major_event_days", "peak_interruption"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     names, rows = duckdb_rows(odd, reference_sql(name))
     result = getattr(jobs, name)(spark, odd)

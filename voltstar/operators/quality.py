@@ -94,6 +94,28 @@ def unkeyed(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def _conversion(df: DataFrame, name: str, dtype: T.DataType) -> tuple[Column, Column, Column] | None:
+    """A column's value, its rounded cast, and the same as null where it doesn't fit; None for types that always fit."""
+    src, src_type = F.col(name), df.schema[name].dataType
+    from_double = isinstance(src_type, (T.DoubleType, T.FloatType))
+    if from_double:
+        src = missing_if_nan(src)
+    if isinstance(dtype, T.DecimalType):
+        return src, src.cast(dtype), src.try_cast(dtype)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)) and (from_double or isinstance(src_type, T.DecimalType)):
+        return src, to_whole(src, dtype.simpleString()), src.try_cast("decimal(38,0)").try_cast(dtype)
+    return None
+
+
+def first_overflow(df: DataFrame, target: Mapping[str, T.DataType]) -> Column:
+    """Name of the first column whose value doesn't fit its target type, or null."""
+    found = [F.lit(None).cast("string")]
+    for name, dtype in target.items():
+        if name in df.columns and (parts := _conversion(df, name, dtype)):
+            found.append(F.when(parts[0].isNotNull() & parts[2].isNull(), F.lit(name)))
+    return F.coalesce(*found)
+
+
 def conform_types(
     df: DataFrame,
     target: Mapping[str, T.DataType],
@@ -114,34 +136,17 @@ def conform_types(
     out = []
     for name, dtype in target.items():
         if name not in df.columns:
-            value = defaults.get(name, F.lit(None))
-            out.append(value.cast(dtype).alias(name))
-            continue
-        src = F.col(name)
-        src_type = df.schema[name].dataType
-        if isinstance(dtype, T.DecimalType):
-            if isinstance(src_type, (T.DoubleType, T.FloatType)):
-                src = missing_if_nan(src)
-            cast = src.cast(dtype)
-            probe = src.try_cast(dtype)
-        elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)) and isinstance(
-            src_type, (T.DoubleType, T.FloatType, T.DecimalType)
-        ):
-            if isinstance(src_type, (T.DoubleType, T.FloatType)):
-                src = missing_if_nan(src)
-            cast = to_whole(src, dtype.simpleString())
-            probe = src.try_cast("decimal(38,0)").try_cast(dtype)
-        else:
-            out.append(src.cast(dtype).alias(name))
+            out.append(defaults.get(name, F.lit(None)).cast(dtype).alias(name))
             continue
-        if ansi:
-            out.append(cast.alias(name))
+        parts = _conversion(df, name, dtype)
+        if parts is None:
+            out.append(F.col(name).cast(dtype).alias(name))
             continue
-        checked = F.when(
-            src.isNotNull() & probe.isNull(),
-            F.raise_error(F.concat(F.lit(f"value out of range for {name} {dtype.simpleString()}: "), src.cast("string"))),
-        ).otherwise(cast)
-        out.append(checked.alias(name))
+        src, cast, probe = parts
+        if not ansi:
+            message = F.concat(F.lit(f"value out of range for {name} {dtype.simpleString()}: "), src.cast("string"))
+            cast = F.when(src.isNotNull() & probe.isNull(), F.raise_error(message)).otherwise(cast)
+        out.append(cast.alias(name))
     return df.select(out)
 
 

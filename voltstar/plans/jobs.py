@@ -30,13 +30,15 @@ from voltstar.operators.quality import (
     drop_unkeyed as keep_keyed,
     select_fact_columns as keep_listed,
 )
+from voltstar.plans import compliance as P
 from voltstar.plans import dimensions as D
 from voltstar.plans import load as L
+from voltstar.plans import refresh as N
 from voltstar.plans import reports as R
 from voltstar.plans import transform as T
 from voltstar.session import fresh_dir
 from voltstar.sources import csv as C
-from voltstar.sources.feeds import read_energy_returns, read_outage_log, read_renewable_output
+from voltstar.sources.feeds import read_energy_returns, read_outage_log, read_renewable_output, read_table
 from voltstar.sources.warehouse import Warehouse
 
 # --- helpers --------------------------------------------------------------
@@ -564,3 +566,43 @@ def current_energy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change in monthly DisCo totals when restated energy returns replace the originals."""
     return R.restatement_impact(_energy(spark, data_dir))
+
+
+def late_filing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of returns and outage reports received after their due date, per DisCo and month."""
+    due = [read_table(spark, data_dir, t) for t in ("return_deadlines", "outage_deadlines")]
+    return P.late_filing_rate(_energy(spark, data_dir), due[0], _outages(spark, data_dir), due[1])
+
+
+def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months missing between a reporting unit's returns for a customer class."""
+    return P.filing_gaps(_energy(spark, data_dir))
+
+
+def major_event_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of exceptional outages per DisCo."""
+    dims = _dims(spark)
+    return P.major_event_days(_outage_fact(spark, data_dir, dims), dims.tables["dim_date"], dims.tables["dim_disco"])
+
+
+def peak_interruption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most customers without supply at one moment, per DisCo and month."""
+    dims = _dims(spark)
+    return P.peak_interruption(_outage_fact(spark, data_dir, dims), dims.tables["dim_disco"])
+
+
+def refresh_energy_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current line of each energy return, cleaned, keyed, quarantined and written as the consumption fact."""
+    return N.refresh_energy_warehouse(_warehouse_with(spark, data_dir), _energy(spark, data_dir))
+
+
+def refresh_renewable_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each renewable return once, enriched, keyed, quarantined and written as the renewable fact."""
+    return N.refresh_renewable_warehouse(_warehouse_with(spark, data_dir), _renewable(spark, data_dir))
+
+
+def renewable_integration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewable generation against injected energy per state and month, over both refreshed facts."""
+    wh = _warehouse_with(spark, data_dir)
+    consumption = N.refresh_energy_warehouse(wh, _energy(spark, data_dir))
+    return N.renewable_integration(consumption, N.refresh_renewable_warehouse(wh, _renewable(spark, data_dir)), wh.read("dim_date"))

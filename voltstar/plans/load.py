@@ -75,8 +75,13 @@ def fact_defaults() -> dict:
         "resolved": F.lit(False),
     }
 
-# Order of the rows within a fact's files.
-FACT_ORDER = ["date_key"]
+# Order of each fact's rows: a file holds a short range of dates, so a filter on
+# dates (and, within a date, on the entity) skips most files and row groups.
+FACT_ORDER = {
+    "fact_consumption": ["date_key", "disco_key"],
+    "fact_outages": ["date_key", "disco_key"],
+    "fact_renewable": ["date_key", "type_key"],
+}
 
 # Keys whose absence drops a row from each fact.
 REQUIRED_KEYS = {
@@ -182,7 +187,7 @@ def append_fact_rows(
 
     ``append`` matches columns by name and keeps stored rows, with keys after
     the stored maximum; ``overwrite`` replaces the table, keys from 1.
-    Files are sorted by date, so a date filter skips most of each file.
+    Rows are written in the order of ``FACT_ORDER``.
 
     The pass that counts rows per partition also counts nulls in ``not_null``
     and evaluates every typed column, so an overflowing value or a null
@@ -194,7 +199,7 @@ def append_fact_rows(
     audit["typed"] = F.count_if(F.xxhash64(*[F.col(c) for c in rows.columns]) == F.lit(0))
     if rule_breaks is not None:
         audit["rule_breaks"] = F.count_if(rule_breaks)
-    keyed, totals = keys_with_audit(rows, key_col, start, order_by=FACT_ORDER, audit=audit)
+    keyed, totals = keys_with_audit(rows, key_col, start, order_by=FACT_ORDER[table], global_order=True, audit=audit)
     nulls = {k[5:]: v for k, v in totals.items() if k.startswith("null_") and v}
     if nulls:
         raise LoadRejected(f"{table}: null NOT NULL measures {nulls}; nothing written")
