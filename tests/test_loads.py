@@ -13,7 +13,7 @@ from voltstar.plans import load as L
 from voltstar.plans import refresh as N
 from voltstar.plans.transform import transform_consumption
 from voltstar.session import fresh_dir
-from voltstar.sources.feeds import read_energy_returns
+from voltstar.sources.feeds import read_energy_returns, read_outage_log, read_renewable_output
 from voltstar.sources.warehouse import Warehouse
 
 
@@ -150,3 +150,20 @@ def test_renewable_integration_adds_up(spark, sf001):
     assert energy == pytest.approx(float(jobs.refresh_energy_warehouse(spark, sf001).agg(F.sum("energy_injected_mwh")).first()[0]))
     assert renewable == pytest.approx(float(jobs.refresh_renewable_warehouse(spark, sf001).agg(F.sum("generation_mwh")).first()[0]))
     assert got.groupBy("month", "state").count().where("count > 1").isEmpty()
+
+
+def test_extending_the_calendar_equals_a_load_with_the_wider_one(spark, sf001):
+    feeds = read_energy_returns(spark, sf001), read_outage_log(spark, sf001), read_renewable_output(spark, sf001)
+    wide = ("2018-01-01", "2025-12-31")
+    stepped, whole = _warehouse(spark), _warehouse(spark, calendar=wide)
+    for wh in (stepped, whole):
+        N.refresh_energy_warehouse(wh, feeds[0])
+        L.refresh_outage_warehouse(wh, feeds[1])
+        N.refresh_renewable_warehouse(wh, feeds[2])
+    added = {(r["table_name"], r["year"]): r["rows_added"] for r in N.extend_calendar(stepped, *feeds, wide).collect()}
+    assert len(added) == 24 and all((n > 0) <= (year in (2018, 2025)) for (_, year), n in added.items()) and sum(added.values()) > 0
+    assert stepped.read("dim_date").where("date_key = 2193").first()["full_date"] == dt.date(2018, 1, 1)
+    for table in L.FACT_ORDER:
+        a, b = (wh.read(table).join(wh.read("dim_date").select("date_key", "full_date"), "date_key").drop("date_key", "created_at", f"{table[5:].rstrip('s')}_key") for wh in (stepped, whole))
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert N.extend_calendar(stepped, *feeds, wide).where("rows_added <> 0").isEmpty()

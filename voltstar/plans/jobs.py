@@ -606,3 +606,13 @@ def renewable_integration(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse_with(spark, data_dir)
     consumption = N.refresh_energy_warehouse(wh, _energy(spark, data_dir))
     return N.renewable_integration(consumption, N.refresh_renewable_warehouse(wh, _renewable(spark, data_dir)), wh.read("dim_date"))
+
+
+def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen a refreshed warehouse's calendar to 2018-2025 and load what lay outside; rows per fact and year."""
+    wh = _warehouse_with(spark, data_dir)
+    feeds = _energy(spark, data_dir), _outages(spark, data_dir), _renewable(spark, data_dir)
+    N.refresh_energy_warehouse(wh, feeds[0])
+    L.refresh_outage_warehouse(wh, feeds[1])
+    N.refresh_renewable_warehouse(wh, feeds[2])
+    return N.extend_calendar(wh, *feeds, ("2018-01-01", "2025-12-31"))

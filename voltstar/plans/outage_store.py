@@ -87,7 +87,8 @@ class OutageStore:
         both = incoming.withColumn("known", F.lit(False)).unionByName(stored.select(incoming.columns).withColumn("known", F.lit(True)))
         row = F.struct(*[c for c in incoming.columns if c != "outage_key"])
         latest = both.groupBy(F.col("outage_id").alias("_id")).agg(
-            F.max_by(row, F.struct("logged_at", "known")).alias("row"),  # on a tie the stored report stays
+            # On a tie the stored report stays, unless only the new one has its keys.
+            F.max_by(row, F.struct("logged_at", F.col("status") != "unkeyed", "known")).alias("row"),
             F.max("outage_key").alias("outage_key"),
         )
         return self._bucketed(self._with_keys(latest.select("row.*", "outage_key").checkpoint(eager=True), top), n_buckets), whole

@@ -14,7 +14,9 @@ from voltstar import domain, schemas
 from voltstar.operators.keys import latest_per_key
 from voltstar.operators.quality import conform_types, drop_unkeyed, first_overflow, length_violation
 from voltstar.plans import load as L
+from voltstar.plans.outage_store import OutageStore
 from voltstar.plans.transform import nan_to_null, transform_consumption, transform_renewable
+from voltstar.session import fresh_dir
 from voltstar.sources.warehouse import Warehouse
 
 RESTATED = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
@@ -56,24 +58,24 @@ def _types(ddl: str, key: str) -> dict:
     return {c: t for c, t in schemas.column_types(ddl).items() if c not in (key, "created_at")}
 
 
-def _replace(warehouse: Warehouse, table: str, key: str, checked: DataFrame, types: dict) -> DataFrame:
+def _write(warehouse: Warehouse, table: str, key: str, checked: DataFrame, types: dict, mode: str = "overwrite") -> DataFrame:
     rows = checked.checkpoint(eager=True)
-    rows.where("broken_column IS NOT NULL").write.mode("overwrite").parquet(warehouse.path(table.replace("fact_", "") + "_quarantine"))
+    rows.where("broken_column IS NOT NULL").write.mode(mode).parquet(warehouse.path(table.replace("fact_", "") + "_quarantine"))
     good = conform_types(rows.where("broken_column IS NULL"), types).withColumn("created_at", F.localtimestamp())
-    L.append_fact_rows(warehouse, table, key, good, mode="overwrite")
+    L.append_fact_rows(warehouse, table, key, good, mode=mode)
     return warehouse.read(table)
 
 
 def refresh_energy_warehouse(warehouse: Warehouse, returns: DataFrame) -> DataFrame:
     """Replace ``fact_consumption`` by the current line of each return; the fact as written."""
     checked = checked_consumption(returns, L.Dimensions.stored(warehouse))
-    return _replace(warehouse, "fact_consumption", "consumption_key", checked, _types(schemas.FACT_CONSUMPTION, "consumption_key"))
+    return _write(warehouse, "fact_consumption", "consumption_key", checked, _types(schemas.FACT_CONSUMPTION, "consumption_key"))
 
 
 def refresh_renewable_warehouse(warehouse: Warehouse, output: DataFrame) -> DataFrame:
     """Replace ``fact_renewable`` by one row per return; the fact as written."""
     checked = checked_renewable(output, L.Dimensions.stored(warehouse))
-    return _replace(warehouse, "fact_renewable", "renewable_key", checked, _types(schemas.FACT_RENEWABLE, "renewable_key"))
+    return _write(warehouse, "fact_renewable", "renewable_key", checked, _types(schemas.FACT_RENEWABLE, "renewable_key"))
 
 
 def renewable_integration(consumption: DataFrame, renewable: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -89,3 +91,36 @@ def renewable_integration(consumption: DataFrame, renewable: DataFrame, dim_date
     sums = rows.join(months, "date_key").groupBy("month", "state").agg(F.sum(injected).cast("double").alias("energy_injected_mwh"), F.sum(generated).cast("double").alias("renewable_generation_mwh"))
     divisor = F.when(injected != 0, injected)
     return sums.withColumn("renewable_share_pct", 100.0 * F.col("renewable_generation_mwh") / divisor)
+
+
+def _rows_per_year(warehouse: Warehouse) -> DataFrame:
+    """Fact rows per table and year of their date."""
+    dates = warehouse.read("dim_date").select("date_key", "year")
+    facts = None
+    for table in L.FACT_ORDER:
+        rows = warehouse.read(table).groupBy("date_key").agg(F.count("*").alias("n")).select(F.lit(table).alias("table_name"), "date_key", "n")
+        facts = rows if facts is None else facts.union(rows)
+    return facts.join(dates, "date_key").groupBy("table_name", "year").agg(F.sum("n").alias("n"))
+
+
+def extend_calendar(warehouse: Warehouse, returns: DataFrame, log: DataFrame, output: DataFrame, calendar: tuple[str, str]) -> DataFrame:
+    """Widen a refreshed warehouse's calendar and load the rows that had no date in it.
+
+    Only missing days are added, after the stored keys, and only rows dated on
+    them; what is stored doesn't change, and a second run adds nothing.  Returns
+    ``rows_before`` and ``rows_added`` per fact table and year of ``calendar``.
+    """
+    spark = warehouse.spark
+    before = _rows_per_year(warehouse).withColumnRenamed("n", "rows_before").checkpoint(eager=True)
+    last_key = warehouse.read("dim_date").agg(F.max("date_key")).head()[0]
+    L.load_dimensions(spark, warehouse, ("dim_date",), calendar)
+    dims = L.Dimensions.stored(warehouse)
+    new = F.col("date_key") > last_key
+    if not warehouse.read("dim_date").where(new).isEmpty():
+        _write(warehouse, "fact_consumption", "consumption_key", checked_consumption(returns, dims).where(new), _types(schemas.FACT_CONSUMPTION, "consumption_key"), "append")
+        _write(warehouse, "fact_renewable", "renewable_key", checked_renewable(output, dims).where(new), _types(schemas.FACT_RENEWABLE, "renewable_key"), "append")
+        OutageStore(warehouse).merge(L.current_outage_rows(log, dims).where(new), fresh_dir(spark, "extended-outages"))
+    years = range(int(calendar[0][:4]), int(calendar[1][:4]) + 1)
+    grid = spark.createDataFrame([(t, y) for t in L.FACT_ORDER for y in years], "table_name STRING, year SMALLINT")
+    counted = grid.join(before, ["table_name", "year"], "left").join(_rows_per_year(warehouse), ["table_name", "year"], "left").na.fill(0)
+    return counted.select("table_name", "year", "rows_before", (F.col("n") - F.col("rows_before")).alias("rows_added"))
