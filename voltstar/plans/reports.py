@@ -168,7 +168,7 @@ def outage_cause_mix(outage_fact: DataFrame, dim_date: DataFrame, dim_disco: Dat
             F.count(F.lit(1)).alias("outages"),
             F.sum("saidi_minutes").cast("double").alias("total_customer_minutes"),
             F.sum("customers_affected").cast("bigint").alias("total_customers_affected"),
-            F.avg("duration_hours").cast("double").alias("avg_duration_hours"),
+            _mean("duration_hours").alias("avg_duration_hours"),
         )
     )
     year_total = F.sum("total_customer_minutes").over(Window.partitionBy("disco_name", "year"))
