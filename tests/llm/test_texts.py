@@ -1,3 +1,4 @@
+import random
 import re
 import zlib
 
@@ -75,6 +76,15 @@ def test_near_duplicates(spark):
         assert rows_of(group_near_duplicates(clashing(spark, texts), shingle=shingle)) == sorted(near_groups(texts, shingle, 80), key=repr)
 
 
+def test_near_copies_at_all_distances(spark):
+    pick = random.Random(7)
+    base = prose(1, 250).split()
+    texts = []
+    for i in range(60):  # from near the base text to well beyond the threshold
+        texts.append(" ".join(f"new{i}x{at}" if pick.random() < i / 400 else word for at, word in enumerate(base)))
+    assert rows_of(group_near_duplicates(clashing(spark, texts), shingle=2)) == sorted(near_groups(texts, 2, 80), key=repr)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     text = prose(1, 50)
     rows = [(5, text), (5, text), (None, text), (7, text)]

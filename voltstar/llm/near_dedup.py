@@ -41,13 +41,14 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A shingle is a run of ``size`` words without regard to the case of A-Z; a text with fewer
     words is one shingle as a whole, and one without words has none.
     """
-    words, starts = word_hashes(texts, lower=True)
-    runs = run_hashes(words, size)
     sets = []
-    for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
-        n = end - begin
-        sets.append(np.unique(runs[begin : end - size + 1]) if n >= size else run_hashes(words[begin:end], n, seed=n) if n else words[:0])
-    return np.concatenate([words[:0], *sets]), np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
+    for _, part in blocks(texts, BLOCK_BYTES):
+        words, starts = word_hashes(part, lower=True)
+        runs = run_hashes(words, size)
+        for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist()):
+            n = end - begin
+            sets.append(np.unique(runs[begin : end - size + 1]) if n >= size else run_hashes(words[begin:end], n, seed=n) if n else words[:0])
+    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
 
 
 def super_minhash(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -144,7 +145,7 @@ def _link_apart(placed: DataFrame, texts: DataFrame, size: int, percent: int) ->
         kept = ~outer[owner]
         shared, owner = shingles[kept], owner[kept]
         links = []
-        for i in np.flatnonzero(outer):
+        for i in np.flatnonzero(outer & (lengths > 0)):
             own = shingles[starts[i] : starts[i + 1]]
             place = np.minimum(np.searchsorted(own, shared), len(own) - 1)
             both = np.bincount(owner[own[place] == shared], minlength=len(lengths))
@@ -164,8 +165,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     Two documents are linked if their sets of ``shingle``-word runs share at least ``percent``
     in a hundred of their union. ``component_id`` is the smallest id reachable by links, and the
     document with that id is the one to keep. Null texts and texts without words have no
-    shingles, are linked with nothing and are kept. Rows that repeat an id are linked with one
-    another. Rows without an id are linked with nothing, have no component and are kept. Other
+    shingles, are linked with nothing and are kept. Rows that repeat an id count as one document,
+    with the text that sorts last. Rows without an id are linked with nothing, have no component and are kept. Other
     columns are left out. Ids are whole numbers.
     """
     spark = docs.sparkSession
@@ -184,11 +185,11 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     lists = postings.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
     members = stored(postings.join(lists, "band"), "members")
     suspects = members.select("id").distinct()
-    texts = stored(keyed.join(suspects, "id").dropDuplicates(["id"]), "texts")
+    texts = stored(keyed.join(suspects, "id").groupBy("id").agg(F.max("text").alias("text")), "texts")
 
     links = stored(_confirm(members.where("id > head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), texts, shingle, percent), "links")
     groups = connected_components(links)
-    placed = stored(members.join(groups, "id", "left").select("band", "head", "id", F.coalesce("component_id", "id").alias("component_id")), "placed")
+    placed = stored(members.join(groups, "id", "left").select("band", "id", F.coalesce("component_id", "id").alias("component_id")), "placed")
     more = stored(_link_apart(placed, texts, shingle, percent), "more-links")
     if not more.isEmpty():
         merged = connected_components(more).toDF("component_id", "merged_id")
