@@ -24,20 +24,18 @@ from voltstar.llm.secret_scan import mask_documents
 from voltstar.llm.vocabularies import tokenizer_path
 from voltstar.session import fresh_dir
 
-MIN_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, no letters, or none likelier than not.
+    """Drop documents whose language can't be told, since they have no text or no letters.
 
-    The model learns from the labels of the documents at hand. Without any label no language is
+    A low score is no reason to drop one: short and mixed texts have it too. The model learns from the labels of the documents at hand. Without any label no language is
     known, and all documents stay.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs
     found = identify_language(docs, model)
-    rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
+    rejected = found.where(F.col("lang_pred") == UNKNOWN)
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -25,12 +25,17 @@ FEATURE_BITS = 15
 N_FEATURES = 1 << FEATURE_BITS
 
 _LETTER = re.compile(r"[^\W\d_]")
+_OTHERS = re.compile(r"[\W\d_]+")
 
 
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text its hashed n-grams and how often each occurs."""
+    """For each text its hashed n-grams and how often each occurs.
+
+    Numbers and signs say nothing about the language and would drown a short text's words, so
+    every run of them counts as one blank.
+    """
     for text in texts.to_pylist():
-        codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+        codes = np.frombuffer(f" {_OTHERS.sub(' ', text.lower()).strip()} ".encode("utf-32-le"), np.uint32)
         one = codes * np.uint32(0x9E3779B1)
         two = (one[:-1] ^ (one[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + one[1:]
         three = (two[:-1] ^ (two[:-1] >> np.uint32(13))) * np.uint32(0xC2B2AE3D) + one[2:]
