@@ -28,8 +28,9 @@ from voltstar.session import fresh_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, since they have no text or no letters.
 
-    A low score is no reason to drop one: short and mixed texts have it too. The model learns from the labels of the documents at hand. Without any label no language is
-    known, and all documents stay.
+    A low score is no reason to drop one: short and mixed texts have it too. The model learns
+    from the labels of the documents at hand. Without any label no language is known, and all
+    documents stay.
     """
     model = train_language_model(docs)
     if not model.languages:
