@@ -6,17 +6,22 @@ operator's full output (ids, spans, files) to counts and checksums per row where
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltstar.llm.centroid_clusters import cluster_vectors
 from voltstar.llm.language_id import identify_language, train_language_model
 from voltstar.llm.near_dedup import group_near_duplicates
 from voltstar.llm.packing import pack_documents
 from voltstar.llm.passage_dedup import remove_repeated_passages
 from voltstar.llm.piece_spans import decode_pieces, encode_pieces
 from voltstar.llm.secret_scan import scan_secrets
+from voltstar.llm.sliced_search import search_exactly
 from voltstar.llm.token_counts import count_tokens
 from voltstar.llm.token_files import read_token_files, write_token_files
+from voltstar.llm.vector_codes import encode_vectors, fit_codebooks
 from voltstar.llm.vector_dedup import group_near_vectors
 from voltstar.llm.vector_search import search_vectors
 from voltstar.llm.vocabularies import tokenizer_path
@@ -102,3 +107,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all others."""
     vectors = _table(spark, data_dir, "embeddings")
     return search_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its error and that of all with its label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = fit_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    folder = fresh_dir(spark, "vector-codes")
+    encode_vectors(vectors, codebooks, scale=256).write.parquet(f"{folder}/codes")
+    codes = spark.read.parquet(f"{folder}/codes")
+    # Stored first, so that a frequent label's rows can be split in the join.
+    codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).write.parquet(f"{folder}/labels")
+    labels = spark.read.parquet(f"{folder}/labels")
+    digits = F.concat_ws("", F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")))
+    books = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", digits.alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256"))
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others, in whole numbers."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return search_exactly(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings of 64 numbers in 16 clusters, with the squared distances summed up."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"), k=16, rounds=3, scale=64, seed=1, size=64)
+    sums = {r["cluster"]: int(r["inertia"]) for r in found.rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    hashes = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    clusters = spark.createDataFrame([(c, n, sum(sums.values()), hashes[c]) for c, n in sums.items()], "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.rows.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -20,6 +20,21 @@ def usable_rows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return fits[good], values[good]
 
 
+def scaled_rows(column: pa.Array, size: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows hold ``size`` finite numbers, and ``floor(scale * x)`` of those rows.
+
+    Numbers so large that a squared distance would exceed 64 bits raise a ``ValueError``.
+    """
+    fits = np.flatnonzero(pc.fill_null(pc.equal(pc.list_value_length(column), size), False).to_numpy(zero_copy_only=False))
+    values = column.take(pa.array(fits)).flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(fits), size)
+    good = np.isfinite(values).all(axis=1)
+    scaled = np.floor(values[good] * scale)
+    limit = (2.0**62 / max(size, 1)) ** 0.5 / 2
+    if scaled.size and np.abs(scaled).max() > limit:
+        raise ValueError(f"vectors of {size} numbers may hold at most {limit:.0f} after scaling by {scale}")
+    return fits[good], scaled.astype(np.int64)
+
+
 def common_size(vectors: DataFrame, column: str) -> int:
     """The commonest length of the vectors, the smaller one on a tie; 0 without vectors."""
     sizes = vectors.where(F.size(column) > 0).groupBy(F.size(column).alias("size")).agg(F.count("*").alias("n"))
