@@ -52,3 +52,17 @@ def month_name(month: Column | str) -> Column:
     names = F.array(*[F.lit(n) for n in domain.MONTH_NAMES])
     m = _col(month).cast("int")
     return F.when(m.between(1, 12), F.element_at(names, m))
+
+
+def wall_seconds(c: Column | str) -> Column:
+    """Whole seconds of a wall-clock timestamp since 1970, free of zone or daylight shifts."""
+    time = _col(c)
+    return F.unix_date(F.to_date(time)).cast("bigint") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
+def wall_time(seconds: Column | str) -> Column:
+    """The wall-clock timestamp of ``wall_seconds``."""
+    s = _col(seconds)
+    day = F.floor(s / 86_400).cast("int")
+    clock = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (s - day.cast("bigint") * 86_400).cast("decimal(18,6)"))
+    return F.date_from_unix_date(day).cast("timestamp_ntz") + clock

@@ -20,6 +20,7 @@ from voltstar.functions.temporal import parse_date, parse_timestamp
 from voltstar.operators.impute import approx_medians, numeric_columns
 from voltstar.operators.impute import impute_median as fill_by_median
 from voltstar.operators.keys import assign_surrogate_keys, latest_per_key
+from voltstar.operators.names import resolve_names as find_names
 from voltstar.operators.quality import (
     anomaly_counts as count_anomalies,
     check_foreign_keys as find_unmatched,
@@ -28,15 +29,21 @@ from voltstar.operators.quality import (
     clip_ranges as clamp,
     conform_types as conform,
     drop_unkeyed as keep_keyed,
+    length_violation,
     select_fact_columns as keep_listed,
 )
 from voltstar.plans import compliance as P
 from voltstar.plans import dimensions as D
+from voltstar.plans import energy_analysis as A
+from voltstar.plans import energy_history as E
 from voltstar.plans import load as L
+from voltstar.plans import outage_history as O
 from voltstar.plans import refresh as N
 from voltstar.plans import reports as R
 from voltstar.plans import transform as T
-from voltstar.session import fresh_dir
+from voltstar.plans.outlook import renewable_outlook as forecast_renewables
+from voltstar.plans.recovery import recover_dropped_returns as load_dropped_returns
+from voltstar.session import fresh_dir, stored
 from voltstar.sources import csv as C
 from voltstar.sources.feeds import read_energy_returns, read_outage_log, read_renewable_output, read_table
 from voltstar.sources.warehouse import Warehouse
@@ -496,9 +503,20 @@ def load_fact_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched outage reports loaded into the outage fact; fails if any report breaks a rule."""
+    """The outage log loaded as it is and then, rejected or not, the latest valid report of each incident.
+
+    The log as it comes repeats incidents and has over-long texts, so its load is
+    rejected as a whole and leaves the fact as it was.
+    """
     wh = _warehouse_with(spark, data_dir)
-    L.load_fact_outages(wh, T.transform_outages(_outages(spark, data_dir)))
+    log = _outages(spark, data_dir)
+    latest = L.dedupe_outage_reports(log).withColumn("cause_grouped", M.cause_group("cause_category"))
+    valid = latest.where(length_violation(domain.OUTAGE_LENGTH_LIMITS, latest.columns).isNull()).drop("cause_grouped")
+    for rows in (log, valid):
+        try:
+            L.load_fact_outages(wh, T.transform_outages(rows))
+        except L.LoadRejected:
+            continue
     return wh.read("fact_outages")
 
 
@@ -616,3 +634,84 @@ def extend_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     L.refresh_outage_warehouse(wh, feeds[1])
     N.refresh_renewable_warehouse(wh, feeds[2])
     return N.extend_calendar(wh, *feeds, ("2018-01-01", "2025-12-31"))
+
+
+def resolve_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DisCo, state or technology meant by each filed text that isn't exactly in its list."""
+    energy, outages, renewable = _energy(spark, data_dir), _outages(spark, data_dir), _renewable(spark, data_dir)
+    filed = [
+        ("disco", energy, "disco"), ("disco", outages, "disco"), ("state", energy, "state"), ("state", outages, "affected_state"),
+        ("state", renewable, "state"), ("technology", renewable, "renewable_type"),
+    ]
+    texts = None
+    for kind, table, column in filed:
+        part = table.select(F.lit(kind).alias("kind"), F.col(column).alias("filed_text"))
+        texts = part if texts is None else texts.union(part)
+    dims = _dims(spark).tables
+    names = dims["dim_disco"].select(F.lit("disco").alias("kind"), F.col("disco_name").alias("name"))
+    names = names.union(dims["dim_disco"].select(F.lit("state"), F.explode(F.split("states_covered", ", "))))
+    return find_names(texts, names.union(dims["dim_renewable_type"].select(F.lit("technology"), "type_name")))
+
+
+def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A state's outages that overlap or follow within three hours, as one row per episode."""
+    return O.outage_episodes(_outage_fact(spark, data_dir))
+
+
+def restoration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of outages still open after any number of hours, per cause group."""
+    return O.restoration_curve(_outage_fact(spark, data_dir))
+
+
+def failed_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a technical fault returns at the same place within 30 days of its repair, per DisCo and year."""
+    dims = _dims(spark)
+    return O.failed_repairs(_outage_fact(spark, data_dir, dims), dims.tables["dim_disco"])
+
+
+def totals_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each DisCo's monthly energy and revenue as known at the end of every later month."""
+    return E.totals_as_known_on(_energy(spark, data_dir))
+
+
+def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each reporting unit belonged to which DisCo and state; the filled returns are written beside it."""
+    returns = _energy(spark, data_dir)
+    months = stored(E.unit_months(returns), "unit-months")
+    E.fill_from_history(returns, months).write.parquet(f"{fresh_dir(spark, 'warehouse')}/filled_returns")
+    return E.unit_history(months)
+
+
+def loss_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in combined loss, split into billing, collection and customer mix."""
+    dims = _dims(spark)
+    return A.loss_change_drivers(N.current_consumption(_energy(spark, data_dir), dims), dims.tables)
+
+
+def energy_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy and revenue by place, customer class and time, with every subtotal."""
+    dims = _dims(spark)
+    return A.energy_cube(N.current_consumption(_energy(spark, data_dir), dims), dims.tables)
+
+
+def seasonal_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy returns ten times above or below their own unit's level and seasonal pattern."""
+    return A.seasonal_outliers(N.current_energy_lines(_energy(spark, data_dir)))
+
+
+def filing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's filed values moved from the month before, per measure."""
+    return A.filing_drift(_energy(spark, data_dir))
+
+
+def renewable_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's monthly generation per technology and state, with last year's forecast error."""
+    dims = _dims(spark)
+    return forecast_renewables(N.current_renewable(_renewable(spark, data_dir), dims), dims.tables)
+
+
+def recover_dropped_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refreshed consumption fact extended by the returns it lacked for an unknown DisCo text."""
+    wh = _warehouse_with(spark, data_dir)
+    N.refresh_energy_warehouse(wh, _energy(spark, data_dir))
+    return load_dropped_returns(wh, _energy(spark, data_dir))

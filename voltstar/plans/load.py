@@ -76,11 +76,13 @@ def fact_defaults() -> dict:
     }
 
 # Order of each fact's rows: a file holds a short range of dates, so a filter on
-# dates (and, within a date, on the entity) skips most files and row groups.
+# dates (and, within a date, on the entity) skips most files and row groups.  The
+# columns after the entity differ between its rows, so that the sort can spread one
+# date and entity over several tasks: monthly returns all bear the first of a month.
 FACT_ORDER = {
-    "fact_consumption": ["date_key", "disco_key"],
-    "fact_outages": ["date_key", "disco_key"],
-    "fact_renewable": ["date_key", "type_key"],
+    "fact_consumption": ["date_key", "disco_key", "state", "class_key", "energy_injected_mwh", "revenue_ngn_millions"],
+    "fact_outages": ["date_key", "disco_key", "start_datetime", "outage_id"],
+    "fact_renewable": ["date_key", "type_key", "state", "generation_mwh", "installed_capacity_mw"],
 }
 
 # Keys whose absence drops a row from each fact.

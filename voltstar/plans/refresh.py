@@ -16,7 +16,7 @@ from voltstar.operators.quality import conform_types, drop_unkeyed, first_overfl
 from voltstar.plans import load as L
 from voltstar.plans.outage_store import OutageStore
 from voltstar.plans.transform import nan_to_null, transform_consumption, transform_renewable
-from voltstar.session import fresh_dir
+from voltstar.session import fresh_dir, stored
 from voltstar.sources.warehouse import Warehouse
 
 RESTATED = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
@@ -43,8 +43,16 @@ def _checked(keyed: DataFrame, id_column: str, feed: str, columns: list[str], ty
 
 
 def checked_consumption(returns: DataFrame, dims: L.Dimensions) -> DataFrame:
-    """Rows bound for the consumption fact, one per current line, with the column at fault."""
-    keyed = L.consumption_keys(transform_consumption(current_energy_lines(returns)), dims)
+    """Rows bound for the consumption fact, one per current line, with the column at fault.
+
+    The current lines are stored first: the medians take several passes over them.
+    """
+    return checked_lines(transform_consumption(stored(current_energy_lines(returns), "current-returns")), dims)
+
+
+def checked_lines(clean: DataFrame, dims: L.Dimensions) -> DataFrame:
+    """Cleaned current lines bound for the consumption fact, with the column at fault."""
+    keyed = L.consumption_keys(clean, dims)
     return _checked(keyed, "return_id", "consumption", L.CONSUMPTION_FACT_COLUMNS, _types(schemas.FACT_CONSUMPTION, "consumption_key"), L.CONSUMPTION_NOT_NULL)
 
 
@@ -54,6 +62,16 @@ def checked_renewable(output: DataFrame, dims: L.Dimensions) -> DataFrame:
     return _checked(keyed, "entry_id", "renewable", L.RENEWABLE_FACT_COLUMNS, _types(schemas.FACT_RENEWABLE, "renewable_key"), [])
 
 
+def current_consumption(returns: DataFrame, dims: L.Dimensions) -> DataFrame:
+    """The rows that ``refresh_energy_warehouse`` would write, without keys, for reports of their own."""
+    return conform_types(checked_consumption(returns, dims).where("broken_column IS NULL"), _types(schemas.FACT_CONSUMPTION, "consumption_key"))
+
+
+def current_renewable(output: DataFrame, dims: L.Dimensions) -> DataFrame:
+    """The rows that ``refresh_renewable_warehouse`` would write, without keys."""
+    return conform_types(checked_renewable(output, dims).where("broken_column IS NULL"), _types(schemas.FACT_RENEWABLE, "renewable_key"))
+
+
 def _types(ddl: str, key: str) -> dict:
     return {c: t for c, t in schemas.column_types(ddl).items() if c not in (key, "created_at")}
 

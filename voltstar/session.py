@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "voltstar", master: str | None = None, **conf: str) -> SparkSession:
@@ -55,3 +55,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run's outputs."""
     base = shared_dir(spark)
     return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as written once to a fresh Parquet table under the shared folder.
+
+    For rows that several jobs read: none recomputes them, also not after the
+    loss of an executor, and Spark knows their size.
+    """
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
