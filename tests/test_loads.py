@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.energy_rows import energy_returns
 from voltstar import domain
 from voltstar.operators.keys import assign_surrogate_keys
 from voltstar.plans import jobs
@@ -152,7 +153,7 @@ def test_renewable_integration_adds_up(spark, sf001):
     assert got.groupBy("month", "state").count().where("count > 1").isEmpty()
 
 
-def test_extending_the_calendar_equals_a_load_with_the_wider_one(spark, sf001):
+def test_extending_the_calendar_equals_a_load_with_the_wider_one(spark, sf001, monkeypatch):
     feeds = read_energy_returns(spark, sf001), read_outage_log(spark, sf001), read_renewable_output(spark, sf001)
     wide = ("2018-01-01", "2025-12-31")
     stepped, whole = _warehouse(spark), _warehouse(spark, calendar=wide)
@@ -160,10 +161,33 @@ def test_extending_the_calendar_equals_a_load_with_the_wider_one(spark, sf001):
         N.refresh_energy_warehouse(wh, feeds[0])
         L.refresh_outage_warehouse(wh, feeds[1])
         N.refresh_renewable_warehouse(wh, feeds[2])
+    held = {table: {r[0]: r for r in stepped.read(table).collect()} for table in L.FACT_ORDER}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):  # the calendar is wider, nothing is loaded yet
+        patched.setattr(N, "_write", stop)
+        N.extend_calendar(stepped, *feeds, wide)
     added = {(r["table_name"], r["year"]): r["rows_added"] for r in N.extend_calendar(stepped, *feeds, wide).collect()}
     assert len(added) == 24 and all((n > 0) <= (year in (2018, 2025)) for (_, year), n in added.items()) and sum(added.values()) > 0
     assert stepped.read("dim_date").where("date_key = 2193").first()["full_date"] == dt.date(2018, 1, 1)
     for table in L.FACT_ORDER:
+        now = {r[0]: r for r in stepped.read(table).collect()}
+        assert {key: now[key] for key in held[table]} == held[table]  # keys and times of creation included
         a, b = (wh.read(table).join(wh.read("dim_date").select("date_key", "full_date"), "date_key").drop("date_key", "created_at", f"{table[5:].rstrip('s')}_key") for wh in (stepped, whole))
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     assert N.extend_calendar(stepped, *feeds, wide).where("rows_added <> 0").isEmpty()
+
+
+def test_a_hot_date_and_disco_is_spread_over_tasks(spark):
+    # Made-up returns of one DisCo, all dated on the same day, as monthly returns are.
+    wh = _warehouse(spark)
+    lines = [{"energy_injected_mwh": float(i)} for i in range(4000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would go to one task
+    try:
+        L.load_fact_consumption(wh, transform_consumption(energy_returns(spark, lines)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    per_file = wh.read("fact_consumption").groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) >= 4 and max(r["count"] for r in per_file) < 2000

@@ -153,20 +153,20 @@ def test_restatement_impact_picks_first_and_last_filing(spark):
         _return_line(3, "U2", "Ikeja DisCo", 50.0, t1, cls="Commercial_LV"),
         _return_line(5, "U3", "Ikeja DisCo", 9.0, t1),  # same time: greater id is current
         _return_line(4, "U3", "Ikeja DisCo", 7.0, t1),
-        _return_line(6, "U4", "Eko DisCo", 30.0, t1),  # restated under another DisCo
+        _return_line(6, "U4", "Eko DisCo", 30.0, t1),  # lines that differ in more than the amounts both count
         _return_line(7, "U4", "Ikeja DisCo", 35.0, t2),
-        _return_line(8, None, "Ikeja DisCo", 1000.0, t2),  # no reporting unit: left out
+        _return_line(8, None, "Ikeja DisCo", 1000.0, t2),
+        _return_line(9, "U4", "Ikeja DisCo", 5000.0, t2, date=None),  # no month: left out
     ]
     raw = spark.createDataFrame(rows, schemas.struct(schemas.ENERGY_RETURNS))
     got = {r.disco: r for r in R.restatement_impact(raw).collect()}
     assert set(got) == {"Ikeja DisCo", "Eko DisCo"}
     ikeja, eko = got["Ikeja DisCo"], got["Eko DisCo"]
-    assert ikeja.restated_lines == 3 and eko.restated_lines == 0
-    assert ikeja.original_energy_injected_mwh == 100.0 + 50.0 + 7.0
-    assert ikeja.current_energy_injected_mwh == 120.0 + 50.0 + 9.0 + 35.0
+    assert ikeja.restated_lines == 2 and eko.restated_lines == 0
+    assert ikeja.original_energy_injected_mwh == 100.0 + 50.0 + 7.0 + 35.0 + 1000.0
+    assert ikeja.current_energy_injected_mwh == 120.0 + 50.0 + 9.0 + 35.0 + 1000.0
     assert ikeja.change_energy_injected_mwh == ikeja.current_energy_injected_mwh - ikeja.original_energy_injected_mwh
-    assert eko.original_energy_injected_mwh == 30.0 and eko.current_energy_injected_mwh is None
-    assert eko.change_energy_injected_mwh is None
+    assert eko.original_energy_injected_mwh == eko.current_energy_injected_mwh == 30.0 and eko.change_energy_injected_mwh == 0.0
 
 
 def test_cause_mix_adds_up_to_reliability_totals(spark, sf001):

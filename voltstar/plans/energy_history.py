@@ -13,7 +13,7 @@ from voltstar import domain
 from voltstar.functions.temporal import parse_date
 from voltstar.operators.keys import latest_per_key
 from voltstar.operators.quality import clip_ranges
-from voltstar.plans.refresh import RESTATED
+from voltstar.operators.versions import RESTATED, VERSION, energy_line_versions
 from voltstar.plans.transform import nan_to_null
 from voltstar.session import stored
 
@@ -30,10 +30,9 @@ def totals_as_known_on(returns: DataFrame) -> DataFrame:
     last_day = F.last_day(F.to_date("submitted_at"))
     end = lines.agg(F.max(last_day)).head()[0]
     known = lines.where(F.col("record_date").isNotNull() & F.col("disco").isin(*domain.DISCO_REGION)).withColumn("known_on", last_day)
-    version = ["submitted_at", "return_id", *RESTATED]
-    same = [c for c in known.columns if c not in [*version, "known_on"]]
     # Of versions that came in within one month only the last ever shows.
-    versions = known.groupBy(*same, "known_on").agg(F.max(F.struct(*version)).alias("line"))
+    versions = energy_line_versions(known, line=F.max)
+    same = [c for c in known.columns if c not in [*VERSION, "known_on"]]
     replaced = F.lead("known_on").over(Window.partitionBy(*same).orderBy("known_on"))
     values = clip_ranges(versions.select("disco", F.trunc(parse_date("record_date"), "month").alias("month"), "known_on", replaced.alias("replaced_on"), *[F.col(f"line.{c}").alias(c) for c in RESTATED]), domain.CONSUMPTION_RULES)
 

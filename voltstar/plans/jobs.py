@@ -19,7 +19,7 @@ from voltstar.functions.rounding import missing_if_nan
 from voltstar.functions.temporal import parse_date, parse_timestamp
 from voltstar.operators.impute import approx_medians, numeric_columns
 from voltstar.operators.impute import impute_median as fill_by_median
-from voltstar.operators.keys import assign_surrogate_keys, latest_per_key
+from voltstar.operators.keys import assign_surrogate_keys
 from voltstar.operators.names import resolve_names as find_names
 from voltstar.operators.quality import (
     anomaly_counts as count_anomalies,
@@ -562,23 +562,8 @@ def outage_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_energy_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current line per reporting unit, month and class: re-sent copies removed, restatements win.
-
-    A re-sent line repeats its return_id; a restatement files revised values
-    under a new return_id with a later submitted_at.  The latest line per
-    (reporting_unit, record_date, customer_class) is kept; lines missing any
-    of the three are kept as filed, each once per return_id.
-    """
-    raw = _energy(spark, data_dir)
-    copies_removed = latest_per_key(raw, "return_id", "submitted_at")
-    grain = ["reporting_unit", "record_date", "customer_class"]
-    complete = copies_removed.where(F.col("reporting_unit").isNotNull() & F.col("record_date").isNotNull() & F.col("customer_class").isNotNull())
-    partial = copies_removed.where(
-        F.col("reporting_unit").isNull() | F.col("record_date").isNull() | F.col("customer_class").isNull()
-    )
-    packed = complete.withColumn("_grain", F.struct(*grain))
-    latest = latest_per_key(packed, "_grain", "submitted_at").drop("_grain")
-    return latest.unionByName(partial)
+    """The energy returns that count: re-sent copies removed, restated lines replaced by their latest version."""
+    return N.current_energy_lines(_energy(spark, data_dir))
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:

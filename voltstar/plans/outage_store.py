@@ -21,7 +21,7 @@ from voltstar.operators.keys import assign_surrogate_keys
 from voltstar.sources.warehouse import Warehouse
 
 ROWS_PER_BUCKET = 250_000
-_FACT_COLUMNS = [c for c in schemas.column_names(schemas.FACT_OUTAGES) if c != "created_at"]
+_FACT_COLUMNS = schemas.column_names(schemas.FACT_OUTAGES)
 
 
 class OutageStore:
@@ -45,9 +45,13 @@ class OutageStore:
 
     def replace(self, reports: DataFrame) -> None:
         """Make these reports, one per incident, the whole content."""
-        reports = reports.withColumn("outage_key", F.lit(None).cast("bigint")).checkpoint(eager=True)
+        reports = self._new(reports)
         self._apply(self._bucketed(self._with_keys(reports, 0), self._buckets_for(reports.count())), whole=True)
 
+    def _new(self, reports: DataFrame) -> DataFrame:
+        """Reports as they enter the store: without a key, created now."""
+        return reports.withColumns({"outage_key": F.lit(None).cast("bigint"), "created_at": F.localtimestamp()}).checkpoint(eager=True)
+
     def merge(self, reports: DataFrame, staged: str) -> None:
         """Take in reports, one per incident; one logged later than the stored one replaces it.
 
@@ -71,7 +75,7 @@ class OutageStore:
 
     def _merged(self, reports: DataFrame) -> tuple[DataFrame, bool]:
         """The new content of every touched bucket, and whether that is all of them."""
-        incoming = reports.withColumn("outage_key", F.lit(None).cast("bigint")).checkpoint(eager=True)
+        incoming = self._new(reports)
         stored, n_incoming = self.current(), incoming.count()
         first = stored.select("n_buckets").head() if stored is not None else None
         if first is None:
@@ -100,9 +104,11 @@ class OutageStore:
         return rows.where(~new).unionByName(keyed)
 
     def _apply(self, rows: DataFrame, whole: bool) -> None:
-        rows = rows.repartition("bucket").checkpoint(eager=True) if whole else rows.repartition("bucket")
+        # Sorted within a bucket, so that a filter on dates skips most of its pages.
+        rows = rows.repartition("bucket").sortWithinPartitions("bucket", "date_key", "disco_key")
+        rows = rows.checkpoint(eager=True) if whole else rows
         counts = rows.groupBy("bucket").agg(*[F.count_if(F.col("status") == s).alias(s) for s in ("loaded", "quarantined")]).collect()
-        fact = rows.where("status = 'loaded'").select(*_FACT_COLUMNS, F.localtimestamp().alias("created_at"), "bucket")
+        fact = rows.where("status = 'loaded'").select(*_FACT_COLUMNS, "bucket")
         targets = [
             (fact, self.warehouse.path("fact_outages"), [r["bucket"] for r in counts if not r["loaded"]]),
             (rows.where("status = 'quarantined'"), self.warehouse.path("outage_quarantine"), [r["bucket"] for r in counts if not r["quarantined"]]),

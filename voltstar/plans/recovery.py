@@ -81,7 +81,7 @@ def recover_dropped_returns(warehouse: Warehouse, returns: DataFrame) -> DataFra
     missing = stored(done.join(fact.select("consumption_key"), "consumption_key", "left_anti"), "unloaded-returns")
     if not missing.isEmpty():
         warehouse.append("fact_consumption", missing)
-    broken, kept = checked.where("broken_column IS NOT NULL"), warehouse.path("consumption_quarantine")
+    broken, kept = checked.where("broken_column IS NOT NULL"), N.quarantine_path(warehouse, "fact_consumption")
     if (quarantine := _saved(warehouse, kept)) is not None:
         broken = stored(broken.join(quarantine.select("return_id"), "return_id", "left_anti"), "newly-quarantined")
     broken.write.mode("append").parquet(kept)

@@ -11,28 +11,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltstar import domain, schemas
+from voltstar.operators.joins import broadcast_if_small
 from voltstar.operators.keys import latest_per_key
 from voltstar.operators.quality import conform_types, drop_unkeyed, first_overflow, length_violation
+from voltstar.operators.versions import VERSION, energy_line_versions
 from voltstar.plans import load as L
 from voltstar.plans.outage_store import OutageStore
 from voltstar.plans.transform import nan_to_null, transform_consumption, transform_renewable
 from voltstar.session import fresh_dir, stored
 from voltstar.sources.warehouse import Warehouse
 
-RESTATED = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
-
 
 def current_energy_lines(returns: DataFrame) -> DataFrame:
     """Energy returns without re-sent copies and without lines that a later version replaces.
 
-    Lines are versions of one another if they differ only in their id, their
-    time of receipt and the restated amounts; missing values agree.
+    ``energy_line_versions`` says which lines are versions of one another.
     """
     lines = latest_per_key(nan_to_null(returns), "return_id", "submitted_at")
-    version = ["submitted_at", "return_id", *RESTATED]
-    same = [c for c in lines.columns if c not in version]
-    latest = lines.groupBy(*same).agg(F.max(F.struct(*version)).alias("latest"))
-    return latest.select(*[F.col(f"latest.{c}") if c in version else F.col(c) for c in lines.columns])
+    latest = energy_line_versions(lines, latest=F.max)
+    return latest.select(*[F.col(f"latest.{c}") if c in VERSION else F.col(c) for c in lines.columns])
 
 
 def _checked(keyed: DataFrame, id_column: str, feed: str, columns: list[str], types: dict, not_null: list[str]) -> DataFrame:
@@ -76,9 +73,15 @@ def _types(ddl: str, key: str) -> dict:
     return {c: t for c, t in schemas.column_types(ddl).items() if c not in (key, "created_at")}
 
 
+def quarantine_path(warehouse: Warehouse, table: str) -> str:
+    """Where the rows are kept that a fact can't hold, with the column at fault."""
+    name = "outage" if table == "fact_outages" else table.removeprefix("fact_")
+    return warehouse.path(f"{name}_quarantine")
+
+
 def _write(warehouse: Warehouse, table: str, key: str, checked: DataFrame, types: dict, mode: str = "overwrite") -> DataFrame:
     rows = checked.checkpoint(eager=True)
-    rows.where("broken_column IS NOT NULL").write.mode(mode).parquet(warehouse.path(table.replace("fact_", "") + "_quarantine"))
+    rows.where("broken_column IS NOT NULL").write.mode(mode).parquet(quarantine_path(warehouse, table))
     good = conform_types(rows.where("broken_column IS NULL"), types).withColumn("created_at", F.localtimestamp())
     L.append_fact_rows(warehouse, table, key, good, mode=mode)
     return warehouse.read(table)
@@ -121,23 +124,33 @@ def _rows_per_year(warehouse: Warehouse) -> DataFrame:
     return facts.join(dates, "date_key").groupBy("table_name", "year").agg(F.sum("n").alias("n"))
 
 
+def _on_unloaded_days(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """The rows dated on days of which the fact and its quarantine hold nothing."""
+    quarantine = warehouse.spark.read.parquet(quarantine_path(warehouse, table))
+    held = warehouse.read(table).select("date_key").union(quarantine.select("date_key")).distinct()
+    days = warehouse.read("dim_date").select("date_key").join(held, "date_key", "left_anti")
+    return rows.join(broadcast_if_small(days.checkpoint(eager=True)), "date_key", "left_semi").select(rows.columns)
+
+
 def extend_calendar(warehouse: Warehouse, returns: DataFrame, log: DataFrame, output: DataFrame, calendar: tuple[str, str]) -> DataFrame:
     """Widen a refreshed warehouse's calendar and load the rows that had no date in it.
 
-    Only missing days are added, after the stored keys, and only rows dated on
-    them; what is stored doesn't change, and a second run adds nothing.  Returns
-    ``rows_before`` and ``rows_added`` per fact table and year of ``calendar``.
+    Only missing days are added, after the stored keys.  Each fact then takes the
+    rows of those days for which it holds none, neither loaded nor quarantined;
+    what is stored doesn't change.  A run that stopped after widening the
+    calendar is therefore finished by the next, and one after that adds nothing.
+    Returns ``rows_before`` and ``rows_added`` per fact table and year of ``calendar``.
     """
     spark = warehouse.spark
     before = _rows_per_year(warehouse).withColumnRenamed("n", "rows_before").checkpoint(eager=True)
-    last_key = warehouse.read("dim_date").agg(F.max("date_key")).head()[0]
     L.load_dimensions(spark, warehouse, ("dim_date",), calendar)
     dims = L.Dimensions.stored(warehouse)
-    new = F.col("date_key") > last_key
-    if not warehouse.read("dim_date").where(new).isEmpty():
-        _write(warehouse, "fact_consumption", "consumption_key", checked_consumption(returns, dims).where(new), _types(schemas.FACT_CONSUMPTION, "consumption_key"), "append")
-        _write(warehouse, "fact_renewable", "renewable_key", checked_renewable(output, dims).where(new), _types(schemas.FACT_RENEWABLE, "renewable_key"), "append")
-        OutageStore(warehouse).merge(L.current_outage_rows(log, dims).where(new), fresh_dir(spark, "extended-outages"))
+    energy = _on_unloaded_days(warehouse, "fact_consumption", checked_consumption(returns, dims))
+    _write(warehouse, "fact_consumption", "consumption_key", energy, _types(schemas.FACT_CONSUMPTION, "consumption_key"), "append")
+    renewable = _on_unloaded_days(warehouse, "fact_renewable", checked_renewable(output, dims))
+    _write(warehouse, "fact_renewable", "renewable_key", renewable, _types(schemas.FACT_RENEWABLE, "renewable_key"), "append")
+    outages = _on_unloaded_days(warehouse, "fact_outages", L.current_outage_rows(log, dims))
+    OutageStore(warehouse).merge(outages, fresh_dir(spark, "extended-outages"))
     years = range(int(calendar[0][:4]), int(calendar[1][:4]) + 1)
     grid = spark.createDataFrame([(t, y) for t in L.FACT_ORDER for y in years], "table_name STRING, year SMALLINT")
     counted = grid.join(before, ["table_name", "year"], "left").join(_rows_per_year(warehouse), ["table_name", "year"], "left").na.fill(0)

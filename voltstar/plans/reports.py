@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltstar import domain
-from voltstar.functions.rounding import missing_if_nan
 from voltstar.operators.joins import broadcast_if_small
+from voltstar.operators.versions import RESTATED, energy_line_versions
+from voltstar.plans.transform import nan_to_null
 from voltstar.sources.warehouse import view_over
 
 
@@ -240,54 +241,24 @@ def band_compliance(fact: DataFrame, dim_disco: DataFrame, dim_tariff_band: Data
 def restatement_impact(returns: DataFrame) -> DataFrame:
     """Change in monthly DisCo totals when restated energy returns replace the originals.
 
-    For each reporting unit, month and class with a complete key, the
-    original line is the earliest filed (re-sent copies removed) and the
-    current line the latest, as in the current-returns job; ties on
-    ``submitted_at`` go to the smaller ``return_id`` for the original and the
-    greater for the current line.  Each version's energy injected, energy
-    billed and revenue are summed per DisCo and month (each line counted
-    under its own ``disco``), and ``change_*`` is current minus original
-    (null when either total is null).  ``restated_lines`` counts the current
-    lines that replaced an earlier filing.  NaN counts as missing.  Names that
-    aren't exactly a DisCo's are reported together under a null ``disco``.
-
-    Re-sent copies repeat every column of their line, so they cannot change
-    which line is earliest or latest and need no separate pass: one aggregate
-    per key picks both versions (partial aggregation, so a heavily restated
-    or re-sent key combines map-side), and one more per DisCo and month sums
-    them side by side; no join.  Only the eight columns used are read.
+    Lines are versions of one another as in ``current_energy_lines``: the
+    earliest is the original, the latest the current one, and every other line
+    of that unit, month and class counts by itself.  The amounts of both are
+    summed per DisCo and month; ``change_*`` is current minus original (null
+    when either total is null) and ``restated_lines`` counts the lines with more
+    than one version.  Names that aren't exactly a DisCo's are reported together
+    under a null ``disco``; lines without a date are left out.
+
+    One aggregate picks both versions (re-sent copies repeat every column, so
+    they change neither), and one more sums them side by side; no join.
     """
-    grain = ["reporting_unit", "record_date", "customer_class"]
-    measures = ["energy_injected_mwh", "energy_billed_mwh", "revenue_ngn_millions"]
-    raw = returns.select(*grain, "submitted_at", "return_id", "disco", *[missing_if_nan(F.col(m)).alias(m) for m in measures])
-    complete = raw.where(F.col("reporting_unit").isNotNull() & F.col("record_date").isNotNull() & F.col("customer_class").isNotNull())
-    line = F.struct("submitted_at", "return_id", "disco", *measures)
-    versions = complete.groupBy(*grain).agg(F.min(line).alias("original"), F.max(line).alias("current"))
-    stacked = versions.select(
-        "record_date",
-        F.explode(
-            F.array(
-                F.struct(F.lit(False).alias("is_current"), F.lit(0).alias("restated"), F.col("original").alias("line")),
-                F.struct(
-                    F.lit(True).alias("is_current"),
-                    (F.col("current.return_id") != F.col("original.return_id")).cast("int").alias("restated"),
-                    F.col("current").alias("line"),
-                ),
-            )
-        ).alias("v"),
-    ).select(
-        F.when(F.col("v.line.disco").isin(*domain.DISCO_REGION), F.col("v.line.disco")).alias("disco"),
-        "record_date",
-        F.col("v.is_current").alias("is_current"),
-        F.col("v.restated").alias("restated"),
-        *[F.col(f"v.line.{m}").alias(m) for m in measures],
-    )
-    sums = []
-    for m in measures:
-        sums.append(F.sum(F.when(~F.col("is_current"), F.col(m))).alias(f"original_{m}"))
-        sums.append(F.sum(F.when(F.col("is_current"), F.col(m))).alias(f"current_{m}"))
-    totals = stacked.groupBy("disco", "record_date").agg(F.sum("restated").cast("bigint").alias("restated_lines"), *sums)
-    out = [F.col("disco"), F.col("record_date"), F.col("restated_lines")]
-    for m in measures:
-        out += [F.col(f"original_{m}"), F.col(f"current_{m}"), (F.col(f"current_{m}") - F.col(f"original_{m}")).alias(f"change_{m}")]
-    return totals.select(*out)
+    versions = energy_line_versions(nan_to_null(returns).where("record_date IS NOT NULL"), original=F.min, current=F.max)
+    known = F.when(F.col("disco").isin(*domain.DISCO_REGION), F.col("disco"))
+    sums = [F.sum(f"{version}.{m}").alias(f"{version}_{m}") for m in RESTATED for version in ("original", "current")]
+    restated = F.count_if(F.col("original.return_id") != F.col("current.return_id"))
+    totals = versions.groupBy(known.alias("disco"), "record_date").agg(restated.alias("restated_lines"), *sums)
+    changes = []
+    for m in RESTATED:
+        original, current = F.col(f"original_{m}"), F.col(f"current_{m}")
+        changes += [original, current, (current - original).alias(f"change_{m}")]
+    return totals.select("disco", "record_date", "restated_lines", *changes)

@@ -1,15 +1,2 @@
-WITH copies AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY submitted_at DESC) AS rn FROM energy_returns
-  ) WHERE rn = 1
-),
-complete AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY reporting_unit, record_date, customer_class
-                                 ORDER BY submitted_at DESC, return_id DESC) AS rn
-    FROM copies WHERE reporting_unit IS NOT NULL AND record_date IS NOT NULL AND customer_class IS NOT NULL
-  ) WHERE rn = 1
-)
-SELECT * FROM complete
-UNION ALL
-SELECT * FROM copies WHERE reporting_unit IS NULL OR record_date IS NULL OR customer_class IS NULL
+WITH {{_energy_versions}}
+SELECT * EXCLUDE (first_rn, last_rn) FROM versions WHERE last_rn = 1

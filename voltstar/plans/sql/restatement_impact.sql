@@ -1,38 +1,18 @@
-WITH copies AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY submitted_at DESC) AS rn FROM energy_returns
-  ) WHERE rn = 1
-),
-ranked AS (
-  SELECT *,
-         row_number() OVER (PARTITION BY reporting_unit, record_date, customer_class ORDER BY submitted_at, return_id) AS first_rn,
-         row_number() OVER (PARTITION BY reporting_unit, record_date, customer_class ORDER BY submitted_at DESC, return_id DESC) AS last_rn,
-         count(*) OVER (PARTITION BY reporting_unit, record_date, customer_class) AS filings
-  FROM copies WHERE reporting_unit IS NOT NULL AND record_date IS NOT NULL AND customer_class IS NOT NULL
-),
-known AS (
+WITH {{_energy_versions}},
+lines AS (
   SELECT CASE WHEN disco IN ('Abuja DisCo', 'Benin DisCo', 'Eko DisCo', 'Enugu DisCo', 'Ibadan DisCo', 'Ikeja DisCo', 'Jos DisCo',
                              'Kaduna DisCo', 'Kano DisCo', 'Port Harcourt DisCo', 'Yola DisCo') THEN disco END AS disco,
-         record_date, first_rn, last_rn, filings,
-         CASE WHEN NOT isnan(energy_injected_mwh) THEN energy_injected_mwh END AS energy_injected_mwh,
-         CASE WHEN NOT isnan(energy_billed_mwh) THEN energy_billed_mwh END AS energy_billed_mwh,
-         CASE WHEN NOT isnan(revenue_ngn_millions) THEN revenue_ngn_millions END AS revenue_ngn_millions
-  FROM ranked
-),
-lines AS (
-  SELECT disco, record_date, FALSE AS is_current, 0 AS restated, energy_injected_mwh, energy_billed_mwh, revenue_ngn_millions
-  FROM known WHERE first_rn = 1
-  UNION ALL
-  SELECT disco, record_date, TRUE, CASE WHEN filings > 1 THEN 1 ELSE 0 END, energy_injected_mwh, energy_billed_mwh, revenue_ngn_millions
-  FROM known WHERE last_rn = 1
+         record_date, first_rn = 1 AS is_original, last_rn = 1 AS is_current,
+         energy_injected_mwh, energy_billed_mwh, revenue_ngn_millions
+  FROM versions WHERE record_date IS NOT NULL
 ),
 totals AS (
-  SELECT disco, record_date, CAST(sum(restated) AS BIGINT) AS restated_lines,
-         sum(energy_injected_mwh) FILTER (WHERE NOT is_current) AS original_energy_injected_mwh,
+  SELECT disco, record_date, count(*) FILTER (WHERE is_current AND NOT is_original) AS restated_lines,
+         sum(energy_injected_mwh) FILTER (WHERE is_original) AS original_energy_injected_mwh,
          sum(energy_injected_mwh) FILTER (WHERE is_current) AS current_energy_injected_mwh,
-         sum(energy_billed_mwh) FILTER (WHERE NOT is_current) AS original_energy_billed_mwh,
+         sum(energy_billed_mwh) FILTER (WHERE is_original) AS original_energy_billed_mwh,
          sum(energy_billed_mwh) FILTER (WHERE is_current) AS current_energy_billed_mwh,
-         sum(revenue_ngn_millions) FILTER (WHERE NOT is_current) AS original_revenue_ngn_millions,
+         sum(revenue_ngn_millions) FILTER (WHERE is_original) AS original_revenue_ngn_millions,
          sum(revenue_ngn_millions) FILTER (WHERE is_current) AS current_revenue_ngn_millions
   FROM lines GROUP BY disco, record_date
 )
