@@ -23,3 +23,12 @@ def test_stages_take_effect(spark, tmp_path):
 def test_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_missing_languages_are_filled_in(spark):
+    letters = {"aa": "abcde", "bb": "vwxyz"}
+    made = [(prose(i, 30).translate(str.maketrans("aeiou", letters[lang])), lang) for i in range(60) for lang in letters]
+    labels = [lang if i % 4 else None for i, (_, lang) in enumerate(made)]
+    docs = documents(spark, [text for text, _ in made] + ["?! 12", None], [*labels, "aa", None])
+    got = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"]) for r in got] == [(i, lang) for i, (_, lang) in enumerate(made)]

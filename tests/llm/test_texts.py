@@ -2,10 +2,12 @@ import random
 import re
 import zlib
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import CLASHING, DOCUMENTS, ODD_TEXTS, clashing, documents, prose, rows_of
 from voltstar.llm.language_id import identify_language, train_language_model
 from voltstar.llm.near_dedup import group_near_duplicates
-from voltstar.llm.passage_dedup import remove_repeated_passages
+from voltstar.llm.passage_dedup import SKETCH_ROWS, crowded_columns, remove_repeated_passages, sketch_column
 from voltstar.llm.secret_scan import find_secrets, mask_documents, scan_secrets
 
 SPACE = " \t\n\v\f\r"
@@ -54,6 +56,18 @@ def test_passages_of_repeated_and_missing_ids(spark):
     assert remove_repeated_passages(spark.createDataFrame([], CLASHING)).count() == 0
 
 
+def test_the_window_sketch_never_counts_too_low(spark):
+    pick = random.Random(3)
+    cells = [(pick.randrange(1 << 40), pick.choice([1, 1, 1, 2, 9])) for _ in range(3000)]
+    rows = spark.createDataFrame([(cell,) for cell, n in cells for _ in range(n)], "cell long").repartition(7)
+    often = {cell for cell, n in cells if n > 1}
+    for width, most in ((1 << 16, 300), (16, 3000)):  # also one that is far too narrow
+        columns = F.array(*(sketch_column(F.col("cell"), row, width) for row in range(SKETCH_ROWS)))
+        crowded = {tuple(r) for r in crowded_columns(rows, width).collect()}
+        found = {r["cell"] for r in rows.select("cell", columns.alias("at")).distinct().collect() if all((row, at) in crowded for row, at in enumerate(r["at"]))}
+        assert often <= found and len(found - often) <= most
+
+
 def near_groups(texts, shingle, percent):
     sets = []
     for text in texts:
@@ -100,8 +114,11 @@ def test_languages(spark):
     model = train_language_model(docs.where("doc_id % 5 <> 0"))
     got = identify_language(docs.where("doc_id % 5 = 0"), model).join(docs, "doc_id").collect()
     assert len(got) == 48 and all(r["lang_pred"] == r["lang"] and 0.5 < r["score"] < 1 for r in got)
-    odd = identify_language(clashing(spark, [None, "", "12 ?!", "vwv"]), model)
-    assert [r["lang_pred"] for r in odd.orderBy("doc_id").collect()] == ["und", "und", "und", "bb"]
+    odd = identify_language(clashing(spark, [None, "", "12 ?!", "½ ② Ⅷ ² ٣", "vwv", "bad " * 500_000]), model, carry=["text", "id"])
+    odd = odd.orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in odd] == ["und", "und", "und", "und", "bb", "aa"]
+    assert odd[4]["carried"].asDict() == {"text": "vwv", "id": "x"}
+    assert identify_language(spark.createDataFrame([], CLASHING), model).count() == 0
     assert (model.weights == 0).mean() > 0.5
 
 

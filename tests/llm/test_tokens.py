@@ -105,6 +105,23 @@ def test_packing_places_every_id_once():
     assert cost.max() < 1.3 * cost.mean()
 
 
+def test_documents_go_to_windows_of_their_tier():
+    pick = np.random.default_rng(5)
+    lengths = np.concatenate([pick.integers(20, 250, 3000), pick.integers(260, 510, 200), pick.integers(520, 1020, 100), pick.integers(1030, 9000, 50)])
+    windows = pack(lengths, 2048)
+    sizes = np.array([size for size, _ in windows])
+    assert set(sizes[:-6]) == {256, 512, 1024, 2048} and (sizes == 256).sum() > 500
+    assert all(size == sum(n for *_, n in pieces) for size, pieces in windows[:-1])
+    for size, pieces in windows[:-6]:  # the first piece opened the window
+        document, start, n = pieces[0]
+        assert n == 2048 or max(256, 1 << int(n - 1).bit_length()) == size
+    assert sum(n for _, pieces in windows for *_, n in pieces) == lengths.sum()
+    # Every step group gets its share of all tiers.
+    groups = step_groups(windows, 64)
+    tokens = np.bincount(groups, sizes)
+    assert tokens.max() < 1.3 * tokens.mean()
+
+
 def test_packed_documents(spark):
     ids = [[*x, 1] for x in library_ids(WORDS, TEXTS)]
     got = pack_documents(clashing(spark, TEXTS), tokenizer_path(WORDS), end_id=1, context=256).collect()

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltstar.llm.chunks import blocks, text_column
 
@@ -24,7 +25,6 @@ UNKNOWN = "und"
 FEATURE_BITS = 15
 N_FEATURES = 1 << FEATURE_BITS
 
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
@@ -67,7 +67,7 @@ class LanguageModel:
         """The likeliest language of each text and its probability; texts without letters get ``und`` and 0."""
         names, scores = [], np.zeros(len(texts))
         for i, (text, (at, counts)) in enumerate(zip(texts.to_pylist(), _ngram_counts(texts))):
-            if not self.languages or not _LETTER.search(text):
+            if not self.languages or not any(map(str.isalpha, text)):
                 names.append(UNKNOWN)
                 continue
             p = _softmax(_weights(counts, self.idf[at]) @ self.weights[at] / self.temperature)
@@ -176,18 +176,24 @@ def train_language_model(labelled: DataFrame, max_rows: int = 10_000, epochs: in
     return LanguageModel(languages, idf, np.frombuffer(fitted["weights"], "<f4").reshape(N_FEATURES, len(languages)), fitted["temperature"])
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column_name: str = "text") -> DataFrame:
-    """One row per input row: its id, ``lang_pred`` and ``score``, from the whole text alone.
+def identify_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column_name: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """One row per input row, also where ids repeat: its id, ``lang_pred`` and ``score``, from the
+    whole text alone, however long it is.
 
-    Null texts and texts without a letter get ``und`` with score 0; ties go to the first
-    language in alphabetical order; other columns are left out.
+    Null texts and texts without a letter get ``und`` with score 0 (digits of any script,
+    fractions and numerals are no letters); ties go to the first language in alphabetical order.
+    Columns named in ``carry`` come back in a struct ``carried``, where no name can clash; others
+    are left out. An empty table gives no rows.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
+    carried = F.struct(*(carry or [F.lit(None).cast("boolean").alias("nothing")])).alias("carried")
+    rows = docs.select(id_column, text_column_name, carried)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in blocks(text_column(batch.column(1))):
                 names, scores = model.predict(texts)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(names, pa.string()), pa.array(scores)], names=[id_column, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(names, pa.string()), pa.array(scores), batch.column(2).slice(at, len(texts))], names=[id_column, "lang_pred", "score", "carried"])
 
-    return docs.select(id_column, text_column_name).mapInArrow(predict, f"`{id_column}` {id_type}, lang_pred string, score double")
+    found = rows.mapInArrow(predict, StructType.fromDDL(f"`{id_column}` {id_type}, lang_pred string, score double").add(rows.schema["carried"]))
+    return found if carry else found.drop("carried")

@@ -1,11 +1,13 @@
 """Packing of tokenized documents into training windows of several lengths.
 
-Windows come in tiers: the context length and the powers of two below it. A document is cut
-into full context windows, and its rest is routed to the tier it fits. Long windows are opened
-by the longest rests, their gaps are filled from shorter tiers, and a last gap is closed with
-the start of another rest. What a group has left over is cut to fill shorter windows exactly,
-so only the last few ids of a group are ever padded. Windows are then dealt to step groups of
-equal size so that attention costs are even.
+Windows come in tiers: the context length and the powers of two below it, down to
+``SHORTEST_TIER``. A document is cut into full context windows, and its rest is routed to the
+shortest tier that holds it, so short documents don't share attention with many others. Tiers
+are packed from the longest down. Each of their windows is opened by one of their own rests; the
+gap is filled with the longest rests that fit, which mostly come from shorter tiers, and closed
+with the start of another one. What a group has left over at the end is cut to fill shorter windows
+exactly, so only the last few ids of a group are ever padded. The windows of all tiers are then
+dealt to step groups of equal size so that attention costs are even.
 
 Documents are packed in groups of a few megabytes, where they are read: nothing is shuffled
 and a group's size does not depend on the table's.
@@ -25,7 +27,9 @@ from pyspark.sql import DataFrame
 from voltstar.llm.chunks import blocks, text_column
 from voltstar.llm.vocabularies import chunk_encoder
 
+SHORTEST_TIER = 256
 SHORTEST_WINDOW = 64
+"""Length down to which the ids left over at the end get windows that fit them."""
 
 
 class _Rests:
@@ -73,14 +77,15 @@ def pack(lengths: np.ndarray, context: int = 2048) -> list[tuple[int, list[tuple
     rests = _Rests(ends, lengths[ends] // context * context, lengths[ends] % context)
     last: list[tuple[int, int, int]] = []
     while longest := rests.take(context):
-        pieces, room = [longest], context - longest[2]
+        tier = min(context, max(SHORTEST_TIER, 1 << (longest[2] - 1).bit_length()))
+        pieces, room = [longest], tier - longest[2]
         while room and (piece := rests.take(room) or rests.take_part(room)):
             pieces.append(piece)
             room -= piece[2]
         if room:
             last = pieces
         else:
-            windows.append((context, pieces))
+            windows.append((tier, pieces))
     left = sum(n for _, _, n in last)
     while left:
         size = 1 << (left.bit_length() - 1)

@@ -3,26 +3,29 @@
 A window is a run of ``WINDOW`` consecutive words. Windows of one document that start in a
 document with a smaller id are removed, word by word; everything is judged on the input.
 
-Grouping every window of a corpus would move many times its size. A count-min sketch is taken
-first. Each window is hashed to a cell, and a cell counts the different texts it meets, as far
-as two: it keeps the smallest and the largest text hash. Every task sketches its own documents
-and the sketches are merged. A count can only be too high, since other windows may share the
-cell, so windows of cells that met one text are unique and are left out without loss. Cells are
-stored sparsely and spread over the cluster, so the sketch is as wide as 40 bits allow.
+Grouping every window of a corpus would move many times its size, so a count-min sketch tells
+first which windows may repeat. Every document enters each of its windows' cells once. A task
+counts the cells of its documents in saturating counters, in rows of different hashes, and the
+tasks' sketches are added up range by range over the cluster. A window's estimate is its smallest
+counter; it can only be too high, so windows estimated at one document are unique and are left
+out without loss. The sketch is as wide as a multiple of the number of cells, whatever the
+corpus's size, and holds only counters that are in use. The second pass groups exactly those
+windows that were estimated to repeat.
+
 Overlapping windows mostly share a cell: it comes from the smallest hash of any half-length run
-inside the window, which is the same wherever that window occurs. The second pass groups
-exactly those windows whose cell met more texts. Copies of a whole text are told by a hash of it
-and don't enter that pass.
+inside the window, which is the same wherever that window occurs. Copies of a whole text are told
+by a hash of it and don't enter the second pass.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,13 @@ from voltstar.session import fresh_dir
 
 WINDOW = 50
 CELL_BITS = 40
+SKETCH_ROWS = 2
+SKETCH_WIDTH = 8
+"""Counters per cell and row; a unique window shares both of its counters in about 1 of 70 cases."""
+RANGE = 1 << 20
+"""Counters of a row that are added up together."""
+TASK_CELLS = 1 << 22
+"""Cells that a task counts before it passes its sketch on."""
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LAST_ID = (1 << 63) - 1
@@ -71,27 +81,66 @@ def _copies(keyed: DataFrame) -> DataFrame:
 
 
 def _repeated_windows(keyed: DataFrame, copies: DataFrame, folder: str, window: int) -> DataFrame:
-    """For each document that isn't a copy, the cells that a document with another text may share:
-    ``id``, ``version``, ``cells``."""
+    """For each document that isn't a copy, its cells that are estimated to repeat: ``id``,
+    ``version``, ``cells``."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(text_column(batch.column(2)), BLOCK_BYTES):
                 keys = np.unique(_windows(texts, window)[3])
                 text = pa.array(first + (keys >> np.uint64(CELL_BITS)).astype(np.int64))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(text), batch.column(1).take(text), pa.array(_cell_numbers(keys))], names=["id", "version", "cell"])
 
-    spark = keyed.sparkSession
-    keyed.select("id", "version", "text").mapInArrow(sketch, "id long, version long, cell long").write.parquet(f"{folder}/cells")
-    cells = spark.read.parquet(f"{folder}/cells")
-    # Two texts in a cell make it crowded, however many copies there are of one.
-    crowded = cells.groupBy("cell").agg(F.min("version").alias("least"), F.max("version").alias("most")).where("least < most").select("cell")
-    suspects = cells.join(crowded, "cell").groupBy("id", "version").agg(F.collect_list("cell").alias("cells"))
-    suspects.join(copies, ["id", "version"], "left_anti").write.parquet(f"{folder}/repeated")
-    return spark.read.parquet(f"{folder}/repeated")
-
-
-def _covered_windows(keyed: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
+    cells = stored(keyed.select("id", "version", "text").mapInArrow(enter, "id long, version long, cell long"), "cells")
+    width = 1 << max(0, SKETCH_WIDTH * cells.count() - 1).bit_length()
+    # Stored, so that Spark can split the cells of a frequent counter in the joins.
+    crowded = stored(crowded_columns(cells, width), "crowded")
+    suspects = cells
+    for row in range(SKETCH_ROWS):
+        counters = crowded.where(F.col("row") == row).select(F.col("at").alias(f"at{row}"))
+        suspects = suspects.join(counters, sketch_column(F.col("cell"), row, width) == F.col(f"at{row}"), "left_semi")
+    return stored(suspects.groupBy("id", "version").agg(F.collect_list("cell").alias("cells")).join(copies, ["id", "version"], "left_anti"), "repeated")
+
+
+def sketch_column(cell: Column, row: int, width: int) -> Column:
+    """The counter of a cell in a row of the sketch; ``width`` is a power of two."""
+    return F.xxhash64(cell, F.lit(row)).bitwiseAND(F.lit(width - 1))
+
+
+def crowded_columns(cells: DataFrame, width: int) -> DataFrame:
+    """The counters that reach two, as (``row``, ``at``), of a sketch of all rows' ``cell``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The task's counters that are in use, a row for each range; those above one come twice."""
+        held: list[np.ndarray] = []
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held.append(np.stack([c.to_numpy() for c in batch.columns]))
+            if held and (batch is None or sum(h.shape[1] for h in held) >= TASK_CELLS):
+                for row, columns in enumerate(np.concatenate(held, axis=1)):
+                    at, n = np.unique(columns, return_counts=True)
+                    at = np.repeat(at, np.minimum(n, 2))
+                    first = np.flatnonzero(np.diff(at // RANGE, prepend=-1))
+                    inside = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)).astype(np.int32)), pa.array((at % RANGE).astype(np.int32)))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), row, np.int32)), pa.array(at[first] // RANGE), inside], names=["row", "range", "inside"])
+                held = []
+
+    def add(key: tuple, sketches: pa.Table) -> pa.Table:
+        row, number = (k.as_py() for k in key)
+        total = np.bincount(sketches["inside"].combine_chunks().flatten().to_numpy(), minlength=1)
+        at = np.flatnonzero(total > 1) + number * RANGE
+        return pa.table([pa.array(np.full(len(at), row, np.int32)), pa.array(at)], names=["row", "at"])
+
+    columns = [sketch_column(F.col("cell"), row, width).alias(f"at{row}") for row in range(SKETCH_ROWS)]
+    sketches = cells.select(*columns).mapInArrow(count, "row int, range long, inside array<int>")
+    return sketches.groupBy("row", "range").applyInArrow(add, "row int, at long")
+
+
+def _covered_windows(keyed: DataFrame, repeated: DataFrame, folder: str, window: int) -> DataFrame:
     """For each document the first words ``at`` of windows that an earlier document also has.
 
     A window that a document holds more than once is one row with all its places.
@@ -120,8 +169,12 @@ def _covered_windows(keyed: DataFrame, repeated: DataFrame, window: int) -> Data
                 )
 
     suspects = keyed.join(repeated, ["id", "version"]).select("id", "version", "text", "cells")
-    windows = suspects.mapInArrow(exact, "mark long, mark2 int, id long, version long, at array<int>")
+    suspects.mapInArrow(exact, "mark long, mark2 int, id long, version long, at array<int>").write.parquet(f"{folder}/windows")
+    windows = keyed.sparkSession.read.parquet(f"{folder}/windows")
+    # Both sides are stored, so that Spark can split the places of a frequent passage in the join.
     earliest = windows.groupBy("mark", "mark2").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    earliest.write.parquet(f"{folder}/earliest")
+    earliest = keyed.sparkSession.read.parquet(f"{folder}/earliest")
     return windows.join(earliest, ["mark", "mark2"]).where("first_id < id").groupBy("id", "version").agg(F.flatten(F.collect_list("at")).alias("at"))
 
 
@@ -169,7 +222,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool
     copies = _copies(keyed)
     copies.write.parquet(f"{folder}/copies")
     copies = docs.sparkSession.read.parquet(f"{folder}/copies")
-    covered = _covered_windows(keyed, _repeated_windows(keyed, copies, folder, window), window)
+    covered = _covered_windows(keyed, _repeated_windows(keyed, copies, folder, window), folder, window)
     removed = covered.withColumn("copied", F.lit(False)).union(copies.select("id", "version", F.lit(None).cast("array<int>"), F.lit(True)))
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
