@@ -2,7 +2,7 @@
 
 Stages run in order; each gets what the one before it kept:
 
-1. language: documents whose language can't be told are dropped.
+1. language: missing languages are filled in; documents without any language are dropped.
 2. near duplicates: of each group of near-identical documents one stays.
 3. repeated passages: passages of 50 words and more are cut where an earlier document has them.
 4. secrets: credentials are masked.
@@ -26,18 +26,19 @@ from voltstar.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, since they have no text or no letters.
+    """Give documents without a ``lang`` the one their text is in, and drop those without letters.
 
-    A low score is no reason to drop one: short and mixed texts have it too. The model learns
-    from the labels of the documents at hand. Without any label no language is known, and all
-    documents stay.
+    The model learns from the labels of the documents at hand; labels that are there stay. A low
+    score is no reason to drop a document: short and mixed texts have it too. Without any label
+    no language is known, and all documents stay as they are, as they do in an empty table. Rows
+    that repeat an id are judged one by one.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs
-    found = identify_language(docs, model)
-    rejected = found.where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = identify_language(docs, model, carry=docs.columns).where(F.col("lang_pred") != UNKNOWN)
+    filled = {"lang": F.coalesce("carried.lang", "lang_pred")}
+    return found.select(*(filled.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
