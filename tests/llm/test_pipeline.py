@@ -32,3 +32,9 @@ def test_missing_languages_are_filled_in(spark):
     docs = documents(spark, [text for text, _ in made] + ["?! 12", None], [*labels, "aa", None])
     got = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
     assert [(r["doc_id"], r["lang"]) for r in got] == [(i, lang) for i, (_, lang) in enumerate(made)]
+
+
+def test_cutting_passages_leaves_other_texts_as_they_are(spark):
+    texts = [None, "", " a\t b \n", "\x00 é\r\n"]
+    got = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "").orderBy("doc_id").collect()
+    assert [(r["text"], r["n_chars"]) for r in got] == [(t, None if t is None else len(t)) for t in texts]
