@@ -50,9 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing left are dropped."""
-    kept = remove_repeated_passages(docs, layout=True, carry=docs.columns)
+    # The text comes back as ``kept``, white space included, and needn't travel a second time.
+    missing = "text is null"
+    carry = [*(c for c in docs.columns if c != "text"), missing]
+    kept = remove_repeated_passages(docs.withColumn(missing, F.col("text").isNull()), layout=True, carry=carry)
     rows = kept.where("n_removed = 0 OR n_removed < n_words")
-    return _with_text(rows, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text")), docs.columns, "carried.")
+    return _with_text(rows, F.when(~F.col(f"carried.`{missing}`"), F.col("kept")), docs.columns, "carried.")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
