@@ -1,9 +1,10 @@
 import numpy as np
+import pytest
 
 from tests.llm.rows import VECTORS, rows_of
 from voltstar.llm.components import connected_components
 from voltstar.llm.vector_dedup import group_near_vectors
-from voltstar.llm.vector_search import search_vectors
+from voltstar.llm.vector_search import ListIndex, fit_lists, search_vectors
 
 ODD = [None, [], [0.0] * 16, [1.0] * 15, [1.0] * 15 + [None], [float("nan")] + [1.0] * 15, [float("inf")] * 16]
 
@@ -62,6 +63,38 @@ def test_search_reaches_its_recall(spark):
     assert len(got) == 150 and found >= 0.9 * 1500
 
 
+@pytest.mark.parametrize("groups", [0, 40])
+def test_lists_leave_vectors_unscored(groups):
+    pick = np.random.default_rng(4)
+    vectors = pick.standard_normal((6000, 32))
+    if groups:
+        vectors = 0.3 * vectors + pick.standard_normal((groups, 32))[pick.integers(0, groups, 6000)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = fit_lists(vectors[:4000], 1.0, 32, 10)
+    row, home = index.homes(vectors)
+    member = np.zeros((6000, 32), bool)
+    member[row, home] = True
+    assert member.any(axis=1).all() and (groups or len(row) > 6000)  # without clear groups some lie near a boundary
+    queries = vectors[4000:4300]
+    read = np.zeros((300, 32), bool)
+    read[index.search(queries)] = True
+    assert (read @ member.sum(axis=0)).mean() < (0.4 if groups else 1.0) * 6000
+    nearest = np.argsort(-(queries @ vectors.T), axis=1)[:, 1:11]
+    assert (member[nearest] & read[:, None, :]).any(axis=2).mean() > 0.95
+
+
+def test_a_search_from_a_small_list_takes_others_too(spark):
+    index = ListIndex(np.array([[0.0, 1, 0], [0, 2, 0], [0, 9, 0]]), np.array([[1], [2], [0]]), 9.0, ratio=1.1)
+    sizes = np.array([3, 4, 90])
+    for wanted, lists in ((3, [0]), (5, [0, 1]), (50, [0, 1, 2]), (500, [0, 1, 2])):
+        assert [at.tolist() for at in index.search_for(np.array([[0.0, 1]]), sizes, wanted)] == [[0] * len(lists), lists]
+    # Three vectors far from all others: each finds them all the same.
+    pick = np.random.default_rng(6)
+    vectors = np.vstack([pick.standard_normal((2000, 8)), 50 + 0.01 * pick.standard_normal((3, 8))])
+    rows = table(spark, vectors)
+    assert search_vectors(rows, rows.where("vec_id >= 1990"), k=15).groupBy("query_id").count().where("count = 15").count() == 13
+
+
 def test_search_ties_and_odd_rows(spark):
     rows = table(spark, [[1.0] * 16] * 9).union(table(spark, ODD, 100))
     got = search_vectors(rows, rows.where("vec_id IN (2, 100, 102)"), k=4).orderBy("rank").collect()

@@ -28,13 +28,14 @@ SAMPLE_ROWS = 20_000
 MAX_LISTS = 4096
 REPLICAS = 4
 """Lists that a vector near a boundary may be in."""
-BOUNDARY = 1.1
-"""A further list takes a vector if its centroid is at most this many times as far as the closest."""
+BOUNDARIES = (1.005, 1.01, 1.02, 1.05, 1.1)
+"""A further list takes a vector if its centroid is at most this many times as far as the closest.
+The one that leaves the fewest vectors to score is chosen: wide ones suit vectors in clear groups."""
 NEIGHBOURS = 16
 EVERY_LIST = 1e6
 """A ratio that leaves no list out."""
 BLOCK_ROWS = 4096
-RECALL = 0.98
+RECALL = 0.97
 """Share of the true neighbours that the sample's search must reach when the ratio is chosen."""
 
 
@@ -52,17 +53,18 @@ class ListIndex:
     length: float
     """The longest vector's length."""
     ratio: float = 1.0
+    boundary: float = 1.0
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0))
         return np.hstack([vectors, rest[:, None]])
 
-    def homes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def homes(self, vectors: np.ndarray, boundary: float | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The lists that each vector goes into, as pairs of its number and a list's."""
         distance = _distances(self.lift(vectors), self.centroids)
         near = np.argsort(distance, axis=1, kind="stable")[:, :REPLICAS]
         apart = np.take_along_axis(distance, near, axis=1)
-        row, place = np.nonzero(apart <= apart[:, :1] * BOUNDARY)
+        row, place = np.nonzero(apart <= apart[:, :1] * (boundary or self.boundary))
         return row, near[row, place]
 
     def search(self, queries: np.ndarray, ratio: float | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +93,21 @@ class ListIndex:
                 q, c = query[part : part + (1 << 16)], to[part : part + (1 << 16)]
                 distance[q, c] = np.sqrt(((lifted[q] - self.centroids[c]) ** 2).sum(axis=1))
 
+    def search_for(self, queries: np.ndarray, sizes: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``search``, but the lists of each query hold ``wanted`` vectors if all lists together do.
+
+        A query in a small dense list may find no other within the ratio; it then takes the
+        closest lists until they hold enough.
+        """
+        query, home = self.search(queries)
+        few = np.flatnonzero(np.bincount(query, sizes[home], minlength=len(queries)) < wanted)
+        lifted = np.hstack([queries[few], np.zeros((len(few), 1))])
+        near = np.argsort(_distances(lifted, self.centroids), axis=1, kind="stable")
+        held = sizes[near]
+        row, place = np.nonzero(np.cumsum(held, axis=1) - held < wanted)
+        pairs = np.concatenate([query * len(sizes) + home, few[row] * len(sizes) + near[row, place]])
+        return np.divmod(np.unique(pairs), len(sizes))
+
 
 def _split_evenly(points: np.ndarray, n_lists: int) -> np.ndarray:
     """The means of ``n_lists`` groups (a power of two) of equal size, halved along their widest axis."""
@@ -110,8 +127,8 @@ def _split_evenly(points: np.ndarray, n_lists: int) -> np.ndarray:
 
 
 def fit_lists(sample: np.ndarray, length: float, n_lists: int, k: int) -> ListIndex:
-    """Centroids, their graph, and the smallest ratio whose search finds enough of the sample's
-    true ``k`` nearest neighbours."""
+    """Centroids, their graph, and the boundary and ratio whose search finds enough of the sample's
+    true ``k`` nearest neighbours while it scores the fewest vectors."""
     lifted = ListIndex(sample[:0], sample[:0], length).lift(sample)
     centroids = _split_evenly(lifted, n_lists)
     for _ in range(4):
@@ -127,16 +144,23 @@ def fit_lists(sample: np.ndarray, length: float, n_lists: int, k: int) -> ListIn
     scores = sample[queries] @ sample.T
     scores[np.arange(len(queries)), queries] = -np.inf
     wanted = np.argsort(-scores, axis=1, kind="stable")[:, : min(k, len(sample) - 1)]
-    row, home = index.homes(sample)
-    member = np.zeros((len(sample), n_lists), bool)
-    member[row, home] = True
-    for ratio in np.append(np.arange(1.02, 1.6, 0.02), EVERY_LIST):
+    members = {}
+    for boundary in BOUNDARIES:
+        members[boundary] = np.zeros((len(sample), n_lists), bool)
+        members[boundary][index.homes(sample, boundary)] = True
+    fits = []  # vectors scored, ratio and boundary
+    for ratio in np.append(np.arange(1.02, 1.6, 0.01), EVERY_LIST):
         read = np.zeros((len(queries), n_lists), bool)
         read[index.search(sample[queries], ratio)] = True
-        found = (member[wanted] & read[:, None, :]).any(axis=2)
-        if not found.size or found.mean() >= RECALL:
+        for boundary, member in list(members.items()):
+            found = (member[wanted] & read[:, None, :]).any(axis=2)
+            if not found.size or found.mean() >= RECALL or ratio == EVERY_LIST:
+                fits.append((int((read @ member.sum(axis=0)).sum()), float(ratio), boundary))
+                del members[boundary]
+        if not members:
             break
-    return ListIndex(centroids, index.links, length, float(ratio))
+    _, ratio, boundary = min(fits)
+    return ListIndex(centroids, index.links, length, ratio, boundary)
 
 
 def _best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,7 +216,7 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colum
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values in _parts(batches, size):
-            row, home = index.search(values)
+            row, home = index.search_for(values, sizes, (k + 1) * REPLICAS)  # a vector may be in several of them
             yield _vector_batch([pa.array(home, pa.int32()), pa.array(ids[row])], ["list", "id"], values[row])
 
     def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -204,6 +228,9 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, id_colum
 
     shape = "list int, id long, vector array<double>"
     listed = stored(rows.select("id", "vector").mapInArrow(place, shape), "lists")
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for r in listed.groupBy("list").count().collect():  # MAX_LISTS rows at most
+        sizes[r["list"]] = r["count"]
     routed = stored(asked.select("id", "vector").mapInArrow(route, shape), "routes")
     # Lists and their queries are cut into blocks, and every pair of blocks is a group of its own.
     blocks = [t.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(n)) for t, n in ((listed, "n_parts"), (routed, "n_turns"))]
@@ -244,10 +271,10 @@ def _fit_in_a_task(chosen: DataFrame, length: float, n_lists: int, size: int, k:
         parts = [values for _, values in _parts(batches, size)]
         if parts:
             index = fit_lists(np.concatenate(parts), length, n_lists if sum(map(len, parts)) >= 2 * n_lists else 1, k)
-            yield pa.RecordBatch.from_arrays([pa.array([index.centroids.tobytes()]), pa.array([index.links.astype("<i8").tobytes()]), pa.array([index.ratio])], names=["centroids", "links", "ratio"])
+            yield pa.RecordBatch.from_arrays([pa.array([index.centroids.tobytes()]), pa.array([index.links.astype("<i8").tobytes()]), pa.array([index.ratio]), pa.array([index.boundary])], names=["centroids", "links", "ratio", "boundary"])
 
-    fitted = chosen.select("id", "vector").repartition(1).sortWithinPartitions("id").mapInArrow(fit, "centroids binary, links binary, ratio double").head()
+    fitted = chosen.select("id", "vector").repartition(1).sortWithinPartitions("id").mapInArrow(fit, "centroids binary, links binary, ratio double, boundary double").head()
     if fitted is None:
         return ListIndex(np.zeros((1, size + 1)), np.zeros((1, 1), np.int64), length, EVERY_LIST)
     centroids = np.frombuffer(fitted["centroids"]).reshape(-1, size + 1)
-    return ListIndex(centroids, np.frombuffer(fitted["links"], "<i8").reshape(len(centroids), -1), length, fitted["ratio"])
+    return ListIndex(centroids, np.frombuffer(fitted["links"], "<i8").reshape(len(centroids), -1), length, fitted["ratio"], fitted["boundary"])
