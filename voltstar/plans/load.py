@@ -40,33 +40,19 @@ class LoadRejected(RuntimeError):
     """A fact load found constraint violations and wrote nothing."""
 
 
-CONSUMPTION_FACT_COLUMNS = [
-    "date_key", "disco_key", "class_key", "band_key",
-    "energy_injected_mwh", "energy_billed_mwh", "system_loss_mwh",
-    "loss_rate_pct", "atc_c_loss_pct", "hours_of_supply",
-    "collection_efficiency_pct", "tariff_rate_ngn_kwh",
-    "revenue_ngn_millions", "revenue_collected_ngn_m",
-    "customer_count", "energy_per_customer_kwh",
-    "state", "region",
-]
-OUTAGE_FACT_COLUMNS = [
-    "outage_id", "date_key", "disco_key",
-    "start_datetime", "end_datetime", "duration_hours",
-    "response_time_hrs", "customers_affected", "mwh_lost",
-    "saidi_minutes", "saifi_events",
-    "cause_category", "cause_grouped", "severity",
-    "affected_state", "fault_location", "resolved",
-]
-RENEWABLE_FACT_COLUMNS = [
-    "date_key", "type_key", "state",
-    "installed_capacity_mw", "generation_mwh", "capacity_factor_pct",
-    "grid_share_pct", "co2_avoided_tonnes", "project_count",
-    "investment_usd_millions", "lcoe_estimate_usd_mwh",
-]
+def _loaded_columns(ddl: str) -> list[str]:
+    """A fact's columns without its surrogate key, which comes first, and the time of creation."""
+    return [c for c in schemas.column_names(ddl)[1:] if c != "created_at"]
+
+
+CONSUMPTION_FACT_COLUMNS = _loaded_columns(schemas.FACT_CONSUMPTION)
+OUTAGE_FACT_COLUMNS = _loaded_columns(schemas.FACT_OUTAGES)
+RENEWABLE_FACT_COLUMNS = _loaded_columns(schemas.FACT_RENEWABLE)
 
 # NOT NULL measures of the consumption fact.
 CONSUMPTION_NOT_NULL = ["energy_injected_mwh", "energy_billed_mwh", "system_loss_mwh"]
 
+
 def fact_defaults() -> dict:
     """Defaults of columns a load omits (a column that is present keeps its nulls)."""
     return {
@@ -170,9 +156,6 @@ def renewable_fact_rows(clean: DataFrame, dims: Dimensions) -> DataFrame:
     return conform_types(rows, _fact_types(schemas.FACT_RENEWABLE, ["renewable_key"]), fact_defaults())
 
 
-# --- constraint gates -----------------------------------------------------
-
-
 # --- fact loads -----------------------------------------------------------
 
 
