@@ -22,11 +22,11 @@ def _fresh_warehouse(spark):
     return wh
 
 
-def _report(outage_id, day, disco="Eko DisCo", location="Feeder 1"):
+def _report(outage_id, day, disco="Eko DisCo", location="Feeder 1", month=5):
     """A made-up incident report, logged on the given day of June 2023."""
     values = {
-        "outage_id": outage_id, "disco": disco, "affected_state": "Lagos", "start_datetime": "2023-05-01 10:00:00",
-        "end_datetime": "2023-05-01 12:00:00", "duration_hours": 2.0, "cause_category": "Transformer Fault", "severity": "High",
+        "outage_id": outage_id, "disco": disco, "affected_state": "Lagos", "start_datetime": f"2023-{month:02}-01 10:00:00",
+        "end_datetime": f"2023-{month:02}-01 12:00:00", "duration_hours": 2.0, "cause_category": "Transformer Fault", "severity": "High",
         "customers_affected": 100 + day, "mwh_lost": 1.5, "response_time_hrs": 1.0, "fault_location": location, "resolved": True,
         "logged_at": dt.datetime(2023, 6, day),
     }
@@ -106,3 +106,46 @@ def test_buckets_grow_with_the_number_of_incidents(spark):
         _stream(spark, wh, [_report(f"{day}-{i}", day) for i in range(n)], day, rows_per_bucket=5)
     assert len(_content(wh)[0]) == 45
     assert [r[0] for r in OutageStore(wh).current().select("n_buckets").distinct().collect()] == [9]
+
+
+def _files(wh, table):
+    """The data files of an outage table by the month of their bucket."""
+    found = {}
+    for folder, _, names in os.walk(wh.path(table).removeprefix("file:")):
+        if "bucket=" in folder:
+            month = folder.rsplit("bucket=")[1].split("_")[0]
+            found.setdefault(month, set()).update(n for n in names if n.endswith(".parquet"))
+    return found
+
+
+def test_a_small_batch_rewrites_only_the_months_it_concerns(spark):
+    wh = _fresh_warehouse(spark)
+    L.refresh_outage_warehouse(wh, _log(spark, [_report(f"{m}-{i}", 1, month=m) for m in (1, 2, 3, 4) for i in range(3)]))
+    before = {t: _files(wh, t) for t in ("fact_outages", "outage_current")}
+    keys = {r["outage_id"]: (r["outage_key"], r["created_at"]) for r in wh.read("fact_outages").collect()}
+    # One new incident, and one whose start is corrected from February to March.
+    _stream(spark, wh, [_report("new", 2, month=3), _report("2-0", 2, month=3)], "one")
+    for table, files in before.items():
+        after = _files(wh, table)
+        assert {m for m in after if after[m] != files[m]} == {"2023-02", "2023-03"}
+    rows = {r["outage_id"]: r for r in wh.read("fact_outages").collect()}
+    assert len(rows) == wh.read("fact_outages").count() == 13 and rows["2-0"]["start_datetime"].month == 3
+    assert all(rows[i]["outage_key"] == key for i, (key, _) in keys.items())
+    assert all(rows[i]["created_at"] == made for i, (_, made) in keys.items() if i != "2-0")
+
+
+def test_a_bucket_is_emptied_and_copies_of_committed_batches_go(spark):
+    wh = _fresh_warehouse(spark)
+    _stream(spark, wh, [_report("A", 1, month=1), _report("B", 1, month=2)], "one")
+    _stream(spark, wh, [_report("A", 2, month=2)], "two")
+    assert _content(wh)[0] == {("A", 102), ("B", 101)} and OutageStore(wh).current().count() == 2
+    copies = os.path.join(wh.root, "_outage_stream").removeprefix("file:")
+    assert [names for folder, _, names in os.walk(copies) if names] == []
+
+
+def test_only_a_busy_month_gets_more_buckets(spark):
+    wh = _fresh_warehouse(spark)
+    _stream(spark, wh, [_report("quiet", 1, month=1), _report("busy", 1, month=2)], "one", rows_per_bucket=5)
+    _stream(spark, wh, [_report(f"busy-{i}", 2, month=2) for i in range(40)], "two", rows_per_bucket=5)
+    sizes = OutageStore(wh).current().groupBy(F.substring_index("bucket", "_", 1)).agg(F.max("n_buckets"), F.count("*")).collect()
+    assert sorted(map(tuple, sizes)) == [("2023-01", 1, 1), ("2023-02", 9, 41)]

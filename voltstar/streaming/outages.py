@@ -9,7 +9,7 @@ index is a view over the fact, current after every batch.
 
 A batch is saved under the stream's own id before any table changes.  A batch
 that runs again after a stop or a lost executor finds that copy and writes the
-same rows once more.
+same rows once more.  Copies go once their batch is committed.
 """
 
 from __future__ import annotations
@@ -68,12 +68,21 @@ def run_outage_stream(
     nothing that is already stored.
     """
     store = OutageStore(warehouse, rows_per_bucket)
+    copies: list[str] = []
+
+    def remove_copies() -> None:
+        while copies:
+            copy = spark._jvm.org.apache.hadoop.fs.Path(copies.pop())
+            copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(copy, True)
 
     def merge(batch: DataFrame, epoch: int) -> None:
+        remove_copies()  # the batch before is committed once the next one starts
         # Spark names each stream in its checkpoint, and counts batches anew in every one.
         stream = json.loads(spark.read.text(os.path.join(checkpoint_path, "metadata")).head()[0])["id"]
         reports = L.current_outage_rows(batch, L.Dimensions.stored(warehouse))
-        store.merge(reports, os.path.join(warehouse.root, "_outage_stream", stream, f"epoch={epoch}"))
+        copy = os.path.join(warehouse.root, "_outage_stream", stream, f"epoch={epoch}")
+        if store.merge(reports, copy):  # only those saved by this run are its to remove
+            copies.append(copy)
 
     query = (
         read_outage_stream(spark, source_path, files_per_batch)
@@ -83,6 +92,7 @@ def run_outage_stream(
         .start()
     )
     query.awaitTermination()
+    remove_copies()
 
 
 def _stream_into_fresh_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
