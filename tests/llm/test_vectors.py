@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import VECTORS, rows_of
 from voltstar.llm.components import connected_components
@@ -40,6 +41,17 @@ def test_near_vectors(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_equal_vectors_are_compared_once(spark):
+    axis, near, apart = [1.0] + [0.0] * 15, [1.0, 0.1] + [0.0] * 14, [0.0, 0.0, 1.0] + [0.0] * 13
+    many = spark.range(40_000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, axis)).alias("embedding"), F.lit("x").alias("text"))
+    others = table(spark, [near, near, apart, [0.0] * 16, [0.0] * 16], 50_000)
+    got = group_near_vectors(many.toDF(*others.columns).union(others)).groupBy("n_links", "component_id", "kept").count().collect()
+    assert sorted(map(tuple, got)) == [
+        (0, 50_002, True, 1), (0, 50_003, True, 1), (0, 50_004, True, 1),  # zero vectors are linked with nothing
+        (40_001, 0, False, 40_001), (40_001, 0, True, 1),
+    ]
+
+
 def test_near_vectors_of_odd_tables(spark):
     assert group_near_vectors(table(spark, [])).count() == 0
     same = table(spark, [[1, 2]]).union(table(spark, [[1, 2]])).union(table(spark, [[2, 4]], 4)).union(spark.createDataFrame([(None, [1.0, 2.0], "x")], VECTORS))

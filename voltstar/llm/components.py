@@ -43,6 +43,12 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(low[linked])], names=["node", "low"])
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Stored rows; joined with others, they let Spark split a node with many links."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The component of every node of the links in the first two columns (whole numbers, not null).
 
@@ -50,23 +56,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Direction, repeated links and links of a node to itself make no difference, except that a
     node with no other link is left out. No links give no rows.
     """
-    spark = links.sparkSession
-    folder = fresh_dir(spark, "components")
+    folder = fresh_dir(links.sparkSession, "components")
     a, b = links.columns[:2]
     stars = links.select(F.col(a).cast("long"), F.col(b).cast("long")).mapInArrow(_merge_locally, "node long, low long")
     turn, before = 0, None
     while True:
-        stars.write.parquet(f"{folder}/{turn}")
-        stars = spark.read.parquet(f"{folder}/{turn}")
+        stars = _stored(stars, f"{folder}/{turn}")
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "low") % (1 << 40))).head()
         if state == before or not state[0]:
             return stars.select(F.col("node").alias("id"), F.col("low").alias("component_id")).union(stars.select("low", "low").distinct())
         turn, before = turn + 1, state
         # Larger neighbours of each node move to the smallest node that it knows ...
         both = stars.union(stars.select("low", "node")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        least = _stored(both.groupBy("node").agg(F.min("other").alias("least")), f"{folder}/{turn}-least")
         moved = both.join(least, "node").where("other > node").select(F.col("other").alias("node"), F.least("node", "least").alias("low")).distinct()
         # ... and then its smaller ones, with the node itself.
-        least = moved.groupBy("node").agg(F.min("low").alias("least"))
+        least = _stored(moved.groupBy("node").agg(F.min("low").alias("least")), f"{folder}/{turn}-least-of-smaller")
         smaller = moved.join(least, "node").where("low > least").select(F.col("low").alias("node"), F.col("least").alias("low"))
         stars = smaller.union(least).distinct()
