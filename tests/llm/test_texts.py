@@ -99,6 +99,16 @@ def test_near_copies_at_all_distances(spark):
     assert rows_of(group_near_duplicates(clashing(spark, texts), shingle=2)) == sorted(near_groups(texts, 2, 80), key=repr)
 
 
+def test_templated_pages_around_the_threshold(spark):
+    """Made-up pages of one template with so many words of their own that some are linked and some aren't."""
+    template, pick, texts = prose(8, 60).split(), random.Random(8), []
+    for i in range(700):
+        words = template[: pick.choice([48, 60])] + [f"own{i}x{j}" for j in range(pick.randrange(4, 9))]
+        texts.append(" ".join(words))
+    got = group_near_duplicates(documents(spark, texts), shingle=2, percent=80)
+    assert rows_of(got) == sorted(near_groups(texts, 2, 80), key=repr)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     text = prose(1, 50)
     rows = [(5, text), (5, text), (None, text), (7, text)]

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltstar.llm.chunks import blocks, text_column
-from voltstar.llm.components import connected_components
+from voltstar.llm.components import connected_components, merge_links
 from voltstar.llm.words import BLOCK_BYTES, mix, run_hashes, word_hashes
-from voltstar.session import fresh_dir
+from voltstar.session import stored
 
 SLOTS = 127
 """Signature length. A prime, so that ``start + rank * step`` visits every slot once and any two
@@ -125,14 +125,15 @@ def _link_apart(placed: DataFrame, texts: DataFrame, size: int, percent: int) ->
     """Links between components that share a posting list, as pairs of component ids.
 
     What lies outside a list's largest component is checked against every member that it isn't
-    connected with. Both sides are cut into blocks that meet in a task each. A task returns a
-    link per document and component at most, never the pairs it looked at.
+    connected with, unless their numbers of shingles rule a link out. Both sides are cut into
+    blocks that meet in a task each. A task merges its links and returns one per component at
+    most, never the pairs it looked at.
     """
     sizes = placed.groupBy("band", "component_id").agg(F.count("*").alias("n"))
     lists = sizes.groupBy("band").agg(F.max_by("component_id", "n").alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
     # Each member was checked against the head, so a list of two is done.
     lists = lists.where("most < n AND n > 2").select("band", "largest", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("n_blocks"), F.ceil((F.col("n") - F.col("most")) / BLOCK_ROWS).cast("int").alias("n_turns"))
-    member = placed.join(lists, "band").select("*", F.pmod(F.hash("id"), "n_blocks").alias("block"), F.pmod(F.xxhash64("id"), "n_turns").cast("int").alias("turn"))
+    member = placed.join(stored(lists, "unfinished-lists"), "band").select("*", F.pmod(F.hash("id"), "n_blocks").alias("block"), F.pmod(F.xxhash64("id"), "n_turns").cast("int").alias("turn"))
     inside = member.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("n_turns") - 1))).withColumn("outside", F.lit(False))
     outside = member.where("component_id <> largest").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumn("outside", F.lit(True))
 
@@ -141,18 +142,25 @@ def _link_apart(placed: DataFrame, texts: DataFrame, size: int, percent: int) ->
         shingles, starts = shingle_sets(text_column(group["text"]), size)
         component, outer = group["component_id"].to_numpy(), group["outside"].to_numpy()
         lengths = np.diff(starts)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        kept = ~outer[owner]
-        shared, owner = shingles[kept], owner[kept]
-        links = []
+        # In order of size, those whose size allows a link with a given set are neighbours.
+        inner = np.flatnonzero(~outer & (lengths > 0))
+        inner = inner[np.argsort(lengths[inner], kind="stable")]
+        sizes, component_of = lengths[inner], component[inner]
+        shared = np.concatenate([shingles[:0], *(shingles[starts[i] : starts[i + 1]] for i in inner)])
+        edges, owner = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(inner)), sizes)
+        links = [np.zeros((2, 0), np.int64)]
         for i in np.flatnonzero(outer & (lengths > 0)):
             own = shingles[starts[i] : starts[i + 1]]
-            place = np.minimum(np.searchsorted(own, shared), len(own) - 1)
-            both = np.bincount(owner[own[place] == shared], minlength=len(lengths))
-            near = ~outer & (component != component[i]) & (100 * both >= percent * (lengths + len(own) - both))
-            links += [(int(component[i]), int(c)) for c in np.unique(component[near])]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            first, last = np.searchsorted(100 * sizes, percent * len(own)), np.searchsorted(percent * sizes, 100 * len(own), "right")
+            if first >= last:
+                continue
+            near = shared[edges[first] : edges[last]]
+            found = own[np.minimum(np.searchsorted(own, near), len(own) - 1)] == near
+            both = np.bincount(owner[edges[first] : edges[last]][found] - first, minlength=last - first)
+            linked = component_of[first:last][100 * both >= percent * (sizes[first:last] + len(own) - both)]
+            links.append(np.stack([np.full(len(linked), component[i]), linked]))
+        node, low = merge_links(*np.concatenate(links, axis=1))
+        return pa.table({"a": node[node != low], "b": low[node != low]})
 
     columns = ["band", "block", "turn", "id", "component_id", "outside"]
     rows = inside.select(columns).union(outside.select(columns)).join(texts, "id")
@@ -169,21 +177,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,
     with the text that sorts last. Rows without an id are linked with nothing, have no component and are kept. Other
     columns are left out. Ids are whole numbers.
     """
-    spark = docs.sparkSession
     id_type = docs.schema[id_column].dataType.simpleString()
-    folder = fresh_dir(spark, "near-duplicates")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column_name).alias("text"))
     signed = stored(_signatures(keyed, shingle), "signatures")
     # One document stands for all that have its shingle set.
     sets = signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("mark", "mark2").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     postings = sets.select(F.explode("bands").alias("band"), "id")
     lists = postings.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
-    members = stored(postings.join(lists, "band"), "members")
+    # Stored, as are the other sides of joins below, so that Spark can split a long list's rows.
+    members = stored(postings.join(stored(lists, "lists"), "band"), "members")
     suspects = members.select("id").distinct()
     texts = stored(keyed.join(suspects, "id").groupBy("id").agg(F.max("text").alias("text")), "texts")
 
