@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,21 @@ from voltstar.llm.chunks import blocks, text_column
 UNKNOWN = "und"
 FEATURE_BITS = 15
 N_FEATURES = 1 << FEATURE_BITS
+SLICE_LETTERS = 1 << 20
+"""Characters whose n-grams are counted at a time; only a very long text has more."""
 
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
+def _hashed_ngrams(codes: np.ndarray) -> np.ndarray:
+    """How often each feature occurs among the n-grams that start in the first ``SLICE_LETTERS`` characters."""
+    one = codes * np.uint32(0x9E3779B1)
+    two = (one[:-1] ^ (one[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + one[1:]
+    three = (two[:-1] ^ (two[:-1] >> np.uint32(13))) * np.uint32(0xC2B2AE3D) + one[2:]
+    hashed = np.concatenate([one[:SLICE_LETTERS], two[:SLICE_LETTERS] * np.uint32(0x27D4EB2F), three * np.uint32(0x165667B1)])
+    return np.bincount(hashed >> np.uint32(32 - FEATURE_BITS), minlength=N_FEATURES)
+
+
 def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text its hashed n-grams and how often each occurs.
 
@@ -36,11 +48,7 @@ def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """
     for text in texts.to_pylist():
         codes = np.frombuffer(f" {_OTHERS.sub(' ', text.lower()).strip()} ".encode("utf-32-le"), np.uint32)
-        one = codes * np.uint32(0x9E3779B1)
-        two = (one[:-1] ^ (one[:-1] >> np.uint32(15))) * np.uint32(0x85EBCA77) + one[1:]
-        three = (two[:-1] ^ (two[:-1] >> np.uint32(13))) * np.uint32(0xC2B2AE3D) + one[2:]
-        hashed = np.concatenate([one, two * np.uint32(0x27D4EB2F), three * np.uint32(0x165667B1)]) >> np.uint32(32 - FEATURE_BITS)
-        counts = np.bincount(hashed, minlength=N_FEATURES)
+        counts = reduce(np.add, (_hashed_ngrams(codes[at : at + SLICE_LETTERS + 2]) for at in range(0, len(codes), SLICE_LETTERS)))
         present = np.flatnonzero(counts)
         yield present, counts[present]
 

@@ -31,6 +31,8 @@ SLOTS = 127
 slots in every order equally often, as full random permutations do."""
 BAND = 5
 N_BANDS = SLOTS // BAND
+SLICE_SHINGLES = 1 << 20
+"""Shingles that enter signatures at a time; only a very long text has more."""
 BLOCK_ROWS = 256
 """Documents of a posting list that one task compares at a time."""
 
@@ -60,18 +62,20 @@ def super_minhash(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """
     n_sets = len(starts) - 1
     signature = np.full(n_sets * SLOTS, np.uint64((1 << 64) - 1))
-    owner = np.repeat(np.arange(n_sets), np.diff(starts))
-    order = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
-    start, step = (order & np.uint64(0xFFFFFFFF)) % np.uint64(SLOTS), (order >> np.uint64(32)) % np.uint64(SLOTS - 1) + np.uint64(1)
-    for rank in range(SLOTS):
-        if not len(shingles):
-            break
-        value = (mix(shingles + np.uint64(rank * 0x2545F4914F6CDD1D % (1 << 64))) >> np.uint64(7)) | np.uint64(rank << 57)
-        np.minimum.at(signature, owner * SLOTS + start.astype(np.int64), value)
-        start = (start + step) % np.uint64(SLOTS)
-        unfinished = (signature.reshape(n_sets, SLOTS).max(axis=1) >= np.uint64(rank + 1 << 57))[owner]
-        if not unfinished.all():
-            shingles, owner, start, step = (x[unfinished] for x in (shingles, owner, start, step))
+    for low in range(0, len(shingles), SLICE_SHINGLES):
+        part = shingles[low : low + SLICE_SHINGLES]
+        owner = np.repeat(np.arange(n_sets), np.diff(np.clip(starts, low, low + len(part))))
+        order = mix(part ^ np.uint64(0x5851F42D4C957F2D))
+        start, step = (order & np.uint64(0xFFFFFFFF)) % np.uint64(SLOTS), (order >> np.uint64(32)) % np.uint64(SLOTS - 1) + np.uint64(1)
+        for rank in range(SLOTS):
+            if not len(part):
+                break
+            value = (mix(part + np.uint64(rank * 0x2545F4914F6CDD1D % (1 << 64))) >> np.uint64(7)) | np.uint64(rank << 57)
+            np.minimum.at(signature, owner * SLOTS + start.astype(np.int64), value)
+            start = (start + step) % np.uint64(SLOTS)
+            unfinished = (signature.reshape(n_sets, SLOTS).max(axis=1) >= np.uint64(rank + 1 << 57))[owner]
+            if not unfinished.all():
+                part, owner, start, step = (x[unfinished] for x in (part, owner, start, step))
     return signature.reshape(n_sets, SLOTS)
 
 

@@ -19,18 +19,18 @@ by a hash of it and don't enter the second pass.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from voltstar.llm.chunks import blocks, text_column
-from voltstar.llm.words import BLOCK_BYTES, complete_runs, run_hashes, word_hashes
+from voltstar.llm.chunks import blocks, text_bytes, text_column
+from voltstar.llm.words import BLOCK_BYTES, complete_runs, run_hashes, word_hashes, word_places
 from voltstar.session import fresh_dir
 
 WINDOW = 50
@@ -43,7 +43,6 @@ RANGE = 1 << 20
 TASK_CELLS = 1 << 22
 """Cells that a task counts before it passes its sketch on."""
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _LAST_ID = (1 << 63) - 1
 
 
@@ -178,26 +177,39 @@ def _covered_windows(keyed: DataFrame, repeated: DataFrame, folder: str, window:
     return windows.join(earliest, ["mark", "mark2"]).where("first_id < id").groupBy("id", "version").agg(F.flatten(F.collect_list("at")).alias("at"))
 
 
-def _without(raw: bytes, at: list[int] | None, copied: bool | None, window: int, layout: bool) -> tuple[int, int, bytes]:
-    """Words, removed words and the kept text, given the first words of the windows to remove, or
-    that the whole text is a copy."""
-    if not at:
-        words = raw.split()
-        if copied and len(words) >= window:
-            return len(words), len(words), b""
-        return len(words), 0, raw if layout else b" ".join(words)
-    spans = [m.span() for m in _WORD.finditer(raw)]
-    edges = np.zeros(len(spans) + 1, np.int64)
-    np.add.at(edges, at, 1)
-    np.add.at(edges, np.add(at, window), -1)
+def _without(texts: pa.Array, at: pa.ListArray, copied: pa.BooleanArray, window: int, layout: bool) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each text's number of words and of removed words, and what is kept of it, given the first
+    words of the windows to remove, or that the whole text is a copy."""
+    raw, starts = text_bytes(texts)
+    inside, begins, words = word_places(texts)
+    n_words = np.diff(words)
+    whole = pc.fill_null(copied, False).to_numpy(zero_copy_only=False) & (n_words >= window)
+    first = at.flatten().to_numpy() + np.repeat(words[:-1], pc.fill_null(pc.list_value_length(at), 0).to_numpy())
+    edges = np.zeros(len(begins) + 1, np.int32)
+    for places, change in ((first, 1), (first + window, -1), (words[:-1][whole], 1), (words[1:][whole], -1)):
+        np.add.at(edges, places, change)
     gone = np.cumsum(edges[:-1]) > 0
-    if not layout:
-        return len(spans), int(gone.sum()), b" ".join(raw[b:e] for (b, e), g in zip(spans, gone) if not g)
-    out, reached = [], 0
-    for i in np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).reshape(-1, 2).tolist():
-        out.append(raw[reached : spans[i[0]][0]])
-        reached = spans[i[1]][0] if i[1] < len(spans) else len(raw)
-    return len(spans), int(gone.sum()), b"".join(out) + raw[reached:]
+    if layout:  # a removed word takes all up to the next one along, a copy everything
+        low, high = begins.copy(), np.append(begins[1:], len(raw))[: len(begins)]
+        low[words[:-1][whole]] = starts[:-1][whole]
+        high[words[1:][n_words > 0] - 1] = starts[1:][n_words > 0]
+        change = np.zeros(len(raw) + 1, np.int8)
+        np.add.at(change, low[gone], 1)
+        np.add.at(change, high[gone], -1)
+        kept = np.cumsum(change[:-1], dtype=np.int8) == 0
+    else:  # letters of kept words, and a blank before all but a text's first
+        kept = inside
+        if len(begins):
+            kept[begins[0] :] &= np.repeat(~gone, np.diff(begins, append=len(raw)))
+        stays = np.flatnonzero(~gone)
+        text = np.searchsorted(words, stays, "right")
+        blanks = begins[stays[1:][text[1:] == text[:-1]]] - 1
+        raw = raw.copy()
+        raw[blanks], kept[blanks] = 0x20, True
+    sizes = [np.count_nonzero(kept[b:e]) for b, e in zip(starts[:-1].tolist(), starts[1:].tolist())]
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    n_removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words])
+    return n_words, n_removed, pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(raw[kept]))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool = False, carry: list[str] | None = None, id_column: str = "doc_id", text_column_name: str = "text") -> DataFrame:
@@ -228,10 +240,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, layout: bool
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in blocks(text_column(batch.column(1))):
-                rows = [_without(*row, window, layout) for row in zip(texts.cast(pa.binary()).to_pylist(), *(batch.column(c).slice(first, len(texts)).to_pylist() for c in (2, 3)))]
-                n_words, n_removed, kept = zip(*rows)
+                n_words, n_removed, kept = _without(texts, *(batch.column(c).slice(first, len(texts)) for c in (2, 3)), window, layout)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string()), batch.column(4).slice(first, len(texts))],
+                    [batch.column(0).slice(first, len(texts)), pa.array(n_words), pa.array(n_removed), kept, batch.column(4).slice(first, len(texts))],
                     names=["id", "n_words", "n_removed", "kept", "carried"],
                 )
 
