@@ -12,7 +12,7 @@ from voltstar.operators.keys import assign_surrogate_keys
 from voltstar.plans import jobs
 from voltstar.plans import load as L
 from voltstar.plans import refresh as N
-from voltstar.plans.transform import transform_consumption
+from voltstar.plans.transform import transform_consumption, transform_outages, transform_renewable
 from voltstar.session import fresh_dir
 from voltstar.sources.feeds import read_energy_returns, read_outage_log, read_renewable_output
 from voltstar.sources.warehouse import Warehouse
@@ -191,3 +191,24 @@ def test_a_hot_date_and_disco_is_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     per_file = wh.read("fact_consumption").groupBy(F.input_file_name()).count().collect()
     assert len(per_file) >= 4 and max(r["count"] for r in per_file) < 2000
+
+
+@pytest.mark.parametrize("feed", ["consumption", "outages", "renewable"])
+def test_a_load_computes_each_row_once(spark, sf001, feed):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        computed.add(1)
+        return text
+
+    wh = _warehouse(spark)
+    if feed == "consumption":
+        L.load_fact_consumption(wh, transform_consumption(_loadable(spark, sf001)).withColumn("state", seen("state")))
+    elif feed == "renewable":
+        L.load_fact_renewable(wh, transform_renewable(read_renewable_output(spark, sf001)).withColumn("state", seen("state")))
+    else:
+        log = L.dedupe_outage_reports(read_outage_log(spark, sf001)).where("length(outage_id) <= 20 AND length(fault_location) <= 120")
+        L.load_fact_outages(wh, transform_outages(log).withColumn("severity", seen("severity")))
+    loaded = wh.read(f"fact_{feed}").count()
+    assert 0 < loaded <= computed.value < 1.5 * loaded  # some rows are dropped for a missing key
